@@ -101,3 +101,83 @@ def alert_latency(alerts_df: DataFrame, results: DataFrame) -> DataFrame:
             .groupBy("day", "severity").agg(
                 F.count(F.lit(1)).alias("alerts"), F.avg("lat").alias("mean_latency_s"),
                 F.max("lat").alias("max_latency_s")))
+
+
+# Reference SQL (DuckDB) for what the functions above return. Alert times
+# are the time of alerting, so the SQL leaves them out and the tests compare
+# the other columns.
+LATEST_FAILURES_SQL = """
+SELECT * FROM dq_results
+WHERE run_id = (SELECT max(run_id) FROM dq_results) AND status = 'FAIL'
+"""
+
+ALERTS_SQL = """
+WITH f AS (
+  SELECT run_id, table_name, column_name, metric_type,
+         CASE WHEN metric_type IN ('volume', 'freshness_minutes') THEN 'CRITICAL' ELSE 'WARNING' END
+           AS severity,
+         'DQ check failed for ' || table_name
+           || coalesce('.' || nullif(column_name, ''), '') || ' on ' || metric_type
+           || coalesce(' | ' || nullif(details, ''), '') AS message
+  FROM dq_results WHERE status = 'FAIL' AND run_id IS NOT NULL)
+SELECT run_id,
+       row_number() OVER (PARTITION BY run_id ORDER BY table_name NULLS FIRST,
+                          column_name NULLS FIRST, metric_type NULLS FIRST, message NULLS FIRST)
+         AS alert_id,
+       table_name, column_name, metric_type, severity, message
+FROM f
+"""
+
+ALERTS_TIERED_SQL = """
+WITH f AS (
+  SELECT run_id, table_name, column_name, metric_type,
+         CASE WHEN metric_type IN ('volume', 'freshness_minutes') THEN 'CRITICAL'
+              WHEN metric_type = 'null_pct' THEN 'WARNING' ELSE 'INFO' END AS severity,
+         'DQ check failed for ' || table_name || coalesce('.' || column_name, '')
+           || ' on ' || metric_type || '. Status: FAIL' AS message
+  FROM dq_results
+  WHERE run_id = (SELECT max(run_id) FROM dq_results) AND status = 'FAIL')
+SELECT run_id,
+       row_number() OVER (ORDER BY table_name NULLS FIRST, column_name NULLS FIRST,
+                          metric_type NULLS FIRST, message NULLS FIRST) AS alert_id,
+       table_name, column_name, metric_type, severity, message
+FROM f
+"""
+
+ALERT_HISTORY_SQL = """
+SELECT * FROM dq_alerts ORDER BY alert_time DESC NULLS LAST, alert_id DESC NULLS LAST
+"""
+
+ALERT_RECONCILIATION_SQL = """
+WITH f AS (SELECT run_id, table_name, column_name, metric_type, count(*) AS n
+           FROM dq_results WHERE status = 'FAIL' GROUP BY ALL),
+a AS (SELECT run_id, table_name, column_name, metric_type, count(*) AS n FROM dq_alerts GROUP BY ALL)
+SELECT f.run_id, f.table_name, f.column_name, f.metric_type, 'UNALERTED' AS kind, f.n
+FROM f WHERE NOT EXISTS (
+  SELECT 1 FROM a WHERE a.run_id IS NOT DISTINCT FROM f.run_id
+   AND a.table_name IS NOT DISTINCT FROM f.table_name
+   AND a.column_name IS NOT DISTINCT FROM f.column_name
+   AND a.metric_type IS NOT DISTINCT FROM f.metric_type)
+UNION ALL
+SELECT a.run_id, a.table_name, a.column_name, a.metric_type, 'ORPHAN_ALERT', a.n
+FROM a WHERE NOT EXISTS (
+  SELECT 1 FROM f WHERE a.run_id IS NOT DISTINCT FROM f.run_id
+   AND a.table_name IS NOT DISTINCT FROM f.table_name
+   AND a.column_name IS NOT DISTINCT FROM f.column_name
+   AND a.metric_type IS NOT DISTINCT FROM f.metric_type)
+"""
+
+ALERT_DUPLICATES_SQL = """
+SELECT run_id, table_name, column_name, metric_type, message, count(*) AS copies,
+       min(alert_id) AS first_alert_id, min(alert_time) AS first_alert_time,
+       max(alert_time) AS last_alert_time
+FROM dq_alerts GROUP BY ALL HAVING count(*) > 1
+"""
+
+ALERT_LATENCY_SQL = """
+WITH s AS (SELECT run_id, min(run_time) AS start FROM dq_results WHERE run_id IS NOT NULL GROUP BY run_id)
+SELECT CAST(a.alert_time AS DATE) AS day, a.severity, count(*) AS alerts,
+       avg(epoch_us(a.alert_time) - epoch_us(s.start)) / 1e6 AS mean_latency_s,
+       max(epoch_us(a.alert_time) - epoch_us(s.start)) / 1e6 AS max_latency_s
+FROM dq_alerts a JOIN s ON a.run_id = s.run_id GROUP BY ALL
+"""

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..functions.expressions import percent, round2, run_status, score, status_rank, ts_literal
 
-_PASS = F.col("status") == S.PASS
-_FAIL = F.col("status") == S.FAIL
-_SKIP = F.col("status") == S.SKIP
+
+
+def _is(status: str):
+    return F.col("status") == status
 
 
 def _counts() -> list:
     return [
         F.count(F.lit(1)).alias("defined_checks"),
-        F.count_if(~_SKIP | F.col("status").isNull()).alias("evaluated_checks"),
-        F.count_if(_PASS).alias("passed_checks"),
-        F.count_if(_FAIL).alias("failed_checks"),
-        F.count_if(_SKIP).alias("skipped_checks"),
+        F.count_if(~_is(S.SKIP) | F.col("status").isNull()).alias("evaluated_checks"),
+        F.count_if(_is(S.PASS)).alias("passed_checks"),
+        F.count_if(_is(S.FAIL)).alias("failed_checks"),
+        F.count_if(_is(S.SKIP)).alias("skipped_checks"),
     ]
 
 
@@ -113,7 +114,7 @@ def current_check_status(results: DataFrame) -> DataFrame:
                      F.coalesce(F.col("metric_value"), F.lit(float("-inf"))))
     agg = results.groupBy(*S.CHECK_KEY).agg(
         F.max_by(F.struct("run_id", "metric_value", "threshold_value", "status"), order).alias("b"),
-        F.max(F.when(_PASS, F.col("run_id"))).alias("last_pass_run"),
+        F.max(F.when(_is(S.PASS), F.col("run_id"))).alias("last_pass_run"),
         F.count_distinct("run_id").alias("runs_seen"))
     return agg.select(*S.CHECK_KEY, F.col("b.run_id").alias("run_id"),
                       F.col("b.metric_value").alias("metric_value"),
@@ -202,3 +203,113 @@ def incomplete_runs(results: DataFrame, expected: DataFrame | None = None) -> Da
     written = checks.groupBy("run_id", "table_name").agg(F.count(F.lit(1)).alias("written_checks"))
     return per.join(written, ["run_id", "table_name"]).select(
         "run_id", "table_name", "written_checks", "missing_checks", "missing")
+
+
+# Reference SQL (DuckDB, over tables registered under their names) for what
+# the functions above return; the tests compare each function with it.
+EVALUATED_SQL = "count(*) FILTER (WHERE status IS DISTINCT FROM 'SKIP')"
+PASSED_SQL = "count(*) FILTER (WHERE status = 'PASS')"
+FAILED_SQL = "count(*) FILTER (WHERE status = 'FAIL')"
+SKIPPED_SQL = "count(*) FILTER (WHERE status = 'SKIP')"
+
+SCORE_RUN_SQL = f"""
+SELECT run_id, min(run_time) AS run_time, {EVALUATED_SQL} AS total_checks,
+       {PASSED_SQL} AS passed_checks, {FAILED_SQL} AS failed_checks,
+       coalesce(round_even(100.0::DOUBLE * {PASSED_SQL} / nullif({EVALUATED_SQL}, 0), 2), 0.0)
+         AS dq_score
+FROM dq_results WHERE run_id IS NOT NULL GROUP BY run_id
+"""
+
+RULE_COVERAGE_SQL = f"""
+SELECT run_id, count(*) AS defined_checks, {EVALUATED_SQL} AS evaluated_checks,
+       {SKIPPED_SQL} AS skipped_checks,
+       round_even(100.0::DOUBLE * {EVALUATED_SQL} / count(*), 2) AS coverage
+FROM dq_results WHERE run_id IS NOT NULL GROUP BY run_id
+"""
+
+RUN_REPORT_SQL = f"""
+SELECT run_id, count(DISTINCT table_name) AS table_count,
+       array_to_string(list_sort(list(DISTINCT table_name)), ', ') AS tables,
+       count(*) AS defined_checks, {EVALUATED_SQL} AS evaluated_checks,
+       {PASSED_SQL} AS passed_checks, {FAILED_SQL} AS failed_checks,
+       {SKIPPED_SQL} AS skipped_checks,
+       coalesce(round_even(100.0::DOUBLE * {PASSED_SQL} / nullif({EVALUATED_SQL}, 0), 2), 0.0)
+         AS dq_score,
+       round_even(100.0::DOUBLE * {EVALUATED_SQL} / count(*), 2) AS coverage
+FROM dq_results WHERE run_id IS NOT NULL GROUP BY run_id
+"""
+
+COVERAGE_BY_TABLE_SQL = f"""
+SELECT run_id, table_name, count(*) AS defined_checks, {EVALUATED_SQL} AS evaluated_checks,
+       {PASSED_SQL} AS passed_checks, {FAILED_SQL} AS failed_checks,
+       100.0::DOUBLE * {PASSED_SQL} / nullif({EVALUATED_SQL}, 0) AS pass_rate
+FROM dq_results WHERE run_id IS NOT NULL AND table_name IS NOT NULL GROUP BY run_id, table_name
+"""
+
+RESULT_HISTORY_SQL = """
+SELECT * FROM dq_results
+ORDER BY run_id DESC NULLS LAST, metric_type DESC NULLS LAST, table_name ASC NULLS LAST
+"""
+
+CURRENT_CHECK_STATUS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY table_name, column_name, metric_type
+    ORDER BY run_id DESC, run_time DESC,
+             CASE status WHEN 'FAIL' THEN 3 WHEN 'PASS' THEN 2 WHEN 'SKIP' THEN 1 ELSE 0 END DESC,
+             metric_value DESC NULLS LAST) AS pos
+  FROM dq_results),
+stats AS (
+  SELECT table_name, column_name, metric_type,
+         max(run_id) FILTER (WHERE status = 'PASS') AS last_pass_run,
+         count(DISTINCT run_id) AS runs_seen
+  FROM dq_results GROUP BY ALL)
+SELECT r.table_name, r.column_name, r.metric_type, r.run_id, r.metric_value, r.threshold_value,
+       r.status, s.last_pass_run, s.runs_seen
+FROM ranked r JOIN stats s
+  ON r.table_name IS NOT DISTINCT FROM s.table_name
+ AND r.column_name IS NOT DISTINCT FROM s.column_name
+ AND r.metric_type IS NOT DISTINCT FROM s.metric_type
+WHERE r.pos = 1
+"""
+
+MERGED_HISTORY_SQL = """
+SELECT DISTINCT r.* FROM dq_results r
+JOIN (SELECT run_id, max(run_time) AS t FROM dq_results WHERE run_id IS NOT NULL GROUP BY run_id) m
+  ON r.run_id = m.run_id AND r.run_time = m.t
+"""
+
+RETENTION_SQL = """
+SELECT 'dq_results' AS store,
+       count(*) FILTER (WHERE run_id >= TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY) AS kept_rows,
+       count(*) FILTER (WHERE run_id IS NULL
+                        OR run_id < TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY) AS dropped_rows,
+       min(run_id) FILTER (WHERE run_id >= TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY)
+         AS oldest_kept_run
+FROM dq_results
+UNION ALL
+SELECT 'dq_alerts',
+       count(*) FILTER (WHERE run_id >= TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY),
+       count(*) FILTER (WHERE run_id IS NULL
+                        OR run_id < TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY),
+       min(run_id) FILTER (WHERE run_id >= TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 30 DAY)
+FROM dq_alerts
+"""
+
+CROSS_RUN_DIFF_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM dq_results WHERE run_id IS NOT NULL
+              ORDER BY run_id DESC LIMIT 2),
+pick AS (SELECT max(run_id) AS b, min(run_id) AS a FROM runs),
+per AS (
+  SELECT table_name, column_name, metric_type,
+    CASE WHEN bool_or(status = 'FAIL') FILTER (WHERE run_id = (SELECT a FROM pick)) THEN 'FAIL'
+         WHEN bool_or(status = 'PASS') FILTER (WHERE run_id = (SELECT a FROM pick)) THEN 'PASS'
+         WHEN count(*) FILTER (WHERE run_id = (SELECT a FROM pick)) > 0 THEN 'SKIP' END AS status_a,
+    CASE WHEN bool_or(status = 'FAIL') FILTER (WHERE run_id = (SELECT b FROM pick)) THEN 'FAIL'
+         WHEN bool_or(status = 'PASS') FILTER (WHERE run_id = (SELECT b FROM pick)) THEN 'PASS'
+         WHEN count(*) FILTER (WHERE run_id = (SELECT b FROM pick)) > 0 THEN 'SKIP' END AS status_b,
+    max(metric_value) FILTER (WHERE run_id = (SELECT a FROM pick)) AS value_a,
+    max(metric_value) FILTER (WHERE run_id = (SELECT b FROM pick)) AS value_b
+  FROM dq_results WHERE run_id IN (SELECT run_id FROM runs) GROUP BY ALL)
+SELECT * FROM per WHERE status_a IS DISTINCT FROM status_b
+"""

@@ -229,3 +229,28 @@ def collated_duplicates(table: DataFrame, column: str, collation: str = "UNICODE
         F.count_distinct("raw").alias("spellings"))
     return groups.where(F.col("row_count") > 1).select(
         "representative", "row_count", F.col("spellings").cast("bigint").alias("spellings"))
+
+
+# Reference SQL (DuckDB, shop tables registered under their names).
+KEY_SKEW_REPORT_SQL = """
+WITH c AS (SELECT customer_id, count(*) AS rows FROM shop_orders GROUP BY customer_id)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, customer_id ASC NULLS LAST) AS INTEGER) AS rank,
+       customer_id, rows, 100.0::DOUBLE * rows / (SELECT count(*) FROM shop_orders) AS share
+FROM c ORDER BY rank LIMIT 10
+"""
+
+DAILY_ORDER_CHECKS_SQL = """
+WITH o AS (SELECT CAST(updated_at AS DATE) AS day, * FROM shop_orders),
+m AS (SELECT day, count(*) AS rows,
+             100.0::DOUBLE * count(*) FILTER (WHERE customer_id IS NULL) / count(*) AS null_customer_pct,
+             count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN
+                              (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL))
+               AS orphan_rows,
+             max(updated_at) AS newest
+      FROM o GROUP BY day),
+d AS (SELECT day, count(*) AS duplicate_keys
+      FROM (SELECT day, order_id FROM o GROUP BY day, order_id HAVING count(*) > 1) GROUP BY day)
+SELECT m.day, m.rows, m.null_customer_pct, m.orphan_rows, coalesce(d.duplicate_keys, 0) AS duplicate_keys,
+       m.newest
+FROM m LEFT JOIN d ON m.day IS NOT DISTINCT FROM d.day
+"""

@@ -107,3 +107,48 @@ def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with reasons)."""
     clean = tagged.where(F.size("reasons") == 0).drop("reasons")
     return clean, tagged.where(F.size("reasons") > 0)
+
+
+# Reference SQL (DuckDB) for the order-table findings computed above, with
+# the shop tables and rules registered under their names.
+ORDERS_NULL_ROWS_SQL = """
+WITH req AS (SELECT DISTINCT lower(trim(column_name)) AS c FROM table_metadata
+             WHERE lower(trim(table_name)) = 'shop_orders' AND is_nullable = 0),
+flagged AS (
+  SELECT o.*, list_sort(list_filter([
+           CASE WHEN o.order_id IS NULL AND 'order_id' IN (SELECT c FROM req) THEN 'order_id' END,
+           CASE WHEN o.customer_id IS NULL AND 'customer_id' IN (SELECT c FROM req)
+                THEN 'customer_id' END,
+           CASE WHEN o.order_amount IS NULL AND 'order_amount' IN (SELECT c FROM req)
+                THEN 'order_amount' END,
+           CASE WHEN o.updated_at IS NULL AND 'updated_at' IN (SELECT c FROM req) THEN 'updated_at' END],
+         lambda x: x IS NOT NULL)) AS null_columns
+  FROM shop_orders o)
+SELECT * FROM flagged WHERE len(null_columns) > 0
+"""
+
+DUPLICATE_KEY_ROWS_SQL = """
+WITH g AS (SELECT order_id, count(*) AS occurrences
+           FROM shop_orders GROUP BY order_id HAVING count(*) > 1),
+v AS (SELECT order_id, count(*) AS distinct_versions
+      FROM (SELECT DISTINCT order_id, customer_id, order_amount, updated_at FROM shop_orders)
+      GROUP BY order_id)
+SELECT o.*, g.occurrences, v.distinct_versions
+FROM shop_orders o
+JOIN g ON o.order_id IS NOT DISTINCT FROM g.order_id
+JOIN v ON o.order_id IS NOT DISTINCT FROM v.order_id
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT o.*, CASE WHEN o.customer_id IS NULL THEN 'NULL_KEY' ELSE 'NO_PARENT' END AS reason
+FROM shop_orders o
+WHERE o.customer_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+"""
+
+COMPOSITE_KEY_DUPLICATES_SQL = """
+SELECT order_id, updated_at, sum(c) AS rows, count(*) AS versions
+FROM (SELECT order_id, customer_id, order_amount, updated_at, count(*) AS c
+      FROM shop_orders GROUP BY ALL)
+GROUP BY order_id, updated_at HAVING sum(c) > 1
+"""

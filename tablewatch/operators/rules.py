@@ -199,3 +199,42 @@ def reference_edges(rules: DataFrame) -> DataFrame:
     """Distinct table -> referenced table edges, names trimmed and lower-cased."""
     r = load_rules(rules).where(non_empty("table_name") & non_empty("reference_table"))
     return r.select(norm("table_name").alias("src"), norm("reference_table").alias("dst")).distinct()
+
+
+# Reference SQL (DuckDB, rules registered as table_metadata) for what the
+# functions above return.
+RESOLVE_VOLUME_BOUNDS_SQL = """
+SELECT table_name,
+       arg_min(expected_volume_min, rule_id) FILTER (WHERE expected_volume_min IS NOT NULL)
+         AS expected_volume_min,
+       arg_min(expected_volume_max, rule_id) FILTER (WHERE expected_volume_min IS NOT NULL)
+         AS expected_volume_max,
+       min(rule_id) FILTER (WHERE expected_volume_min IS NOT NULL) AS source_rule_id
+FROM table_metadata WHERE table_name IS NOT NULL GROUP BY table_name
+"""
+
+EXPAND_RULES_SQL = """
+WITH b AS (SELECT table_name, bool_or(expected_volume_min IS NOT NULL) AS has_min
+           FROM table_metadata WHERE table_name IS NOT NULL GROUP BY table_name)
+SELECT NULL::BIGINT AS rule_id, table_name, NULL::VARCHAR AS column_name, 'volume' AS metric_type,
+       has_min AS evaluated FROM b
+UNION ALL
+SELECT NULL, table_name, NULL, 'schema_drift', true FROM b
+UNION ALL
+SELECT rule_id, table_name, column_name, 'null_pct', true FROM table_metadata
+WHERE column_name IS NOT NULL AND column_name <> ''
+UNION ALL
+SELECT rule_id, table_name, column_name, 'duplicate_count', true FROM table_metadata
+WHERE is_primary_key = 1
+UNION ALL
+SELECT rule_id, table_name, column_name, 'orphan_records', true FROM table_metadata
+WHERE reference_table IS NOT NULL AND reference_table <> ''
+UNION ALL
+SELECT rule_id, table_name, column_name, 'freshness_minutes', freshness_sla_minutes IS NOT NULL
+FROM table_metadata
+"""
+
+MONITORED_COLUMNS_SQL = """
+SELECT table_name, column_name, count(*) AS rule_count FROM table_metadata
+WHERE column_name IS NOT NULL AND column_name <> '' GROUP BY ALL
+"""

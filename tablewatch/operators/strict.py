@@ -117,3 +117,65 @@ def strict_results(tables: TableSet, rules: DataFrame, *, as_of, run_id, run_tim
         rid.alias("run_id"), rtime.alias("run_time"), "table_name", "column_name", "metric_type",
         "metric_value", "threshold_value", "status", F.lit(None).cast("string").alias("details"))
         for f in frames])
+
+
+# Reference SQL (DuckDB, shop tables and rules registered under their names)
+# for the strict checks with their default parameters, judged at the start
+# of 2027 under that run id.
+_RULES_FOR = """(SELECT DISTINCT {cols} FROM table_metadata
+                 WHERE lower(trim(table_name)) = '{table}' AND lower(trim(column_name)) = '{column}')"""
+
+VOLUME_BY_RULE_SQL = f"""
+SELECT 'shop_customers' AS table_name, n AS row_count,
+       expected_volume_min || '-' || expected_volume_max AS threshold_value,
+       CASE WHEN n BETWEEN expected_volume_min AND expected_volume_max THEN 'PASS' ELSE 'FAIL' END
+         AS status
+FROM (SELECT count(*) AS n FROM shop_customers HAVING count(*) > 0),
+     {_RULES_FOR.format(cols="expected_volume_min, expected_volume_max", table="shop_customers",
+                        column="customer_id")}
+UNION ALL
+SELECT 'shop_orders', n, expected_volume_min || '-' || expected_volume_max,
+       CASE WHEN n BETWEEN expected_volume_min AND expected_volume_max THEN 'PASS' ELSE 'FAIL' END
+FROM (SELECT count(*) AS n FROM shop_orders HAVING count(*) > 0),
+     {_RULES_FOR.format(cols="expected_volume_min, expected_volume_max", table="shop_orders",
+                        column="order_id")}
+"""
+
+NULLS_STRICT_SQL = """
+SELECT 'shop_customers' AS table_name, 'email' AS column_name,
+       100.0::DOUBLE * count(*) FILTER (WHERE email IS NULL) / nullif(count(*), 0) AS null_pct,
+       'NULL_ALLOWED' AS threshold_value,
+       CASE WHEN count(*) FILTER (WHERE email IS NULL) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM shop_customers
+UNION ALL
+SELECT 'shop_orders', 'customer_id',
+       100.0::DOUBLE * count(*) FILTER (WHERE customer_id IS NULL) / nullif(count(*), 0),
+       'NOT_NULL',
+       CASE WHEN count(*) FILTER (WHERE customer_id IS NULL) > 0 THEN 'FAIL' ELSE 'PASS' END
+FROM shop_orders
+"""
+
+FRESHNESS_BY_RULE_SQL = f"""
+SELECT 'shop_orders' AS table_name, 'updated_at' AS column_name,
+       date_sub('minute', newest, TIMESTAMP '2027-01-01 00:00:00') AS age_minutes,
+       CAST(freshness_sla_minutes AS VARCHAR) AS threshold_value,
+       CASE WHEN newest IS NOT NULL AND freshness_sla_minutes IS NOT NULL
+             AND date_sub('minute', newest, TIMESTAMP '2027-01-01 00:00:00') <= freshness_sla_minutes
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT max(updated_at) AS newest FROM shop_orders HAVING count(*) > 0),
+     {_RULES_FOR.format(cols="freshness_sla_minutes", table="shop_orders", column="updated_at")}
+"""
+
+STRICT_RUN_SQL = f"""
+SELECT TIMESTAMP '2027-01-01 00:00:00' AS run_id, TIMESTAMP '2027-01-01 00:00:00' AS run_time,
+       table_name, NULL::VARCHAR AS column_name, 'volume' AS metric_type,
+       CAST(row_count AS DOUBLE) AS metric_value, threshold_value, status, NULL::VARCHAR AS details
+FROM ({VOLUME_BY_RULE_SQL})
+UNION ALL
+SELECT TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00', table_name, column_name,
+       'null_pct', null_pct, threshold_value, status, NULL FROM ({NULLS_STRICT_SQL})
+UNION ALL
+SELECT TIMESTAMP '2027-01-01 00:00:00', TIMESTAMP '2027-01-01 00:00:00', table_name, column_name,
+       'freshness_minutes', CAST(age_minutes AS DOUBLE), threshold_value, status, NULL
+FROM ({FRESHNESS_BY_RULE_SQL})
+"""

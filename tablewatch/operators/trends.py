@@ -229,3 +229,160 @@ def approx_metric_percentiles(results: DataFrame, accuracy: int = 10000) -> Data
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("metric_value", 0.5, accuracy).alias("p50"),
         F.percentile_approx("metric_value", 0.95, accuracy).alias("p95"))
+
+
+# Reference SQL (DuckDB) for what the functions above return.
+RUN_STATUS_SQL = """
+SELECT table_name, column_name, metric_type, run_id,
+       CASE WHEN bool_or(status = 'FAIL') THEN 'FAIL' WHEN bool_or(status = 'PASS') THEN 'PASS'
+            ELSE 'SKIP' END AS status
+FROM dq_results WHERE run_id IS NOT NULL GROUP BY ALL
+"""
+
+SCORE_TREND_SQL = """
+WITH d AS (
+  SELECT table_name, CAST(run_id AS DATE) AS day,
+         count(*) FILTER (WHERE status IS DISTINCT FROM 'SKIP') AS evaluated,
+         count(*) FILTER (WHERE status = 'PASS') AS passed
+  FROM dq_results WHERE run_id IS NOT NULL AND table_name IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, 100.0::DOUBLE * passed / nullif(evaluated, 0) AS pass_rate FROM d)
+SELECT table_name, day, evaluated, passed, pass_rate,
+       lag(pass_rate) OVER (PARTITION BY table_name ORDER BY day) AS prev_rate,
+       pass_rate - lag(pass_rate) OVER (PARTITION BY table_name ORDER BY day) AS delta,
+       avg(pass_rate) OVER (PARTITION BY table_name ORDER BY day
+                            RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS avg_7d
+FROM r
+"""
+
+METRIC_ANOMALIES_SQL = """
+WITH v AS (
+  SELECT table_name, column_name, metric_type, run_id, avg(metric_value) AS value
+  FROM dq_results WHERE run_id IS NOT NULL AND metric_value IS NOT NULL GROUP BY ALL),
+w AS (
+  SELECT *,
+    count(value) OVER p AS n_prev, avg(value) OVER p AS mean_prev, stddev_samp(value) OVER p AS stddev_prev
+  FROM v WINDOW p AS (PARTITION BY table_name, column_name, metric_type ORDER BY run_id
+                      ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
+SELECT table_name, column_name, metric_type, run_id, value, mean_prev, stddev_prev,
+       CASE WHEN stddev_prev <> 0 THEN (value - mean_prev) / stddev_prev END AS z
+FROM w
+WHERE n_prev >= 10
+  AND ((stddev_prev <> 0 AND abs((value - mean_prev) / stddev_prev) > 3)
+       OR (stddev_prev = 0 AND value <> mean_prev))
+"""
+
+SLA_ATTAINMENT_SQL = """
+SELECT table_name, column_name,
+       count(*) FILTER (WHERE status IN ('PASS', 'FAIL')) AS evaluated,
+       count(*) FILTER (WHERE status = 'PASS') AS met,
+       count(*) FILTER (WHERE status = 'SKIP') AS skipped,
+       100.0::DOUBLE * count(*) FILTER (WHERE status = 'PASS')
+         / nullif(count(*) FILTER (WHERE status IN ('PASS', 'FAIL')), 0) AS attainment,
+       max(metric_value) AS worst_minutes
+FROM dq_results WHERE metric_type = 'freshness_minutes' GROUP BY ALL
+"""
+
+_RUNS_SQL = """
+WITH s AS (""" + RUN_STATUS_SQL + """),
+e AS (SELECT *, row_number() OVER c AS pos, lag(status) OVER c AS prev_status,
+             lag(run_id) OVER c AS prev_run_id,
+             max(run_id) OVER (PARTITION BY table_name, column_name, metric_type) AS last_run
+      FROM s WHERE status <> 'SKIP'
+      WINDOW c AS (PARTITION BY table_name, column_name, metric_type ORDER BY run_id))
+"""
+
+_STREAKS_SQL = _RUNS_SQL + """,
+f AS (SELECT *, pos - row_number() OVER (PARTITION BY table_name, column_name, metric_type
+                                         ORDER BY run_id) AS island
+      FROM e WHERE status = 'FAIL'),
+k AS (SELECT table_name, column_name, metric_type, island, min(run_id) AS start_run,
+             max(run_id) AS end_run, count(*) AS runs, max(pos) AS end_pos,
+             any_value(last_run) AS last_run
+      FROM f GROUP BY ALL),
+streaks AS (
+  SELECT k.*, n.run_id AS next_run FROM k LEFT JOIN e n
+    ON n.table_name IS NOT DISTINCT FROM k.table_name
+   AND n.column_name IS NOT DISTINCT FROM k.column_name
+   AND n.metric_type IS NOT DISTINCT FROM k.metric_type AND n.pos = k.end_pos + 1)
+"""
+
+FAILURE_STREAKS_SQL = _STREAKS_SQL + """
+SELECT table_name, column_name, metric_type, start_run, end_run, runs, end_run = last_run AS open
+FROM streaks
+"""
+
+MEAN_TIME_TO_RECOVER_SQL = _STREAKS_SQL + """
+SELECT table_name, column_name, metric_type, count(*) AS incidents,
+       count(next_run) AS recovered, count(*) FILTER (WHERE next_run IS NULL) AS open_incidents,
+       avg((epoch_us(next_run) - epoch_us(start_run)) / 60e6) AS mean_minutes,
+       max((epoch_us(next_run) - epoch_us(start_run)) / 60e6) AS max_minutes
+FROM streaks GROUP BY ALL
+"""
+
+FLAPPING_CHECKS_SQL = _RUNS_SQL + """
+SELECT table_name, column_name, metric_type,
+       count(*) FILTER (WHERE prev_status IS NOT NULL AND status <> prev_status) AS flips,
+       count(*) AS evaluated_runs,
+       count(*) FILTER (WHERE prev_status IS NOT NULL AND status <> prev_status)
+         / (count(*) - 1) AS flip_rate
+FROM e GROUP BY ALL
+HAVING count(*) FILTER (WHERE prev_status IS NOT NULL AND status <> prev_status) >= 1
+"""
+
+NEW_FAILURES_SQL = _RUNS_SQL + """
+SELECT table_name, column_name, metric_type, run_id, prev_run_id
+FROM e WHERE status = 'FAIL' AND prev_status = 'PASS'
+"""
+
+DRIFT_TIMELINE_SQL = """
+WITH d AS (SELECT * FROM dq_results WHERE metric_type = 'schema_drift'),
+t AS (SELECT table_name, min(run_id) FILTER (WHERE status = 'FAIL') AS first_drift_run,
+             count(DISTINCT run_id) FILTER (WHERE status = 'FAIL') AS drift_runs,
+             max(run_id) AS latest_run
+      FROM d GROUP BY table_name)
+SELECT t.table_name, t.first_drift_run, t.drift_runs, t.latest_run,
+       (SELECT CASE WHEN bool_or(status = 'FAIL') THEN 'FAIL' WHEN bool_or(status = 'PASS') THEN 'PASS'
+                    WHEN bool_or(status = 'SKIP') THEN 'SKIP' END
+        FROM d WHERE d.table_name = t.table_name AND d.run_id = t.latest_run) AS latest_status,
+       (SELECT max(details) FROM d WHERE d.table_name = t.table_name AND d.run_id = t.latest_run)
+         AS latest_details
+FROM t WHERE t.first_drift_run IS NOT NULL
+"""
+
+METRIC_DAILY_ROLLUP_SQL = """
+SELECT table_name, column_name, metric_type, CAST(run_id AS DATE) AS day, count(*) AS rows,
+       count(DISTINCT run_id) AS runs, count(*) FILTER (WHERE status = 'FAIL') AS fails,
+       count(*) FILTER (WHERE status = 'SKIP') AS skips, min(metric_value) AS min_value,
+       avg(metric_value) AS avg_value, max(metric_value) AS max_value
+FROM dq_results WHERE run_id IS NOT NULL GROUP BY ALL
+"""
+
+TABLE_HEALTH_RANKING_SQL = """
+WITH t AS (SELECT table_name, count(*) FILTER (WHERE status = 'FAIL') AS fails,
+                  count(*) FILTER (WHERE status IS DISTINCT FROM 'SKIP') AS evaluated
+           FROM dq_results WHERE table_name IS NOT NULL GROUP BY table_name)
+SELECT CAST(row_number() OVER (ORDER BY fails DESC, table_name) AS INTEGER) AS rank, table_name,
+       fails, evaluated, 100.0::DOUBLE * fails / nullif(evaluated, 0) AS fail_rate
+FROM t ORDER BY rank LIMIT 20
+"""
+
+TOP_FAILING_CHECKS_SQL = """
+WITH c AS (SELECT table_name, column_name, metric_type, count(DISTINCT run_id) AS failing_runs
+           FROM dq_results WHERE status = 'FAIL' GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY failing_runs DESC, table_name NULLS FIRST,
+            column_name NULLS FIRST, metric_type NULLS FIRST) AS INTEGER) AS rank,
+       table_name, column_name, metric_type, failing_runs
+FROM c WHERE failing_runs >= 1 ORDER BY rank LIMIT 50
+"""
+
+LEARNED_VOLUME_BOUNDS_SQL = """
+WITH s AS (SELECT table_name, run_id, min(metric_value) AS v FROM dq_results
+           WHERE metric_type = 'volume' AND status = 'PASS' AND metric_value IS NOT NULL
+             AND run_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY v) AS pos,
+             count(*) OVER (PARTITION BY table_name) AS n FROM s)
+SELECT table_name, any_value(n) AS samples,
+       CAST(max(v) FILTER (WHERE pos = greatest(ceil(n * 0.01), 1)) AS BIGINT) AS lower,
+       CAST(max(v) FILTER (WHERE pos = greatest(ceil(n * 0.99), 1)) AS BIGINT) AS upper
+FROM r GROUP BY table_name
+"""

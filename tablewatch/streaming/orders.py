@@ -219,3 +219,30 @@ def run_suite_per_batch(stream: DataFrame, table_name: str, tables, rules, basel
 
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
     return store.summaries.read()
+
+
+# Reference SQL (DuckDB, shop tables registered under their names) for the
+# final sink contents of the order streams, judged at the start of 2027.
+ORDER_WINDOWS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, updated_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, updated_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS rows, count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_rows,
+       100.0::DOUBLE * count(*) FILTER (WHERE customer_id IS NULL) / count(*) AS null_customer_pct,
+       max(updated_at) AS newest
+FROM shop_orders WHERE updated_at IS NOT NULL GROUP BY ALL
+"""
+
+ORDER_FRESHNESS_SQL = """
+WITH s AS (SELECT freshness_sla_minutes AS sla FROM table_metadata
+           WHERE lower(trim(table_name)) = 'shop_orders' AND lower(trim(column_name)) = 'updated_at'
+           ORDER BY rule_id LIMIT 1),
+o AS (SELECT count(*) AS rows, max(updated_at) AS newest FROM shop_orders)
+SELECT o.rows, o.newest, date_sub('minute', o.newest, TIMESTAMP '2027-01-01 00:00:00') AS age_minutes,
+       CAST((SELECT sla FROM s) AS BIGINT) AS sla,
+       CASE WHEN (SELECT sla FROM s) IS NULL OR o.newest IS NULL THEN 'SKIP'
+            WHEN date_sub('minute', o.newest, TIMESTAMP '2027-01-01 00:00:00') <= (SELECT sla FROM s)
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM o
+"""
+
+DISTINCT_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders"
