@@ -42,13 +42,6 @@ def to_datetime(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
-def micros(value) -> int:
-    """Microseconds since the epoch of a naive datetime, used as a run key."""
-    d = to_datetime(value)
-    delta = d - dt.datetime(1970, 1, 1)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from start to end, truncated toward zero."""
     return F.timestamp_diff("MINUTE", start, end)

@@ -29,6 +29,10 @@ MONITORED = ("shop_customers", "shop_orders", "customer", "orders", "lineitem",
 SHOP = ("shop_customers", "shop_orders")
 CONTROL = ("table_metadata", "table_schema_baseline", "dq_results", "dq_alerts")
 
+# Alerts as reported: run first, then the alert's number within the run.
+ALERT_ORDER = ("run_id", "alert_id", "alert_time", "table_name", "column_name", "metric_type",
+               "severity", "message")
+
 # The point in time the jobs judge freshness at, unless told otherwise: the
 # start of 2027, just after the newest data of the monitored tables.
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
@@ -176,12 +180,12 @@ def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     run by run (replacing each run's alerts) and read back."""
     results = results_of(spark, data_dir)
     store = ResultStore(spark, new_work_dir(spark, "dq-store"))
-    store.alerts.append_runs(A.alerts(results))
-    return store.alerts.read()
+    store.alerts.replace_runs(A.alerts(results))
+    return store.alerts.read().select(*ALERT_ORDER)
 
 
 def tiered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.alerts_tiered(results_of(spark, data_dir))
+    return A.alerts_tiered(results_of(spark, data_dir)).select(*ALERT_ORDER)
 
 
 def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,84 +1,118 @@
 """The result, alert and run-summary stores.
 
-Each store is a Parquet folder with one sub-folder per run
-(``run_key=<run_id in microseconds>``). Writing a run overwrites exactly its
-own folder, so a rerun replaces its rows instead of adding to them, and a run
-that alerts clean after alerting dirty leaves no stale alerts. The summary is
-written last: a run with results but no summary did not finish.
+Each store is a Parquet folder partitioned by the day of the run id
+(``run_date=YYYY-MM-DD``). Writing a run rewrites exactly its day: the day's
+other runs are kept, the run's old rows are replaced, so a rerun replaces its
+rows instead of adding to them, and a run that alerts clean after alerting
+dirty leaves no stale alerts. The new day is staged first and then swapped in
+with a dynamic partition overwrite, so the store is never read while it is
+being written. The summary is written last: a run with results but no
+summary did not finish.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from .. import schemas as S
-from ..functions.expressions import micros
-
-RUN_KEY = "run_key"
-
+from ..functions.expressions import to_datetime, ts_literal
 
-def run_key_of(c: str = "run_id"):
-    """The folder key of a run id column: microseconds since the epoch."""
-    return F.unix_micros(F.col(c).cast("timestamp"))
+RUN_DATE = "run_date"
 
 
-def _with_key(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(RUN_KEY, T.LongType())])
+def _with_date(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(RUN_DATE, T.DateType())])
 
 
 class RunStore:
-    """One store (results, alerts or summaries) partitioned by run."""
+    """One store (results, alerts or summaries), partitioned by the day of
+    its run ids. A day holds a bounded number of runs (one per schedule
+    slot), so partitions stay few and even however long the history grows,
+    and replacing a run rewrites only its own day."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.columns = [f.name for f in schema.fields]
 
-    def run_path(self, run_id) -> str:
-        return f"{self.path}/{RUN_KEY}={micros(run_id)}"
-
-    def read(self) -> DataFrame:
-        """All stored rows with the declared schema (empty if nothing is stored)."""
+    def _read_all(self) -> DataFrame | None:
         try:
-            df = (self.spark.read.schema(_with_key(self.schema))
+            df = (self.spark.read.schema(_with_date(self.schema))
                   .option("basePath", self.path).parquet(self.path))
-            df.schema  # resolves the path
+            df.schema
         except AnalysisException:
+            return None
+        return df
+
+    def read(self) -> DataFrame:
+        """All stored rows with the declared schema (empty if nothing is stored)."""
+        df = self._read_all()
+        if df is None:
             return self.spark.createDataFrame([], self.schema)
-        return df.select(*[f.name for f in self.schema.fields])
+        return df.select(*self.columns)
 
     def read_run(self, run_id) -> DataFrame:
-        try:
-            df = self.spark.read.schema(self.schema).parquet(self.run_path(run_id))
-            df.schema
-        except AnalysisException:
+        """The rows of one run; only its day's folder is read."""
+        df = self._read_all()
+        if df is None:
             return self.spark.createDataFrame([], self.schema)
-        return df
+        rid = ts_literal(run_id)
+        return df.where((F.col(RUN_DATE) == F.to_date(rid)) & (F.col("run_id") == rid)).select(
+            *self.columns)
 
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def replace_run(self, df: DataFrame, run_id) -> None:
-        """Write a run's rows, replacing whatever the run had stored."""
-        self._conform(df).write.mode("overwrite").parquet(self.run_path(run_id))
+        """Write a run's rows, replacing whatever the run had stored (also
+        when it now has none)."""
+        self.replace_runs(df, run_ids=[run_id])
 
     def append_runs(self, df: DataFrame) -> None:
-        """Add rows of any runs, each into its run's folder. Rows are grouped
-        by run first, so each run lands in one file; a run holds at most one
-        row per check, so no task receives more than a run's worth."""
-        (self._conform(df).withColumn(RUN_KEY, run_key_of("run_id")).repartition(RUN_KEY)
-         .write.mode("append").partitionBy(RUN_KEY).parquet(self.path))
-
-    def replace_all(self, df: DataFrame, staging: str) -> None:
-        """Replace the whole store with ``df``, which may read the store itself.
-        The rows go to ``staging`` first, so the store is never read while it
-        is being overwritten."""
-        (self._conform(df).withColumn(RUN_KEY, run_key_of("run_id")).repartition(RUN_KEY)
-         .write.mode("overwrite").partitionBy(RUN_KEY).parquet(staging))
-        staged = (self.spark.read.schema(_with_key(self.schema)).option("basePath", staging)
-                  .parquet(staging))
-        staged.write.mode("overwrite").partitionBy(RUN_KEY).parquet(self.path)
+        """Add rows of any runs to their days, keeping what is stored."""
+        self._write(self._conform(df), replace=None)
+
+    def replace_runs(self, df: DataFrame, run_ids=None) -> None:
+        """Replace the stored rows of every run in ``df`` (and of ``run_ids``)
+        with the rows of ``df``."""
+        new = self._conform(df)
+        ids = new.select("run_id").where(F.col("run_id").isNotNull()).distinct()
+        if run_ids:
+            extra = self.spark.createDataFrame([(to_datetime(r),) for r in run_ids],
+                                               "run_id timestamp_ntz")
+            ids = ids.unionByName(extra).distinct()
+        self._write(new, replace=ids)
+
+    def _write(self, new: DataFrame, replace: DataFrame | None) -> None:
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        new = new.withColumn(RUN_DATE, F.to_date("run_id"))
+        days = new.select(RUN_DATE)
+        if replace is not None:
+            days = days.unionByName(replace.select(F.to_date("run_id").alias(RUN_DATE)))
+        touched = [r[0] for r in days.distinct().collect()]
+        stored = self._read_all()
+        merged = new
+        if stored is not None and touched:
+            kept = stored.where(F.col(RUN_DATE).isin(*[d for d in touched if d is not None])
+                                | (F.col(RUN_DATE).isNull() if None in touched else F.lit(False)))
+            if replace is not None:
+                kept = kept.join(replace, "run_id", "left_anti")
+            merged = kept.select(*self.columns, RUN_DATE).unionByName(new)
+        (merged.repartition(RUN_DATE).write.mode("overwrite").partitionBy(RUN_DATE)
+         .parquet(staging))
+        staged = self.spark.read.schema(_with_date(self.schema)).option("basePath", staging).parquet(
+            staging)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(RUN_DATE).parquet(self.path))
+        present = {r[0] for r in staged.select(RUN_DATE).distinct().collect()}
+        for day in touched:
+            if day not in present and day is not None:
+                (self.spark.createDataFrame([], self.schema).write.mode("overwrite")
+                 .parquet(f"{self.path}/{RUN_DATE}={day.isoformat()}"))
 
 
 class ResultStore:
