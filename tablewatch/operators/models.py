@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from .keys import join_key_stats
 
 KEY = S.CHECK_KEY
 
@@ -57,24 +58,20 @@ def anomaly_scores(results: DataFrame) -> DataFrame:
     """Score every stored metric value against a per-check model learned on
     the check's other runs (leave-one-out mean and standard deviation), and
     rank all values by how unusual they are. The model is three sums per
-    check, so scoring is one aggregate and one join, whatever the history."""
+    check, so scoring is one aggregate and one join, whatever the history;
+    the join broadcasts checks with a very long history instead of
+    shuffling their rows into one task."""
     vals = results.where(F.col("metric_value").isNotNull() & F.col("run_id").isNotNull())
     stats = vals.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.sum("metric_value").alias("s"),
                                    F.sum(F.col("metric_value") * F.col("metric_value")).alias("ss"))
-    v, st = vals.alias("v"), stats.alias("st")
-    cond = None
-    for k in KEY:
-        c = F.col(f"v.{k}").eqNullSafe(F.col(f"st.{k}"))
-        cond = c if cond is None else cond & c
-    joined = v.join(st, cond)
-    x = F.col("v.metric_value")
+    joined = join_key_stats(vals, stats, KEY, "n")
+    x = F.col("metric_value")
     m = F.col("n") - 1
     mean = (F.col("s") - x) / m
     var = (F.col("ss") - x * x - m * mean * mean) / (m - 1)
     std = F.sqrt(F.greatest(var, F.lit(0.0)))
     scored = joined.select(
-        *[F.col(f"v.{k}").alias(k) for k in KEY], F.col("v.run_id").alias("run_id"),
-        x.alias("metric_value"), F.col("v.status").alias("status"),
+        *KEY, "run_id", "metric_value", "status",
         F.when(m >= 2, mean).alias("model_mean"), F.when(m >= 2, std).alias("model_std"))
     score = F.when(F.col("model_std") > 0,
                    F.abs(F.col("metric_value") - F.col("model_mean")) / F.col("model_std"))

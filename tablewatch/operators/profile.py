@@ -254,3 +254,49 @@ SELECT m.day, m.rows, m.null_customer_pct, m.orphan_rows, coalesce(d.duplicate_k
        m.newest
 FROM m LEFT JOIN d ON m.day IS NOT DISTINCT FROM d.day
 """
+
+COLUMN_PROFILE_SQL = """
+SELECT 'shop_customers' AS table_name, c.column_name, c.rows, c.nulls,
+       100.0::DOUBLE * c.nulls / nullif(c.rows, 0) AS null_pct, c.distinct_values,
+       c.empty_strings, c.nan_values
+FROM (
+  SELECT 'customer_id' AS column_name, count(*) AS rows, count(*) - count(customer_id) AS nulls,
+         count(DISTINCT customer_id) AS distinct_values, NULL::BIGINT AS empty_strings,
+         NULL::BIGINT AS nan_values FROM shop_customers
+  UNION ALL SELECT 'customer_name', count(*), count(*) - count(customer_name),
+         count(DISTINCT customer_name), count(*) FILTER (WHERE customer_name = ''), NULL
+         FROM shop_customers
+  UNION ALL SELECT 'email', count(*), count(*) - count(email), count(DISTINCT email),
+         count(*) FILTER (WHERE email = ''), NULL FROM shop_customers
+  UNION ALL SELECT 'created_at', count(*), count(*) - count(created_at), count(DISTINCT created_at),
+         NULL, NULL FROM shop_customers
+  UNION ALL SELECT 'dummy_column_schema_drift', count(*), count(*) - count(dummy_column_schema_drift),
+         count(DISTINCT dummy_column_schema_drift), NULL, NULL FROM shop_customers) c
+UNION ALL
+SELECT 'shop_orders', o.column_name, o.rows, o.nulls, 100.0::DOUBLE * o.nulls / nullif(o.rows, 0),
+       o.distinct_values, o.empty_strings, o.nan_values
+FROM (
+  SELECT 'order_id' AS column_name, count(*) AS rows, count(*) - count(order_id) AS nulls,
+         count(DISTINCT order_id) AS distinct_values, NULL::BIGINT AS empty_strings,
+         NULL::BIGINT AS nan_values FROM shop_orders
+  UNION ALL SELECT 'customer_id', count(*), count(*) - count(customer_id), count(DISTINCT customer_id),
+         NULL, NULL FROM shop_orders
+  UNION ALL SELECT 'order_amount', count(*), count(*) - count(order_amount),
+         count(DISTINCT order_amount), NULL, count(*) FILTER (WHERE isnan(order_amount))
+         FROM shop_orders
+  UNION ALL SELECT 'updated_at', count(*), count(*) - count(updated_at), count(DISTINCT updated_at),
+         NULL, NULL FROM shop_orders) o
+"""
+
+RECOMMEND_RULES_SQL = """
+SELECT table_name, column_name,
+       CASE WHEN nulls > 0 THEN 1 ELSE 0 END AS is_nullable,
+       CASE WHEN rows > 0 AND nulls = 0 AND distinct_values = rows THEN 1 ELSE 0 END AS is_primary_key
+FROM (""" + COLUMN_PROFILE_SQL + """)
+"""
+
+COLLATED_EMAIL_DUPLICATES_SQL = """
+WITH k AS (SELECT email, strip_accents(lower(trim(nfc_normalize(email)))) AS key FROM shop_customers)
+SELECT min(email) AS representative, count(*) AS row_count, count(DISTINCT email) AS spellings
+FROM k GROUP BY key HAVING count(*) > 1
+"""

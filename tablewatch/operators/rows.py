@@ -152,3 +152,22 @@ FROM (SELECT order_id, customer_id, order_amount, updated_at, count(*) AS c
       FROM shop_orders GROUP BY ALL)
 GROUP BY order_id, updated_at HAVING sum(c) > 1
 """
+
+QUARANTINED_ORDERS_SQL = """
+WITH req AS (SELECT DISTINCT lower(trim(column_name)) AS c FROM table_metadata
+             WHERE lower(trim(table_name)) = 'shop_orders' AND is_nullable = 0),
+dup AS (SELECT order_id FROM shop_orders GROUP BY order_id HAVING count(*) > 1),
+tagged AS (
+  SELECT o.*, list_sort(list_filter([
+    CASE WHEN o.order_id IS NULL AND 'order_id' IN (SELECT c FROM req) THEN 'NULL_ORDER_ID' END,
+    CASE WHEN o.customer_id IS NULL AND 'customer_id' IN (SELECT c FROM req) THEN 'NULL_CUSTOMER_ID' END,
+    CASE WHEN o.order_amount IS NULL AND 'order_amount' IN (SELECT c FROM req)
+         THEN 'NULL_ORDER_AMOUNT' END,
+    CASE WHEN o.updated_at IS NULL AND 'updated_at' IN (SELECT c FROM req) THEN 'NULL_UPDATED_AT' END,
+    CASE WHEN o.customer_id IS NOT NULL AND NOT EXISTS
+              (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id) THEN 'ORPHAN' END,
+    CASE WHEN EXISTS (SELECT 1 FROM dup WHERE dup.order_id IS NOT DISTINCT FROM o.order_id)
+         THEN 'DUPLICATE_KEY' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM shop_orders o)
+SELECT * FROM tagged WHERE len(reasons) > 0
+"""

@@ -252,6 +252,15 @@ def cut_off_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- sources
+# Reference SQL (DuckDB) for the default scan and the default parameterized
+# SELECT below.
+SCAN_ORDERS_SQL = "SELECT * FROM shop_orders"
+SUSPICIOUS_AMOUNTS_SQL = """
+SELECT order_id, customer_id, order_amount, updated_at FROM shop_orders
+WHERE order_amount IS NULL OR isnan(order_amount) OR order_amount <= 0
+"""
+
+
 def scan(spark: SparkSession, data_dir: str, name: str = "shop_orders") -> DataFrame:
     """Read a monitored table by name (trimmed, ignoring case), as stored."""
     return monitored_tables(spark, data_dir).table(name)

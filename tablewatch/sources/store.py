@@ -80,32 +80,40 @@ class RunStore:
         """Replace the stored rows of every run in ``df`` (and of ``run_ids``)
         with the rows of ``df``."""
         new = self._conform(df)
-        ids = new.select("run_id").where(F.col("run_id").isNotNull()).distinct()
-        if run_ids:
-            extra = self.spark.createDataFrame([(to_datetime(r),) for r in run_ids],
-                                               "run_id timestamp_ntz")
-            ids = ids.unionByName(extra).distinct()
+        ids = self.spark.createDataFrame([(to_datetime(r),) for r in (run_ids or [])],
+                                         "run_id timestamp_ntz")
         self._write(new, replace=ids)
 
     def _write(self, new: DataFrame, replace: DataFrame | None) -> None:
+        """Stage the new rows (the only time their plan runs), then rebuild
+        every touched day from the stored rows that stay plus the new ones,
+        and swap those days in."""
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        new = new.withColumn(RUN_DATE, F.to_date("run_id"))
-        days = new.select(RUN_DATE)
+        schema = _with_date(self.schema)
+        (new.withColumn(RUN_DATE, F.to_date("run_id")).repartition(RUN_DATE).write
+         .mode("overwrite").partitionBy(RUN_DATE).parquet(staging + "/new"))
+        staged_new = self.spark.read.schema(schema).option("basePath", staging + "/new").parquet(
+            staging + "/new")
+        days = staged_new.select(RUN_DATE)
         if replace is not None:
+            replace = replace.select("run_id").unionByName(staged_new.select("run_id")).distinct()
             days = days.unionByName(replace.select(F.to_date("run_id").alias(RUN_DATE)))
         touched = [r[0] for r in days.distinct().collect()]
+        merged = staged_new
         stored = self._read_all()
-        merged = new
         if stored is not None and touched:
-            kept = stored.where(F.col(RUN_DATE).isin(*[d for d in touched if d is not None])
-                                | (F.col(RUN_DATE).isNull() if None in touched else F.lit(False)))
+            dated = [d for d in touched if d is not None]
+            in_days = F.col(RUN_DATE).isin(*dated) if dated else F.lit(False)
+            if None in touched:
+                in_days = in_days | F.col(RUN_DATE).isNull()
+            kept = stored.where(in_days)
             if replace is not None:
                 kept = kept.join(replace, "run_id", "left_anti")
-            merged = kept.select(*self.columns, RUN_DATE).unionByName(new)
+            merged = kept.select(*self.columns, RUN_DATE).unionByName(staged_new)
         (merged.repartition(RUN_DATE).write.mode("overwrite").partitionBy(RUN_DATE)
-         .parquet(staging))
-        staged = self.spark.read.schema(_with_date(self.schema)).option("basePath", staging).parquet(
-            staging)
+         .parquet(staging + "/merged"))
+        staged = self.spark.read.schema(schema).option("basePath", staging + "/merged").parquet(
+            staging + "/merged")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(RUN_DATE).parquet(self.path))
         present = {r[0] for r in staged.select(RUN_DATE).distinct().collect()}

@@ -7,6 +7,7 @@ import pytest
 
 from tablewatch.operators import alerts as A
 from tablewatch.operators import history as H
+from tablewatch.operators import lineage as L
 from tablewatch.operators import profile as P
 from tablewatch.operators import rows as W
 from tablewatch.operators import rules as R
@@ -58,6 +59,12 @@ CASES = {
     "order_windows": (streams.order_windows, O.ORDER_WINDOWS_SQL),
     "order_freshness": (streams.order_freshness, O.ORDER_FRESHNESS_SQL),
     "distinct_orders": (streams.distinct_orders, O.DISTINCT_ORDERS_SQL),
+    "column_profile": (analysis.shop_profile, P.COLUMN_PROFILE_SQL),
+    "recommend_rules": (analysis.proposed_rules, P.RECOMMEND_RULES_SQL),
+    "collated_duplicates": (analysis.email_duplicates, P.COLLATED_EMAIL_DUPLICATES_SQL),
+    "reference_closure": (analysis.reference_ancestors, L.REFERENCE_CLOSURE_SQL),
+    "orphan_cascade": (analysis.cut_off_rows, L.ORPHAN_CASCADE_SQL),
+    "quarantine": (analysis.quarantine, W.QUARANTINED_ORDERS_SQL),
 }
 
 IGNORED = {"alerts": ("alert_time",)}
