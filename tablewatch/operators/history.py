@@ -47,17 +47,6 @@ def rule_coverage(results: DataFrame) -> DataFrame:
         round2(percent(F.col("evaluated_checks"), F.col("defined_checks"))).alias("coverage"))
 
 
-def run_summary(results: DataFrame) -> DataFrame:
-    """The stored run summary: score and coverage figures per run."""
-    agg = _with_run(results).groupBy("run_id").agg(F.min("run_time").alias("run_time"), *_counts())
-    return agg.select(
-        "run_id", "run_time", F.col("evaluated_checks").alias("total_checks"), "passed_checks",
-        "failed_checks", score(F.col("passed_checks"), F.col("evaluated_checks")).alias("dq_score"),
-        "defined_checks", "skipped_checks",
-        F.coalesce(round2(percent(F.col("evaluated_checks"), F.col("defined_checks"))), F.lit(0.0))
-        .alias("coverage"))
-
-
 def single_run_summary(results: DataFrame, run_id, run_time=None) -> DataFrame:
     """The summary of one run as exactly one row, all zeros when the run has
     no results (a global aggregate, unlike a grouping, always yields a row)."""

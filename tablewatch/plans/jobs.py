@@ -27,7 +27,6 @@ from . import suite
 MONITORED = ("shop_customers", "shop_orders", "customer", "orders", "lineitem", "events",
              "documents", "labels", "supplier", "part", "nation", "region", "conversations")
 SHOP = ("shop_customers", "shop_orders")
-CONTROL = ("table_metadata", "table_schema_baseline", "dq_results", "dq_alerts")
 
 # Alerts as reported: run first, then the alert's number within the run.
 ALERT_ORDER = ("run_id", "alert_id", "alert_time", "table_name", "column_name", "metric_type",

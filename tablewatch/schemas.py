@@ -77,11 +77,6 @@ RUN_SUMMARY = T.StructType([
     T.StructField("coverage", T.DoubleType()),
 ])
 
-QUARANTINED_RULES = T.StructType([
-    T.StructField("rule_id", T.LongType()),
-    T.StructField("reason", T.StringType()),
-])
-
 RESULT_COLUMNS = [f.name for f in RESULTS.fields]
 ALERT_COLUMNS = [f.name for f in ALERTS.fields]
 CHECK_KEY = ["table_name", "column_name", "metric_type"]

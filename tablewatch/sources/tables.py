@@ -45,6 +45,20 @@ class TableSet:
         base = path.rstrip("/")
         return cls({name: spark.read.parquet(f"{base}/{name}.parquet") for name in names}, spark)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: Iterable[str],
+                     database: str | None = None) -> "TableSet":
+        """Catalog tables, optionally of one database, read lazily."""
+        prefix = f"`{database}`." if database else ""
+        return cls({name: spark.table(f"{prefix}`{name}`") for name in names}, spark)
+
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, names: Iterable[str],
+                  properties: dict | None = None) -> "TableSet":
+        """Tables of a database reached over JDBC, read lazily."""
+        return cls({name: read_jdbc_table(spark, url, name, properties=properties) for name in names},
+                   spark)
+
     def names(self) -> list[str]:
         return list(self._tables)
 
@@ -129,3 +143,15 @@ def query_table(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]
     """
     df = spark.sql(query, args=dict(params or {}), **dict(tables))
     return df.limit(1) if first else df
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                *, batch_size: int = 10_000, num_partitions: int | None = None) -> None:
+    """Append rows to a database table over JDBC in batches, with at most
+    ``num_partitions`` concurrent connections."""
+    out = df.coalesce(num_partitions) if num_partitions else df
+    writer = out.write.format("jdbc").option("url", url).option("dbtable", table).option(
+        "batchsize", batch_size)
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.mode("append").save()
