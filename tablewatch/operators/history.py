@@ -3,7 +3,7 @@ current status board, merging and retention."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -163,32 +163,34 @@ def cross_run_diff(results: DataFrame, run_a, run_b) -> DataFrame:
     return per.where(~F.col("status_a").eqNullSafe(F.col("status_b")))
 
 
-def incomplete_runs(results: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+def incomplete_runs(results: DataFrame) -> DataFrame:
     """Runs that stopped before writing all their checks.
 
-    A run is incomplete when it lacks a check that the same tables' other
-    runs usually write: per table, the expected checks are those seen in the
-    table's most complete run. Returns per run and table the expected and
-    written counts and the missing checks. ``expected`` may give the
-    expected (table_name, column_name, metric_type) set instead.
+    A table's run is incomplete when it lacks a check that the table's
+    previous run wrote (so rule changes between runs are not mistaken for a
+    stop, except for checks removed since). Per run and table: the checks
+    written, how many are missing and which, as ``column:metric`` names.
+    Windows sort a table's runs only, one row per run.
     """
-    checks = results.where(F.col("run_id").isNotNull()).select(
+    checks = results.where(F.col("run_id").isNotNull() & F.col("table_name").isNotNull()).select(
         "run_id", "table_name", "column_name", "metric_type").distinct()
-    if expected is None:
-        expected = checks.select("table_name", "column_name", "metric_type").distinct()
-    runs = checks.select("run_id", "table_name").distinct()
-    wanted = runs.join(expected, "table_name")
-    k = ["run_id", "table_name", "column_name", "metric_type"]
-    w, c = wanted.alias("w"), checks.alias("c")
-    cond = None
-    for name in k:
-        x = F.col(f"w.{name}").eqNullSafe(F.col(f"c.{name}"))
-        cond = x if cond is None else cond & x
-    missing = w.join(c, cond, "left_anti")
+    runs = checks.select("run_id", "table_name").distinct().withColumn(
+        "prev_run", F.lag("run_id").over(Window.partitionBy("table_name").orderBy("run_id")))
+    prev_checks = checks.select(F.col("run_id").alias("prev_run"), "table_name",
+                                F.col("column_name").alias("p_column"),
+                                F.col("metric_type").alias("p_metric"))
+    wanted = runs.where(F.col("prev_run").isNotNull()).join(prev_checks, ["prev_run", "table_name"])
+    have = checks.select(F.col("run_id").alias("h_run"), F.col("table_name").alias("h_table"),
+                         F.col("column_name").alias("h_column"), F.col("metric_type").alias("h_metric"))
+    missing = wanted.join(
+        have,
+        (F.col("run_id") == F.col("h_run")) & (F.col("table_name") == F.col("h_table"))
+        & F.col("p_column").eqNullSafe(F.col("h_column")) & (F.col("p_metric") == F.col("h_metric")),
+        "left_anti")
     per = missing.groupBy("run_id", "table_name").agg(
         F.count(F.lit(1)).alias("missing_checks"),
-        F.array_sort(F.collect_list(F.concat_ws(":", F.coalesce("column_name", F.lit("")),
-                                                "metric_type"))).alias("missing"))
+        F.array_sort(F.collect_list(F.concat_ws(":", F.coalesce("p_column", F.lit("")), "p_metric")))
+        .alias("missing"))
     written = checks.groupBy("run_id", "table_name").agg(F.count(F.lit(1)).alias("written_checks"))
     return per.join(written, ["run_id", "table_name"]).select(
         "run_id", "table_name", "written_checks", "missing_checks", "missing")
