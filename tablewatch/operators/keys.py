@@ -37,8 +37,8 @@ def _key(df: DataFrame, column: str, alias: str = "k", dtype: T.DataType | None
 
 def _dup_summary(counts: DataFrame) -> DataFrame:
     return counts.agg(
-        F.count_if(F.col("cnt") > 1).cast("bigint").alias("duplicate_count"),
-        F.coalesce(F.sum(F.col("cnt") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"))
+        F.count_if(F.col("n") > 1).cast("bigint").alias("duplicate_count"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"))
 
 
 def duplicate_stats(df: DataFrame, column: str, *, prefilter: bool = True) -> DataFrame:
@@ -60,10 +60,9 @@ def duplicate_stats(df: DataFrame, column: str, *, prefilter: bool = True) -> Da
                     .where(F.col("n") > 1).select("h"))
         if repeated.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
             candidates = hashed.join(F.broadcast(repeated), "h", "left_semi")
-            counts = candidates.groupBy("h", "k").agg(F.count(F.lit(1)).alias("cnt"))
+            counts = candidates.groupBy("h", "k").agg(F.count(F.lit(1)).alias("n"))
             return _dup_summary(counts)
-    counts = keys.groupBy("k").agg(F.count(F.lit(1)).alias("cnt"))
-    return _dup_summary(counts)
+    return _dup_summary(key_counts(df, column))
 
 
 def common_key_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
@@ -81,13 +80,16 @@ def common_key_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
 
 
 def key_counts(df: DataFrame, column: str, dtype: T.DataType | None = None) -> DataFrame:
-    """Rows per key value (NULL one value): columns k, n."""
+    """The key census of a column: rows per value (NULL one value), columns
+    k and n. Duplicate checks, parent key sets and child key sets of one
+    column all derive from this same aggregate, so within one plan Spark
+    shuffles the column once and reuses the exchange."""
     return _key(df, column, dtype=dtype).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
 
 
 def parent_keys(df: DataFrame, column: str, dtype: T.DataType | None = None) -> DataFrame:
     """Distinct non-NULL parent key values: column p."""
-    return _key(df, column, "p", dtype).where(F.col("p").isNotNull()).distinct()
+    return key_counts(df, column, dtype).where(F.col("k").isNotNull()).select(F.col("k").alias("p"))
 
 
 def orphan_keys(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
