@@ -200,14 +200,17 @@ def run_results_to_alerts(stream: DataFrame, sink: str, checkpoint: str, *,
 def run_suite_per_batch(stream: DataFrame, table_name: str, tables, rules, baseline, store, *,
                         first_run_id, checkpoint: str, available_now: bool = True) -> DataFrame:
     """Run the rule-driven suite on each micro-batch, the batch standing in
-    for ``table_name``, and store one run per batch. A batch's run id is
+    for ``table_name``, and store one run per batch. Only the rules of the
+    streamed table run (other tables do not change with the stream; the
+    parents its references name are still read). A batch's run id is
     ``first_run_id`` plus its batch id in seconds, so a replayed batch
     replaces its own run."""
     from ..plans.suite import run_suite
-    from ..sources.tables import TableSet
+    from ..sources.tables import TableSet, normalize_name
     from ..operators.rules import collect_rules
 
-    rule_list = collect_rules(rules)
+    streamed = normalize_name(table_name)
+    rule_list = [r for r in collect_rules(rules) if normalize_name(r.table_name) == streamed]
     start = dt.datetime.fromisoformat(str(first_run_id))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
