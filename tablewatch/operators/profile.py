@@ -223,7 +223,8 @@ def collated_duplicates(table: DataFrame, column: str, collation: str = "UNICODE
     accent-insensitive collation (NULL one group of its own), with the
     smallest raw spelling by code point, the row count and the spellings."""
     c = F.col(quote(column))
-    keyed = table.select(c.alias("raw"), F.collate(F.trim(c), collation).alias("k"))
+    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    keyed = table.select(c.alias("raw"), F.collate(trimmed, collation).alias("k"))
     groups = keyed.groupBy("k").agg(
         F.min("raw").alias("representative"), F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("raw").alias("spellings"))
