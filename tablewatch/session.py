@@ -2,7 +2,7 @@
 
 Jobs write their stores, sinks and checkpoints under one shared folder. On a
 cluster that folder is the one named by ``spark.checkpoint.dir`` (or the
-``tablewatch.work.dir`` setting); only a local session without either gets a
+``spark.tablewatch.work.dir`` setting); only a local session without either gets a
 fresh temporary folder of its own.
 """
 
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "tablewatch.work.dir"
+WORK_DIR_CONF = "spark.tablewatch.work.dir"
 
 # Runtime settings every job relies on: zone-free timestamps are compared in
 # UTC (minute differences must not move across a daylight-saving change), and
@@ -56,7 +56,7 @@ def _configured_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stores, sinks and checkpoints of this session.
 
-    Reads ``tablewatch.work.dir`` or ``spark.checkpoint.dir`` from the session.
+    Reads ``spark.tablewatch.work.dir`` or ``spark.checkpoint.dir`` from the session.
     Only a local session with neither set gets a temporary folder, which is then
     also registered as its checkpoint folder.
     """

@@ -121,6 +121,19 @@ class RunStore:
             if day not in present and day is not None:
                 (self.spark.createDataFrame([], self.schema).write.mode("overwrite")
                  .parquet(f"{self.path}/{RUN_DATE}={day.isoformat()}"))
+        _remove_own_folder(self.spark, staging)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this store created during the current write.
+    Sessions without JVM access (Spark Connect) leave it; readers skip it,
+    as its name starts with an underscore."""
+    try:
+        jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    except Exception:
+        return
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(conf).delete(folder, True)
 
 
 class ResultStore:

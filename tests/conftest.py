@@ -28,7 +28,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "6g")
-               .config("tablewatch.work.dir", work)
+               .config("spark.tablewatch.work.dir", work)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(work + "/checkpoints")
