@@ -147,7 +147,7 @@ WHERE o.customer_id IS NULL
 """
 
 COMPOSITE_KEY_DUPLICATES_SQL = """
-SELECT order_id, updated_at, sum(c) AS rows, count(*) AS versions
+SELECT order_id, updated_at, CAST(sum(c) AS BIGINT) AS rows, count(*) AS versions
 FROM (SELECT order_id, customer_id, order_amount, updated_at, count(*) AS c
       FROM shop_orders GROUP BY ALL)
 GROUP BY order_id, updated_at HAVING sum(c) > 1
