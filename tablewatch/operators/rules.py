@@ -133,6 +133,26 @@ def expand_rules(rules: DataFrame) -> DataFrame:
     return table_rows.unionByName(rule_rows)
 
 
+def volume_bound_conflicts(rules: DataFrame) -> DataFrame:
+    """Tables whose rules disagree on volume bounds: per table name as
+    written with more than one distinct bound pair (NULL a value), the pairs
+    as 'min-max' text sorted, and the pair the volume check uses."""
+    r = load_rules(rules).where(F.col("table_name").isNotNull())
+    pair = F.concat(F.coalesce(F.col("expected_volume_min").cast("string"), F.lit("NULL")), F.lit("-"),
+                    F.coalesce(F.col("expected_volume_max").cast("string"), F.lit("NULL")))
+    pairs = r.groupBy("table_name").agg(
+        F.array_sort(F.collect_set(pair)).alias("bound_pairs"),
+        F.count(F.lit(1)).alias("rules"))
+    chosen = resolve_volume_bounds(r).select(
+        "table_name", F.when(F.col("source_rule_id").isNotNull(), F.concat(
+            F.col("expected_volume_min").cast("string"), F.lit("-"),
+            F.coalesce(F.col("expected_volume_max").cast("string"), F.lit("NULL"))))
+        .alias("used_pair"), "source_rule_id")
+    return (pairs.where(F.size("bound_pairs") > 1).join(chosen, "table_name")
+            .select("table_name", "rules", F.size("bound_pairs").cast("bigint").alias("distinct_pairs"),
+                    "bound_pairs", "used_pair", "source_rule_id"))
+
+
 def monitored_columns(rules: DataFrame) -> DataFrame:
     """Each (table, column) pair named by at least one rule, with its rule count."""
     r = load_rules(rules).where(non_empty("column_name"))
@@ -238,3 +258,17 @@ MONITORED_COLUMNS_SQL = """
 SELECT table_name, column_name, count(*) AS rule_count FROM table_metadata
 WHERE column_name IS NOT NULL AND column_name <> '' GROUP BY ALL
 """
+
+VOLUME_BOUND_CONFLICTS_SQL = """
+WITH p AS (
+  SELECT table_name, count(*) AS rules,
+         list_sort(list(DISTINCT coalesce(CAST(expected_volume_min AS VARCHAR), 'NULL') || '-' ||
+                        coalesce(CAST(expected_volume_max AS VARCHAR), 'NULL'))) AS bound_pairs
+  FROM table_metadata WHERE table_name IS NOT NULL GROUP BY table_name),
+c AS (""" + RESOLVE_VOLUME_BOUNDS_SQL + """)
+SELECT p.table_name, p.rules, CAST(len(p.bound_pairs) AS BIGINT) AS distinct_pairs, p.bound_pairs,
+       CASE WHEN c.source_rule_id IS NOT NULL THEN CAST(c.expected_volume_min AS VARCHAR) || '-' ||
+            coalesce(CAST(c.expected_volume_max AS VARCHAR), 'NULL') END AS used_pair,
+       c.source_rule_id
+FROM p JOIN c ON p.table_name = c.table_name WHERE len(p.bound_pairs) > 1
+"""

@@ -137,6 +137,11 @@ def defined_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.expand_rules(rules_of(prepare(spark), data_dir))
 
 
+def conflicting_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables whose rules give conflicting volume bounds, and the pair used."""
+    return R.volume_bound_conflicts(rules_of(prepare(spark), data_dir))
+
+
 def rule_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monitored_columns(rules_of(prepare(spark), data_dir))
 

@@ -46,6 +46,7 @@ CASES = {
     "resolve_volume_bounds": (jobs.volume_bounds, R.RESOLVE_VOLUME_BOUNDS_SQL),
     "expand_rules": (jobs.defined_checks, R.EXPAND_RULES_SQL),
     "monitored_columns": (jobs.rule_columns, R.MONITORED_COLUMNS_SQL),
+    "volume_bound_conflicts": (jobs.conflicting_bounds, R.VOLUME_BOUND_CONFLICTS_SQL),
     "null_offending_rows": (analysis.orders_null_rows, W.ORDERS_NULL_ROWS_SQL),
     "duplicate_key_rows": (analysis.orders_repeated_keys, W.DUPLICATE_KEY_ROWS_SQL),
     "orphan_rows": (analysis.orders_without_customer, W.ORPHAN_ROWS_SQL),
