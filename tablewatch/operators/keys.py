@@ -35,34 +35,40 @@ def _key(df: DataFrame, column: str, alias: str = "k", dtype: T.DataType | None
     return df.select(c.alias(alias))
 
 
-def _dup_summary(counts: DataFrame) -> DataFrame:
-    return counts.agg(
-        F.count_if(F.col("n") > 1).cast("bigint").alias("duplicate_count"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("surplus_rows"))
-
-
-def duplicate_stats(df: DataFrame, column: str, *, prefilter: bool = True) -> DataFrame:
-    """One row: values seen more than once (NULL is one value) and surplus
-    rows (rows minus distinct values).
-
-    For wide text keys the values are first grouped by their 64-bit hash,
-    which shuffles 8 bytes per row instead of the text. Equal values share a
-    hash, so only rows whose hash repeats can hold a duplicate; those are
-    grouped again by their exact value. The candidate hashes are broadcast
-    only when their count is within ``MAX_BROADCAST_KEYS``; beyond that the
-    values are grouped directly.
-    """
-    keys = _key(df, column)
+def duplicate_census(df: DataFrame, column: str, *, prefilter: bool = True) -> DataFrame:
+    """Row counts (column n) of the value groups that can hold a repeat.
+
+    For most columns this is the key census itself (NULL one value). For
+    wide text keys the values are first grouped by their 64-bit hash, which
+    shuffles 8 bytes per row instead of the text: equal values share a hash,
+    so only rows whose hash repeats can form a repeated value, and only
+    those are grouped again by their exact text. The candidate hashes are
+    broadcast only when their count is within ``MAX_BROADCAST_KEYS``; beyond
+    that the values are counted directly. Values seen once may be left out:
+    they add nothing to the repeat counts."""
     dtype = df.schema[column].dataType if column in df.columns else None
     if prefilter and isinstance(dtype, WIDE_TYPES):
-        hashed = keys.select(F.xxhash64("k").alias("h"), "k")
+        hashed = _key(df, column).select(F.xxhash64("k").alias("h"), "k")
         repeated = (hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
                     .where(F.col("n") > 1).select("h"))
         if repeated.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
             candidates = hashed.join(F.broadcast(repeated), "h", "left_semi")
-            counts = candidates.groupBy("h", "k").agg(F.count(F.lit(1)).alias("n"))
-            return _dup_summary(counts)
-    return _dup_summary(key_counts(df, column))
+            return candidates.groupBy("h", "k").agg(F.count(F.lit(1)).alias("n")).select("n")
+    return key_counts(df, column).select("n")
+
+
+def duplicate_summary(census: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Values seen more than once and surplus rows (rows minus distinct
+    values), from value-group row counts, overall or per ``by``."""
+    aggs = [F.count_if(F.col("n") > 1).cast("bigint").alias("duplicate_count"),
+            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("surplus_rows")]
+    return census.groupBy(*(by or [])).agg(*aggs)
+
+
+def duplicate_stats(df: DataFrame, column: str, *, prefilter: bool = True) -> DataFrame:
+    """One row: values seen more than once (NULL is one value) and surplus
+    rows (rows minus distinct values)."""
+    return duplicate_summary(duplicate_census(df, column, prefilter=prefilter))
 
 
 def common_key_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
@@ -102,13 +108,19 @@ def orphan_keys(child: DataFrame, child_column: str, parent: DataFrame, parent_c
     return ck.join(pk, ck["k"] == pk["p"], "left_anti")
 
 
+def orphan_summary(orphans: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Orphan rows and those with a NULL key, from orphan keys with their row
+    counts (columns null_key, n), overall or per ``by``."""
+    return orphans.groupBy(*(by or [])).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_records"),
+        F.coalesce(F.sum(F.when(F.col("null_key"), F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("null_orphans"))
+
+
 def orphan_stats(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """One row: orphan child rows and those of them with a NULL key."""
     orphans = orphan_keys(child, child_column, parent, parent_column)
-    return orphans.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_records"),
-        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
-        .alias("null_orphans"))
+    return orphan_summary(orphans.select(F.col("k").isNull().alias("null_key"), "n"))
 
 
 def _match(keys: list[str], prefix: str) -> Column:
