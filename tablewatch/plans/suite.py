@@ -18,7 +18,7 @@ from ..operators.alerts import alerts as make_alerts
 from ..operators.alerts import alerts_tiered
 from ..operators.checks import RulePlan
 from ..operators.history import single_run_summary
-from ..operators.rules import Rule, check_bounds, collect_rules
+from ..operators.rules import Rule, check_bounds, collect_rules, table_groups
 from ..operators.strict import strict_results
 from ..sources.store import ResultStore
 from ..sources.tables import TableSet
@@ -48,18 +48,35 @@ def evaluate(tables: TableSet, rules: list[Rule], baseline: DataFrame, *, as_of,
     return plan.results(baseline, run_id, run_time if run_time is not None else run_id)
 
 
+# Rule sets naming more tables than this are evaluated and written in batches
+# of tables, so no single plan grows with the size of the rule set.
+TABLES_PER_BATCH = 200
+
+
 def run_suite(tables: TableSet, rules: DataFrame | list[Rule], baseline: DataFrame,
-              store: ResultStore, *, as_of=None, run_id=None) -> RunOutcome:
+              store: ResultStore, *, as_of=None, run_id=None,
+              tables_per_batch: int = TABLES_PER_BATCH) -> RunOutcome:
     """Evaluate every check the rules define, under one run id, and store
     results, alerts for the failures, and the summary (last).
 
     ``as_of`` is read once (the clock, when not given); ``run_id`` defaults to
-    it and is also the run time. Rerunning a run id replaces its rows.
+    it and is also the run time. Rerunning a run id replaces its rows. Large
+    rule sets run in batches of ``tables_per_batch`` rule tables: the first
+    batch replaces the run's rows, later ones add to them.
     """
     as_of, run_id = _stamp(as_of, run_id)
     rule_list = rules if isinstance(rules, list) else collect_rules(rules)
-    results = evaluate(tables, rule_list, baseline, as_of=as_of, run_id=run_id)
-    store.results.replace_run(results.drop("seq"), run_id)
+    check_bounds(rule_list)
+    names = list(table_groups(rule_list))
+    for start in range(0, max(len(names), 1), tables_per_batch):
+        batch = set(names[start:start + tables_per_batch])
+        part = [r for r in rule_list if r.table_name in batch] if len(names) > tables_per_batch \
+            else rule_list
+        results = evaluate(tables, part, baseline, as_of=as_of, run_id=run_id).drop("seq")
+        if start == 0:
+            store.results.replace_run(results, run_id)
+        else:
+            store.results.append_runs(results)
     return finish_run(store, run_id)
 
 

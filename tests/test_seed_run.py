@@ -164,3 +164,12 @@ def test_empty_results_summary_is_zero(spark):
 def test_rules_collect_in_id_order(spark, seed):
     _, rules, _ = seed
     assert [r.rule_id for r in collect_rules(rules)] == [1, 2, 3, 4, 5]
+
+
+def test_batched_run_equals_single_run(spark, seed):
+    tables, rules, baseline = seed
+    whole, _ = _run(spark, seed)
+    store = ResultStore(spark, new_work_dir(spark, "seed-batched"))
+    batched = suite.run_suite(tables, rules, baseline, store, as_of=T, tables_per_batch=1)
+    assert sorted(map(str, batched.results.collect())) == sorted(map(str, whole.results.collect()))
+    assert batched.summary.first().dq_score == 76.92
