@@ -11,10 +11,9 @@ from ..functions.expressions import (alert_message, alert_message_tiered, second
 
 
 def newest_run(results: DataFrame) -> DataFrame:
-    """The rows of the newest run: the greatest run_id over all rows."""
-    newest = results.agg(F.max("run_id").alias("newest_run_id"))
-    return results.join(F.broadcast(newest), results["run_id"] == newest["newest_run_id"]).drop(
-        "newest_run_id")
+    """The rows of the newest run: the greatest run_id over all rows, found
+    by a scalar subquery that runs once."""
+    return results.where(F.col("run_id") == results.agg(F.max("run_id")).scalar())
 
 
 def latest_failures(results: DataFrame) -> DataFrame:

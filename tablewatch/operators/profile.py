@@ -92,9 +92,8 @@ def key_skew_report(table: DataFrame, key: str, top: int = 10) -> DataFrame:
     collapses every key to one row before the top-k selection."""
     counts = table.groupBy(quote(key)).agg(F.count(F.lit(1)).alias("rows"))
     order = [F.col("rows").desc(), F.col(quote(key)).asc_nulls_last()]
-    total = table.agg(F.count(F.lit(1)).alias("total"))
-    top_keys = counts.orderBy(*order).limit(top).withColumn("__one", F.lit(1))
-    ranked = top_keys.join(F.broadcast(total.withColumn("__one", F.lit(1))), "__one")
+    total = table.agg(F.count(F.lit(1))).scalar()
+    ranked = counts.orderBy(*order).limit(top).withColumn("total", total)
     return ranked.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), quote(key), "rows",
         percent(F.col("rows"), F.col("total")).alias("share"))
