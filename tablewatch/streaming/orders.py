@@ -111,15 +111,26 @@ def _row_key(df: DataFrame) -> F.Column:
     return F.struct(*parts)
 
 
-def run_dedupe(stream: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True) -> DataFrame:
-    """Append each distinct full row once to the sink. Exactness across the
-    whole stream needs every seen row in the state, so the state lives in
-    RocksDB (on disk, spilling beyond memory) and the file sink commits each
-    batch exactly once."""
+def run_dedupe(stream: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True,
+               forget_after: tuple[str, str] | None = None) -> DataFrame:
+    """Append each distinct full row once to the sink.
+
+    Exactness across the whole stream needs every seen row in the state, so
+    the state lives in RocksDB (on disk, spilling beyond memory) and the file
+    sink commits each batch exactly once. ``forget_after`` = (time column,
+    delay such as "2 days") bounds the state instead: a repeat is then only
+    dropped while its first copy is within the delay of the watermark."""
     spark = stream.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     columns = stream.columns
-    distinct = stream.withColumn("__row", _row_key(stream)).dropDuplicates(["__row"]).select(*columns)
+    keyed = stream.withColumn("__row", _row_key(stream))
+    if forget_after is None:
+        distinct = keyed.dropDuplicates(["__row"]).select(*columns)
+    else:
+        time_column, delay = forget_after
+        distinct = (keyed.withColumn("__event_time", F.col(time_column).cast("timestamp"))
+                    .withWatermark("__event_time", delay)
+                    .dropDuplicatesWithinWatermark(["__row"]).select(*columns))
     _run(distinct.writeStream.outputMode("append").format("parquet").option("path", sink),
          checkpoint, available_now)
     return spark.read.schema(stream.schema).parquet(sink)

@@ -96,3 +96,12 @@ def test_late_rows_are_found_after_the_watermark(spark):
                                  max_files_per_trigger=1)
     late = O.run_late_rows(stream, root + "/sink", root + "/cp", delay_minutes=60)
     assert [r.order_id for r in late.collect()] == [3]
+
+
+def test_bounded_dedupe_drops_repeats_within_the_delay(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    src = root + "/src"
+    _drop(spark, src, 0, [(1, 10, 5.0, T0), (1, 10, 5.0, T0), (2, 10, 5.0, T0 + dt.timedelta(hours=1))])
+    out = O.run_dedupe(_stream(spark, src), root + "/sink", root + "/cp",
+                       forget_after=("updated_at", "2 days"))
+    assert out.count() == 2
