@@ -16,6 +16,7 @@ from tablewatch.sources.tables import TableSet
 
 T = dt.datetime(2024, 1, 1, 12, 0, 0)
 
+# Made-up customers and orders for the test, with planted defects.
 CUSTOMERS = [
     (1, "one", "c1@example.com", T, 0),
     (2, "two", None, T, 0),
@@ -173,3 +174,14 @@ def test_batched_run_equals_single_run(spark, seed):
     batched = suite.run_suite(tables, rules, baseline, store, as_of=T, tables_per_batch=1)
     assert sorted(map(str, batched.results.collect())) == sorted(map(str, whole.results.collect()))
     assert batched.summary.first().dq_score == 76.92
+
+
+def test_alerting_twice_adds_nothing(spark, odd):
+    from tablewatch.operators.alerts import alerts
+
+    results = spark.read.parquet(f"{odd}/dq_results.parquet")
+    store = ResultStore(spark, new_work_dir(spark, "alert-twice"))
+    store.alerts.replace_runs(alerts(results))
+    once = store.alerts.read().count()
+    store.alerts.replace_runs(alerts(results))
+    assert store.alerts.read().count() == once == results.where("status = 'FAIL' AND run_id IS NOT NULL").count()
