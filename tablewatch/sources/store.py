@@ -69,8 +69,11 @@ class RunStore:
 
     def replace_run(self, df: DataFrame, run_id) -> None:
         """Write a run's rows, replacing whatever the run had stored (also
-        when it now has none)."""
-        self.replace_runs(df, run_ids=[run_id])
+        when it now has none). The run's day is known, so the rows are
+        computed once, straight into the rebuilt day."""
+        new = self._conform(df).where(F.col("run_id") == ts_literal(run_id))
+        ids = self.spark.createDataFrame([(to_datetime(run_id),)], "run_id timestamp_ntz")
+        self._write(new, replace=ids, days=[to_datetime(run_id).date()])
 
     def append_runs(self, df: DataFrame) -> None:
         """Add rows of any runs to their days, keeping what is stored."""
@@ -84,21 +87,26 @@ class RunStore:
                                          "run_id timestamp_ntz")
         self._write(new, replace=ids)
 
-    def _write(self, new: DataFrame, replace: DataFrame | None) -> None:
-        """Stage the new rows (the only time their plan runs), then rebuild
-        every touched day from the stored rows that stay plus the new ones,
-        and swap those days in."""
+    def _write(self, new: DataFrame, replace: DataFrame | None, days: list | None = None) -> None:
+        """Rebuild every touched day from the stored rows that stay plus the
+        new ones, and swap those days in. When the days are not known up
+        front, the new rows are staged first (the only time their plan runs)
+        and the days read from the staged copy."""
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         schema = _with_date(self.schema)
-        (new.withColumn(RUN_DATE, F.to_date("run_id")).repartition(RUN_DATE).write
-         .mode("overwrite").partitionBy(RUN_DATE).parquet(staging + "/new"))
-        staged_new = self.spark.read.schema(schema).option("basePath", staging + "/new").parquet(
-            staging + "/new")
-        days = staged_new.select(RUN_DATE)
-        if replace is not None:
-            replace = replace.select("run_id").unionByName(staged_new.select("run_id")).distinct()
-            days = days.unionByName(replace.select(F.to_date("run_id").alias(RUN_DATE)))
-        touched = [r[0] for r in days.distinct().collect()]
+        if days is not None:
+            staged_new = new.withColumn(RUN_DATE, F.to_date("run_id"))
+            touched = list(days)
+        else:
+            (new.withColumn(RUN_DATE, F.to_date("run_id")).repartition(RUN_DATE).write
+             .mode("overwrite").partitionBy(RUN_DATE).parquet(staging + "/new"))
+            staged_new = self.spark.read.schema(schema).option("basePath", staging + "/new").parquet(
+                staging + "/new")
+            day_rows = staged_new.select(RUN_DATE)
+            if replace is not None:
+                replace = replace.select("run_id").unionByName(staged_new.select("run_id")).distinct()
+                day_rows = day_rows.unionByName(replace.select(F.to_date("run_id").alias(RUN_DATE)))
+            touched = [r[0] for r in day_rows.distinct().collect()]
         merged = staged_new
         stored = self._read_all()
         if stored is not None and touched:
