@@ -109,7 +109,13 @@ class RunStore:
             touched = [r[0] for r in day_rows.distinct().collect()]
         merged = staged_new
         stored = self._read_all()
-        if stored is not None and touched:
+        if stored is None:
+            # Nothing stored yet: nothing to keep, so no day needs rebuilding.
+            (merged.repartition(RUN_DATE).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_DATE).parquet(self.path))
+            _remove_own_folder(self.spark, staging)
+            return
+        if touched:
             dated = [d for d in touched if d is not None]
             in_days = F.col(RUN_DATE).isin(*dated) if dated else F.lit(False)
             if None in touched:
