@@ -41,3 +41,16 @@ def test_list_columns_and_baseline(spark, sf001):
     assert cols[("shop_orders", "order_amount")] == (3, "float")
     snapshot = {(r.table_name, r.column_name) for r in jobs.baseline_snapshot(spark, sf001).collect()}
     assert snapshot == set(cols)
+
+
+def test_scan_by_name_and_unknown_name(spark, sf001):
+    import pytest
+
+    from tablewatch.plans import analysis
+
+    df = analysis.scan(spark, sf001, "  SHOP_Orders ")
+    assert df.columns == ["order_id", "customer_id", "order_amount", "updated_at"]
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "bigint", "float",
+                                                                     "timestamp_ntz"]
+    with pytest.raises(KeyError):
+        analysis.scan(spark, sf001, "no_such_table")
