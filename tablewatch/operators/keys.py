@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import quote
 
 # A key with at least this many rows is treated as hot when rows are joined
@@ -44,13 +45,15 @@ def duplicate_census(df: DataFrame, column: str, *, prefilter: bool = True) -> D
     so only rows whose hash repeats can form a repeated value, and only
     those are grouped again by their exact text. The candidate hashes are
     broadcast only when their count is within ``MAX_BROADCAST_KEYS``; beyond
-    that the values are counted directly. Values seen once may be left out:
-    they add nothing to the repeat counts."""
+    that the values are counted directly. The repeated hashes are
+    checkpointed, so the size check and the broadcast read one computation.
+    Values seen once may be left out: they add nothing to the repeat counts."""
     dtype = df.schema[column].dataType if column in df.columns else None
     if prefilter and isinstance(dtype, WIDE_TYPES):
         hashed = _key(df, column).select(F.xxhash64("k").alias("h"), "k")
+        ensure_checkpoint_dir(df.sparkSession)
         repeated = (hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
-                    .where(F.col("n") > 1).select("h"))
+                    .where(F.col("n") > 1).select("h").checkpoint(eager=True))
         if repeated.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
             candidates = hashed.join(F.broadcast(repeated), "h", "left_semi")
             return candidates.groupBy("h", "k").agg(F.count(F.lit(1)).alias("n")).select("n")
