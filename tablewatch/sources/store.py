@@ -92,6 +92,13 @@ class RunStore:
         new ones, and swap those days in. When the days are not known up
         front, the new rows are staged first (the only time their plan runs)
         and the days read from the staged copy."""
+        stored = self._read_all()
+        if stored is None:
+            # Nothing stored yet: nothing to keep, so the rows go straight in.
+            (new.withColumn(RUN_DATE, F.to_date("run_id")).repartition(RUN_DATE).write
+             .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN_DATE)
+             .parquet(self.path))
+            return
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         schema = _with_date(self.schema)
         if days is not None:
@@ -108,13 +115,6 @@ class RunStore:
                 day_rows = day_rows.unionByName(replace.select(F.to_date("run_id").alias(RUN_DATE)))
             touched = [r[0] for r in day_rows.distinct().collect()]
         merged = staged_new
-        stored = self._read_all()
-        if stored is None:
-            # Nothing stored yet: nothing to keep, so no day needs rebuilding.
-            (merged.repartition(RUN_DATE).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_DATE).parquet(self.path))
-            _remove_own_folder(self.spark, staging)
-            return
         if touched:
             dated = [d for d in touched if d is not None]
             in_days = F.col(RUN_DATE).isin(*dated) if dated else F.lit(False)
