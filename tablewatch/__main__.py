@@ -35,6 +35,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, show or write its result."""
     jobs_by_name = available()
     parser = argparse.ArgumentParser(prog="tablewatch", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(jobs_by_name))

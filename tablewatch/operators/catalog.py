@@ -23,6 +23,7 @@ CATALOG = T.StructType([
 
 
 def schema_rows(name: str, schema: T.StructType) -> list[tuple]:
+    """(table, column, position, type) rows of a schema."""
     return [(name, f.name, i, f.dataType.simpleString()) for i, f in enumerate(schema.fields, start=1)]
 
 

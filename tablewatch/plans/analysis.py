@@ -33,34 +33,42 @@ def _shop(spark: SparkSession, data_dir: str) -> TableSet:
 
 # ---------------------------------------------------------------- trends
 def pass_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pass rate per table, its change and trailing seven-day mean."""
     return T.score_trend(results_of(spark, data_dir))
 
 
 def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric values more than three deviations from their previous ten runs."""
     return T.metric_anomalies(results_of(spark, data_dir))
 
 
 def freshness_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of evaluated freshness checks that met their SLA."""
     return T.sla_attainment(results_of(spark, data_dir))
 
 
 def failing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken streaks of failing runs per check."""
     return T.failure_streaks(results_of(spark, data_dir))
 
 
 def flapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks whose status keeps flipping between runs."""
     return T.flapping_checks(results_of(spark, data_dir))
 
 
 def recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per check and the minutes they took to recover."""
     return T.mean_time_to_recover(results_of(spark, data_dir))
 
 
 def regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks that fail after passing in their previous run."""
     return T.new_failures(results_of(spark, data_dir))
 
 
 def schema_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each table first drifted and its latest drift state."""
     return T.drift_timeline(results_of(spark, data_dir))
 
 
@@ -76,30 +84,37 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty tables with the most failed checks."""
     return T.table_health_ranking(results_of(spark, data_dir))
 
 
 def worst_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty checks with the most failing runs."""
     return T.top_failing_checks(results_of(spark, data_dir))
 
 
 def learned_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume bounds learned from each table's passing history."""
     return T.learned_volume_bounds(results_of(spark, data_dir))
 
 
 def freshness_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of freshness minutes per table."""
     return T.approx_metric_percentiles(results_of(spark, data_dir))
 
 
 def volume_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day volume forecast per table with a tolerance band."""
     return M.volume_forecast(results_of(spark, data_dir))
 
 
 def metric_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored metric value scored against its check's other runs."""
     return M.anomaly_scores(results_of(spark, data_dir))
 
 
 def stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that lack checks their table's previous run wrote."""
     return H.incomplete_runs(results_of(spark, data_dir))
 
 
@@ -127,26 +142,31 @@ def retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int
 
 # ---------------------------------------------------------------- rows
 def orders_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows breaking a not-null rule, with the NULL columns."""
     tables = _shop(spark, data_dir)
     return W.null_offending_rows(rules_of(spark, data_dir), tables.table("shop_orders"), "shop_orders")
 
 
 def orders_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows whose order id appears in more than one row."""
     return W.duplicate_key_rows(_shop(spark, data_dir).table("shop_orders"), "order_id")
 
 
 def orders_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows with no customer, or a customer that does not exist."""
     tables = _shop(spark, data_dir)
     return W.orphan_rows(tables.table("shop_orders"), "customer_id",
                          tables.table("shop_customers"), "customer_id")
 
 
 def orders_repeated_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (order id, update time) combinations."""
     return W.composite_key_duplicates(_shop(spark, data_dir).table("shop_orders"),
                                       ["order_id", "updated_at"])
 
 
 def orphan_examples(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Up to ``k`` example orders without a customer."""
     tables = _shop(spark, data_dir)
     return W.sample_failed_rows(tables.table("shop_orders"), "customer_id",
                                 tables.table("shop_customers"), "customer_id", k)
@@ -171,41 +191,50 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles
 def shop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact profile of every column of the shop tables."""
     return P.column_profile(_shop(spark, data_dir), list(SHOP))
 
 
 def shop_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, NULL and estimated distinct counts of the shop columns."""
     return P.approx_column_profile(_shop(spark, data_dir), list(SHOP))
 
 
 def customer_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers holding the largest share of orders."""
     return P.key_skew_report(_shop(spark, data_dir).table("shop_orders"), "customer_id")
 
 
 def orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, completeness, key and reference checks per day of update."""
     tables = _shop(spark, data_dir)
     return P.daily_order_checks(tables.table("shop_orders"), tables.table("shop_customers"))
 
 
 def proposed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nullability and key flags proposed from the shop data."""
     return P.recommend_rules(_shop(spark, data_dir), list(SHOP))
 
 
 def candidate_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer columns whose values are found in another table's unique column."""
     tables = monitored_tables(spark, data_dir, REFERENCE_TABLES)
     return P.discover_references(tables, list(REFERENCE_TABLES))
 
 
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order amount quantiles from a mergeable sketch."""
     return P.approx_quantiles(_shop(spark, data_dir).table("shop_orders"), "order_amount")
 
 
 def daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per day."""
     return P.approx_daily_distinct(_shop(spark, data_dir).table("shop_orders"), "updated_at",
                                    "customer_id")
 
 
 def email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer emails equal under a case- and accent-insensitive comparison."""
     return P.collated_duplicates(_shop(spark, data_dir).table("shop_customers"), "email")
 
 
@@ -226,6 +255,7 @@ def column_types_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lineage
 def reference_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table's direct and indirect reference parents with distances."""
     ensure_checkpoint_dir(prepare(spark))
     return L.reference_closure(rules_of(spark, data_dir))
 

@@ -42,18 +42,22 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def monitored_tables(spark: SparkSession, data_dir: str, names=MONITORED) -> TableSet:
+    """The monitored tables of the folder, looked up by name."""
     return TableSet.from_parquet_dir(prepare(spark), data_dir, names)
 
 
 def rules_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's rule table, cast to the rule schema."""
     return R.load_rules(_read(spark, data_dir, "table_metadata"))
 
 
 def results_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored result history."""
     return _read(prepare(spark), data_dir, "dq_results")
 
 
 def alerts_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored alerts."""
     return _read(prepare(spark), data_dir, "dq_alerts")
 
 
@@ -91,49 +95,60 @@ def _public(df: DataFrame) -> DataFrame:
 
 
 def volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every rule table against its volume bounds."""
     return _public(_plan(spark, data_dir).volume())
 
 
 def nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL share of every rule column; non-nullable columns with a NULL fail."""
     return _public(_plan(spark, data_dir).nulls())
 
 
 def freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Age of every rule column's newest value at ``as_of`` against its SLA."""
     return _public(_plan(spark, data_dir, as_of).freshness())
 
 
 def duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated key values of every primary-key rule."""
     return _public(_plan(spark, data_dir).duplicates())
 
 
 def references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan child rows of every reference rule."""
     return _public(_plan(spark, data_dir).references())
 
 
 def drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and extra column names of every rule table against the baseline."""
     plan = _plan(spark, data_dir)
     return _public(plan.drift(_read(spark, data_dir, "table_schema_baseline")))
 
 
 def volume_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict volume checks of the shop tables against their named rules."""
     return X.check_volume_by_rule(monitored_tables(spark, data_dir, SHOP), rules_of(spark, data_dir))
 
 
 def nulls_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict NULL checks of the shop tables: any NULL fails."""
     return X.check_nulls_strict(monitored_tables(spark, data_dir, SHOP))
 
 
 def freshness_by_rule(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Strict freshness of the order updates against their named rule."""
     return X.check_freshness_by_rule(monitored_tables(spark, data_dir, SHOP), rules_of(spark, data_dir),
                                      as_of=as_of)
 
 
 # ---------------------------------------------------------------- rules
 def volume_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume bounds each rule table's volume check uses."""
     return R.resolve_volume_bounds(rules_of(prepare(spark), data_dir))
 
 
 def defined_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check the rule set defines, and whether it will be evaluated."""
     return R.expand_rules(rules_of(prepare(spark), data_dir))
 
 
@@ -143,39 +158,48 @@ def conflicting_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns each table's rules name, with rule counts."""
     return R.monitored_columns(rules_of(prepare(spark), data_dir))
 
 
 # ---------------------------------------------------------------- history
 def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluated, passed and failed checks and the score of every stored run."""
     return H.score_run(results_of(spark, data_dir))
 
 
 def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of defined checks that every stored run evaluated."""
     return H.rule_coverage(results_of(spark, data_dir))
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report row per stored run: tables, counts, score and coverage."""
     return H.run_report(results_of(spark, data_dir))
 
 
 def table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defined, evaluated, passed and failed checks per run and table."""
     return H.coverage_by_table(results_of(spark, data_dir))
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all stored runs in run order."""
     return H.summary_history(results_of(spark, data_dir))
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored results, newest run first."""
     return H.result_history(results_of(spark, data_dir))
 
 
 def check_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored outcome of every check."""
     return H.current_check_status(results_of(spark, data_dir))
 
 
 def newest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed checks of the newest stored run."""
     return A.latest_failures(results_of(spark, data_dir))
 
 
@@ -189,22 +213,27 @@ def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tiered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-tier alerts for the newest run's failures."""
     return A.alerts_tiered(results_of(spark, data_dir)).select(*ALERT_ORDER)
 
 
 def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored alerts, newest first."""
     return A.alert_history(alerts_of(spark, data_dir))
 
 
 def alert_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures never alerted and alerts with no failure behind them."""
     return A.alert_reconciliation(results_of(spark, data_dir), alerts_of(spark, data_dir))
 
 
 def repeated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts raised more than once for the same failure."""
     return A.alert_duplicates(alerts_of(spark, data_dir))
 
 
 def alert_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from run start to alert, per day and severity."""
     return A.alert_latency(alerts_of(spark, data_dir), results_of(spark, data_dir))
 
 
@@ -218,6 +247,7 @@ def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog
 def live_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live columns of the shop and control tables, with positions and types."""
     names = SHOP + ("table_metadata", "table_schema_baseline", "dq_results", "dq_alerts")
     tables = TableSet.from_parquet_dir(prepare(spark), data_dir, names)
     return C.list_columns(tables)
@@ -246,5 +276,6 @@ def rule_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmonitored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live columns of rule tables that no rule names."""
     tables = monitored_tables(spark, data_dir)
     return C.unmonitored_columns(rules_of(spark, data_dir), C.list_columns(tables))

@@ -25,6 +25,7 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def order_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly window checks over the order stream."""
     sink, cp = _dirs(spark, "order-windows")
     return O.run_order_window_checks(_stream(spark, data_dir, "shop_orders"), sink, cp)
 
@@ -42,11 +43,13 @@ def order_freshness(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order stream with exact repeated rows dropped."""
     sink, cp = _dirs(spark, "distinct-orders")
     return O.run_dedupe(_stream(spark, data_dir, "shop_orders"), sink, cp)
 
 
 def streamed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts raised continuously from the result stream."""
     sink, cp = _dirs(spark, "streamed-alerts")
     return O.run_results_to_alerts(_stream(spark, data_dir, "dq_results"), sink, cp)
 
