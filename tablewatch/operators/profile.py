@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.expressions import percent
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import TableSet, quote
 from .keys import parent_keys
 
@@ -165,7 +166,11 @@ def discover_references(tables: TableSet, names: list[str]) -> DataFrame:
             F.struct(F.lit(name).alias("t"), F.lit(c).alias("c"),
                      F.col(quote(c)).cast("bigint").alias("v")) for c in mine])))
         frames.append(unfolded)
-    values = _union(frames).groupBy("t", "c", "v").agg(F.count(F.lit(1)).alias("n"))
+    # The per-value counts feed three branches below; checkpointing them
+    # scans each table once and keeps the plan short.
+    ensure_checkpoint_dir(tables.spark)
+    values = (_union(frames).groupBy("t", "c", "v").agg(F.count(F.lit(1)).alias("n"))
+              .checkpoint(eager=True))
     per_column = values.groupBy("t", "c").agg(
         F.sum(F.when(F.col("v").isNotNull(), F.col("n"))).alias("child_rows"),
         F.max(F.when(F.col("v").isNull(), F.col("n"))).alias("nulls"),
