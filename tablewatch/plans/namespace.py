@@ -55,7 +55,7 @@ def catalog_columns(spark: SparkSession, namespace: str) -> DataFrame:
     """(table, column) of every table in the namespace, from the catalog."""
     rows = []
     for t in spark.catalog.listTables(namespace):
-        for c in spark.catalog.listColumns(t.name, namespace):
+        for c in spark.catalog.listColumns(f"`{namespace}`.`{t.name}`"):
             rows.append((t.name, c.name))
     return spark.createDataFrame(rows, S.BASELINE)
 
