@@ -19,8 +19,17 @@ from ..session import ensure_checkpoint_dir
 from ..sources.tables import quote
 
 # A key with at least this many rows is treated as hot when rows are joined
-# to per-key statistics.
+# to per-key statistics; the session setting HOT_KEY_ROWS_CONF overrides it.
 HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS_CONF = "spark.tablewatch.hot.key.rows"
+
+
+def hot_key_rows(df: DataFrame, hot_rows: int | None = None) -> int:
+    """The hot-key threshold: the argument, else the session setting, else
+    ``HOT_KEY_ROWS``."""
+    if hot_rows is not None:
+        return hot_rows
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(HOT_KEY_ROWS)))
 
 # Wide text keys are first grouped by a 64-bit hash; the hashes seen more than
 # once are broadcast to pick the candidate rows when there are at most this many.
@@ -140,7 +149,7 @@ def _renamed(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 
 
 def join_key_stats(rows: DataFrame, stats: DataFrame, keys: list[str], count_col: str,
-                   *, how: str = "inner", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   *, how: str = "inner", hot_rows: int | None = None) -> DataFrame:
     """Join per-key statistics (one row per key, NULL equal to NULL) onto rows.
 
     Keys whose ``count_col`` reaches ``hot_rows`` are broadcast with their
@@ -148,6 +157,7 @@ def join_key_stats(rows: DataFrame, stats: DataFrame, keys: list[str], count_col
     a shuffle. The other keys join through an ordinary shuffle join, in
     which no key holds more than ``hot_rows`` rows.
     """
+    hot_rows = hot_key_rows(rows, hot_rows)
     prefix = "__stat_key_"
     side = _renamed(stats, keys, prefix)
     key_names = [f"{prefix}{i}" for i in range(len(keys))]
@@ -162,7 +172,7 @@ def join_key_stats(rows: DataFrame, stats: DataFrame, keys: list[str], count_col
 
 
 def skew_safe_semi_join(rows: DataFrame, keys_df: DataFrame, column: str, *, how: str = "left_semi",
-                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                        hot_rows: int | None = None) -> DataFrame:
     """Keep (``left_semi``) or drop (``left_anti``) the rows whose ``column``
     value is in ``keys_df`` (a one-column DataFrame of distinct keys; NULL
     matches nothing).
@@ -172,6 +182,7 @@ def skew_safe_semi_join(rows: DataFrame, keys_df: DataFrame, column: str, *, how
     ``keys_df`` are broadcast. The other rows go through a shuffle join in
     which no key holds more than ``hot_rows`` rows.
     """
+    hot_rows = hot_key_rows(rows, hot_rows)
     keys = keys_df.select(F.col(quote(keys_df.columns[0])).alias("__key"))
     hot = (_key(rows, column).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
            .where((F.col("n") >= hot_rows) & F.col("k").isNotNull())

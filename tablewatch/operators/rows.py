@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import norm
 from ..sources.tables import quote
-from .keys import HOT_KEY_ROWS, join_key_stats, key_counts, orphan_keys
+from .keys import join_key_stats, key_counts, orphan_keys
 from .rules import load_rules
 
 
@@ -51,7 +51,7 @@ def version_stats(table: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def duplicate_key_rows(table: DataFrame, key: str = "order_id", *,
-                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                       hot_rows: int | None = None) -> DataFrame:
     """Every row whose key value (NULL one value) appears in more than one
     row, with the group's row count and number of distinct full rows."""
     stats = version_stats(table, [key]).where(F.col("rows") > 1).select(
@@ -65,7 +65,7 @@ def composite_key_duplicates(table: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def orphan_rows(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str, *,
-                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                hot_rows: int | None = None) -> DataFrame:
     """Child rows whose key is NULL (NULL_KEY) or matches no parent (NO_PARENT)."""
     orphans = orphan_keys(child, child_column, parent, parent_column).select(
         F.col("k").alias(child_column), "n")
@@ -83,7 +83,7 @@ def sample_failed_rows(child: DataFrame, child_column: str, parent: DataFrame, p
 
 def quarantine_reasons(rules: DataFrame, table: DataFrame, table_name: str, key: str,
                        ref_column: str, parent: DataFrame, parent_column: str, *,
-                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                       hot_rows: int | None = None) -> DataFrame:
     """Every row with its sorted reasons: NULL_<COLUMN> for NULLs in required
     columns, ORPHAN for a non-NULL reference with no parent, DUPLICATE_KEY for
     a key (NULL one value) held by more than one row."""

@@ -179,3 +179,15 @@ def test_skewed_joins_match_plain_joins(spark):
     assert split.count() == child.join(keys, "order_id").count()
     semi = K.skew_safe_semi_join(child, parent.select("customer_id"), "customer_id", hot_rows=5)
     assert semi.count() == child.join(parent, "customer_id", "left_semi").count() == 340
+
+
+def test_hot_key_setting_changes_plan_not_result(spark, odd):
+    from tablewatch.plans import analysis
+
+    plain = sorted(map(str, analysis.quarantine(spark, odd).collect()))
+    spark.conf.set(K.HOT_KEY_ROWS_CONF, "50")
+    try:
+        split = sorted(map(str, analysis.quarantine(spark, odd).collect()))
+    finally:
+        spark.conf.unset(K.HOT_KEY_ROWS_CONF)
+    assert split == plain
