@@ -191,3 +191,25 @@ def test_hot_key_setting_changes_plan_not_result(spark, odd):
     finally:
         spark.conf.unset(K.HOT_KEY_ROWS_CONF)
     assert split == plain
+
+
+def test_rules_without_table_name_skip_like_expand_rules(spark):
+    from tablewatch.operators.rules import expand_rules
+
+    df = spark.createDataFrame([(1, None)], "k int, ts timestamp_ntz")
+    rules = [rule(1, "t", "k", pk=1), rule(2, None, "k", pk=1, ref="t", ref_col="k", sla=5)]
+    rules_df = spark.createDataFrame([tuple(r.__dict__.values()) for r in rules],
+                                     "rule_id bigint, table_name string, column_name string, "
+                                     "is_nullable tinyint, expected_volume_min bigint, "
+                                     "expected_volume_max bigint, freshness_sla_minutes int, "
+                                     "is_primary_key tinyint, reference_table string, "
+                                     "reference_column string")
+    baseline = spark.createDataFrame([("t", "k")], "table_name string, column_name string")
+    results = plan(spark, {"t": df}, rules).results(baseline, T0)
+    want = sorted((r.rule_id is None, r.metric_type) for r in expand_rules(rules_df).collect())
+    got = results.collect()
+    assert len(got) == len(want)
+    nameless = [r for r in got if r.table_name is None]
+    assert {r.metric_type for r in nameless} == {"null_pct", "duplicate_count", "orphan_records",
+                                                 "freshness_minutes"}
+    assert all(r.status == "SKIP" and r.details == "MISSING_TABLE" for r in nameless)
