@@ -111,7 +111,6 @@ def run_strict_suite(tables: TableSet, rules: DataFrame, store: ResultStore, *,
                              volume_checks=volume_checks, null_checks=null_checks,
                              freshness_checks=freshness_checks)
     store.results.append_runs(results)
-    stored = store.results.read()
-    tiered = alerts_tiered(stored, dt.datetime.now())
+    tiered = alerts_tiered(store.results.read_latest_day(), dt.datetime.now())
     store.alerts.append_runs(tiered)
     return store.results.read_run(run_id), tiered

@@ -55,6 +55,18 @@ class RunStore:
             return self.spark.createDataFrame([], self.schema)
         return df.select(*self.columns)
 
+    def read_latest_day(self) -> DataFrame:
+        """The rows of the newest run day, found by listing the store's day
+        folders (no data is read to find it), so the newest run can be read
+        without scanning the whole history. Without a listing, all rows."""
+        days = _list_days(self.spark, self.path)
+        df = self._read_all()
+        if df is None:
+            return self.spark.createDataFrame([], self.schema)
+        if days:
+            df = df.where(F.col(RUN_DATE) == F.lit(max(days)).cast("date"))
+        return df.select(*self.columns)
+
     def read_run(self, run_id) -> DataFrame:
         """The rows of one run; only its day's folder is read."""
         df = self._read_all()
@@ -138,6 +150,22 @@ class RunStore:
         _remove_own_folder(self.spark, staging)
 
 
+def _list_days(spark: SparkSession, path: str) -> list[str]:
+    """Names of the day folders under a store path, from a directory listing."""
+    try:
+        jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    except Exception:
+        return []
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    if not fs.exists(folder):
+        return []
+    prefix = RUN_DATE + "="
+    names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+    return [n[len(prefix):] for n in names
+            if n.startswith(prefix) and n[len(prefix):] != "__HIVE_DEFAULT_PARTITION__"]
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this store created during the current write.
     Sessions without JVM access (Spark Connect) leave it; readers skip it,

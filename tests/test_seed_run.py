@@ -185,3 +185,17 @@ def test_alerting_twice_adds_nothing(spark, odd):
     once = store.alerts.read().count()
     store.alerts.replace_runs(alerts(results))
     assert store.alerts.read().count() == once == results.where("status = 'FAIL' AND run_id IS NOT NULL").count()
+
+
+def test_latest_day_holds_the_newest_run(spark, odd):
+    from tablewatch.operators.alerts import alerts_tiered
+
+    results = spark.read.parquet(f"{odd}/dq_results.parquet")
+    store = ResultStore(spark, new_work_dir(spark, "latest-day"))
+    store.results.append_runs(results)
+    cols = ["run_id", "table_name", "column_name", "metric_type", "severity", "message"]
+    latest = alerts_tiered(store.results.read_latest_day()).select(*cols).collect()
+    full = alerts_tiered(results).select(*cols).collect()
+    assert sorted(map(str, latest)) == sorted(map(str, full))
+    days = store.results.read_latest_day().select("run_id").distinct().collect()
+    assert len({r.run_id.date() for r in days}) == 1
