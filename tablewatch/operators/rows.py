@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import norm
 from ..sources.tables import quote
 from .keys import join_key_stats, key_counts, orphan_keys
-from .rules import load_rules
+from .rules import MAX_RULES, load_rules
 
 
 def required_columns(rules: DataFrame, table: DataFrame, table_name: str) -> list[str]:
@@ -22,7 +22,7 @@ def required_columns(rules: DataFrame, table: DataFrame, table_name: str) -> lis
     names (trimmed, ignoring case). A small, bounded collect of rule names."""
     names = (load_rules(rules).where((norm("table_name") == table_name.strip().lower())
                                      & (F.col("is_nullable") == 0))
-             .select(norm("column_name").alias("c")).distinct().collect())
+             .select(norm("column_name").alias("c")).distinct().limit(MAX_RULES).collect())
     wanted = {r["c"] for r in names if r["c"]}
     return [c for c in table.columns if c.strip().lower() in wanted]
 
