@@ -105,3 +105,38 @@ def test_bounded_dedupe_drops_repeats_within_the_delay(spark):
     out = O.run_dedupe(_stream(spark, src), root + "/sink", root + "/cp",
                        forget_after=("updated_at", "2 days"))
     assert out.count() == 2
+
+
+def test_suite_runs_once_per_micro_batch(spark):
+    from tablewatch.session import new_work_dir
+    from tablewatch.sources.store import ResultStore
+    from tablewatch.sources.tables import TableSet
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    src = root + "/src"
+    _drop(spark, src, 0, [(1, 10, 5.0, T0), (2, 11, 6.0, T0)])
+    _drop(spark, src, 1, [(3, None, 7.0, T0), (3, 99, 8.0, T0)])
+    customers = spark.createDataFrame([(10,), (11,)], "customer_id bigint")
+    rules = spark.createDataFrame(
+        [(1, "orders", "order_id", 0, 1, 10, None, 1, None, None),
+         (2, "orders", "customer_id", 0, 1, 10, None, 0, "customers", "customer_id"),
+         (3, "customers", "customer_id", 0, 1, 10, None, 1, None, None)],
+        "rule_id bigint, table_name string, column_name string, is_nullable tinyint, "
+        "expected_volume_min bigint, expected_volume_max bigint, freshness_sla_minutes int, "
+        "is_primary_key tinyint, reference_table string, reference_column string")
+    baseline = spark.createDataFrame([("orders", c) for c in
+                                      ("order_id", "customer_id", "order_amount", "updated_at")],
+                                     "table_name string, column_name string")
+    tables = TableSet({"orders": spark.createDataFrame([], SCHEMA), "customers": customers}, spark)
+    store = ResultStore(spark, new_work_dir(spark, "per-batch"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    stream = O.read_table_stream(spark, src + "/*", "orders", schema, file_pattern="*.parquet",
+                                 max_files_per_trigger=1)
+    summaries = O.run_suite_per_batch(stream, "orders", tables, rules, baseline, store,
+                                      first_run_id=T0, checkpoint=root + "/cp").collect()
+    assert sorted(r.run_id for r in summaries) == [T0, T0 + dt.timedelta(seconds=1)]
+    by_run = {r.run_id: r for r in summaries}
+    assert by_run[T0].failed_checks == 0
+    assert by_run[T0 + dt.timedelta(seconds=1)].failed_checks == 3
+    tables_checked = {r.table_name for r in store.results.read().collect()}
+    assert tables_checked == {"orders"}
