@@ -16,11 +16,13 @@ from .keys import parent_keys
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOATS = (T.FloatType, T.DoubleType)
 
-# Relative standard deviation of the HyperLogLog sketches; 5% is five of them.
-APPROX_RSD = 0.01
+# Relative standard deviation of the HyperLogLog sketches (8,192 registers):
+# a 5% error is more than four of them. Halving it would quadruple the
+# sketches' size and their merge time.
+APPROX_RSD = 0.015
 # Estimates up to this value are replaced by an exact count, so every column
-# (or group) with at most 1,000 distinct values is exact: an estimate with 1%
-# relative deviation never reaches 1,500 for 1,000 values.
+# (or group) with at most 1,000 distinct values is exact: an estimate with
+# 1.5% relative deviation does not reach 1,500 for 1,000 values.
 EXACT_BELOW = 1500
 
 
