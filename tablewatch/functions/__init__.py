@@ -1,0 +1 @@
+"""Column expressions shared by checks, alerts and reports."""

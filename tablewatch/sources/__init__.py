@@ -1,0 +1 @@
+"""Reading monitored tables by name, and the result, alert and summary stores."""

@@ -1,0 +1,2 @@
+"""Checks on streams: windows, freshness, de-duplication, late rows, per-batch
+runs and alerting."""
