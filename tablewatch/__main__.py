@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from .plans import analysis, jobs, streams
 
@@ -28,8 +28,9 @@ def available() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation in (
+                    "DataFrame", DataFrame):
                 found[name] = fn
     return found
 
