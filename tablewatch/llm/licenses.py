@@ -15,7 +15,7 @@ its phrase only; equal rows give equal results; an empty table gives no rows.
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,14 +48,20 @@ NOTICES = [
 THRESHOLD = 0.8
 
 
-def _words(text: Column) -> Column:
+def _split(text: Column) -> Column:
+    """The words of ``text`` in lower case, with an empty string at either end where
+    something else than a word stands there."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_WORD, -1)
+
+
+def _spaced(text: Column) -> Column:
     """``text`` in lower case (A-Z) with single spaces between and around its words."""
     return F.concat(F.lit(" "), F.trim(F.translate(F.regexp_replace(
-        F.coalesce(text, F.lit("")), NOT_WORD, " "), UPPER, LOWER)), F.lit(" "))
+        text, NOT_WORD, " "), UPPER, LOWER)), F.lit(" "))
 
 
 def _count(words: Column) -> Column:
-    """Words of what :func:`_words` returns, or of a part of it."""
+    """Words of what :func:`_spaced` returns, or of a part of it."""
     bare = F.trim(words)
     return F.when(bare == "", 0).otherwise(
         F.length(bare) - F.length(F.translate(bare, " ", "")) + 1).cast("long")
@@ -67,18 +73,23 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str] | None = None) -
     phrases = PHRASES if phrases is None else phrases
     # Spaces stay outside the match, so that neighbours can share one.
     anywhere = "|".join(f"(?<= ){phrase}(?= )" for phrase in phrases)
-    words, found = F.col("words"), F.col("found")
-    rows = documents.select("doc_id", _words(F.col("text")).alias("words")).withColumn(
-        "found", F.when(reduce(Column.__or__, [F.contains(words, F.lit(f" {p} ")) for p in phrases]),
-                        F.regexp_extract_all(words, F.lit(anywhere), F.lit(0))))
-    parts = F.when(found.isNotNull(), F.split(words, anywhere, -1))
+    longest = "|".join(sorted({max(phrase.split(), key=len) for phrase in phrases}))
+    pieces, words, found = F.col("pieces"), F.col("words"), F.col("found")
+    rows = documents.select(
+        "doc_id", _split(F.col("text")).alias("pieces"),
+        F.when(F.regexp_like("text", F.lit(f"(?i){longest}")), _spaced(F.col("text"))).alias("words"))
+    rows = rows.select(
+        "doc_id", "words", (F.size(pieces) - (pieces[0] == "").cast("int")
+                            - ((F.size(pieces) > 1) & (F.element_at(pieces, -1) == "")).cast("int")
+                            ).cast("long").alias("n_words"),
+        F.when(words.isNotNull(), F.regexp_extract_all(words, F.lit(anywhere), F.lit(0))).alias("found"))
+    parts = F.when(F.size(found) > 0, F.split(words, anywhere, -1))
     labels = F.create_map(*[F.lit(x) for pair in phrases.items() for x in pair])
     return rows.select(
-        "doc_id", _count(words).alias("n_words"),
-        F.coalesce(F.size(found), F.lit(0)).cast("long").alias("n_base"),
+        "doc_id", "n_words", F.coalesce(F.size(found), F.lit(0)).cast("long").alias("n_base"),
         _count(parts[0]).alias("first_word"),
-        (_count(words) - _count(F.element_at(parts, -1))
-         - _count(F.element_at(found, -1))).alias("last_word"),
+        (F.col("n_words") - _count(F.element_at(parts, -1))
+         - _count(F.try_element_at(found, F.lit(-1)))).alias("last_word"),
         F.coalesce(F.transform(found, lambda phrase: labels[phrase]),
                    F.array().cast("array<string>")).alias("base_labels"))
 
@@ -90,28 +101,26 @@ def notice_matches(documents: DataFrame, notices: list[tuple[str, str]] | None =
     notices = NOTICES if notices is None else notices
     spark = documents.sparkSession
     known = sorted({word for _, notice in notices for word in notice.split()})
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    held = lines.select("doc_id", "line", F.array_intersect(
-        F.split(_words(F.col("text")), " "), F.lit(known)).alias("held"))
-    # How many lines hold each word of a notice: as many rows as notices have words.
-    counts = {row["word"]: row["n"] for row in
-              held.select(F.explode("held").alias("word")).groupBy("word").agg(
-                  F.count("*").alias("n")).collect()}
+    held = F.array_intersect(_split(F.col("text")), F.lit(known))
+    # How many documents hold each word of a notice: as many rows as notices have words.
+    counts = {row["word"]: row["n"] for row in documents.select(F.explode(held).alias("word"))
+              .groupBy("word").agg(F.count("*").alias("n")).collect()}
     order = sorted(known, key=lambda word: (counts.get(word, 0), word))
     rank = {word: i for i, word in enumerate(order)}
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
     rows = []
     for number, (label, notice) in enumerate(notices):
         tokens = sorted({rank[word] for word in notice.split()})
-        least = -int(-threshold * len(tokens) // 1)
+        least = math.ceil(threshold * len(tokens))
         rows += [(number, label, tokens, least, at, token)
                  for at, token in enumerate(tokens[:len(tokens) - least + 1])]
     prefixes = spark.createDataFrame(
         rows, "notice int, label string, tokens array<int>, least int, at int, token int")
-    rare = sorted({order[row[5]] for row in rows})
-    held = (held.where(F.arrays_overlap("held", F.lit(rare)))
-            .select("doc_id", "line", F.array_sort(F.transform("held", lambda w: ranks[w])).alias("held")))
-    pairs = (held.select("doc_id", "line", "held", F.posexplode("held").alias("held_at", "token"))
+    rare = F.lit(sorted({order[row[5]] for row in rows}))
+    lines = (documents.where(F.arrays_overlap(_split(F.col("text")), rare))
+             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+             .select("doc_id", "line", F.array_sort(F.transform(held, lambda w: ranks[w])).alias("held")))
+    pairs = (lines.select("doc_id", "line", "held", F.posexplode("held").alias("held_at", "token"))
              .join(F.broadcast(prefixes), "token")  # a few rows for each notice
              .where(F.size("held") >= F.col("least"))
              .where(F.least(F.size("tokens") - F.col("at"), F.size("held") - F.col("held_at"))
@@ -125,8 +134,10 @@ def notice_matches(documents: DataFrame, notices: list[tuple[str, str]] | None =
 
 def license_scan(documents: DataFrame) -> DataFrame:
     """Per document: the columns of :func:`phrase_places`, labels (those and the
-    notices') and score (1 for a phrase, else the best notice's share of words)."""
-    notices = notice_matches(documents).groupBy("doc_id").agg(
+    best notice's of each line) and score (1 for a phrase, else the best notice's share of words)."""
+    best = notice_matches(documents).groupBy("doc_id", "line").agg(
+        F.max("share").alias("share"), F.max_by("label", "share").alias("label"))
+    notices = best.groupBy("doc_id").agg(
         F.collect_set("label").alias("notice_labels"), F.max("share").alias("share"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return phrase_places(documents).join(notices, "doc_id", "left").select(

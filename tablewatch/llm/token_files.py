@@ -28,6 +28,8 @@ FILE_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size": str(25
 #: Words whose ids a task remembers before it starts anew, about 150 MB.
 REMEMBERED_WORDS = 700_000
 
+TOKEN_COLUMNS = "doc_id long, shard_start long, n_tokens long, tokens array<int>"
+
 
 def _words(text: str) -> list[str]:
     """Parts of ``text`` whose ids, joined, are those of the whole; in lower case,
