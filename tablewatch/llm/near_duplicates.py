@@ -10,8 +10,8 @@ Signatures are joined by bands; with BANDS x ROWS coordinates, one pair of simil
 
 Texts with the same words are put together first, whatever their number. Documents that
 share a band are compared with one of them, the best connected, by their exact
-similarity. Where a band still holds several classes, a member of the smallest is
-compared with the others, until all are in one class or compared. Nothing is capped, and no group is gathered in
+similarity. Where a band still holds several classes, members of the smallest are
+compared with the others, LEADERS at a time, until all are in one class or compared. Nothing is capped, and no group is gathered in
 a task.
 
 Words are runs of letters and digits in lower case. Texts of one to four words have one
@@ -25,7 +25,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.llm.batches import add_columns
@@ -34,6 +34,8 @@ from tablewatch.session import new_work_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 ROWS, BANDS = 6, 30
+#: Documents of a band that are compared with its others in one step.
+LEADERS = 64
 
 _M1, _M2, _M3 = (np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
 #: Bytes of words: digits, lower-case letters, and all of what lies beyond ASCII.
@@ -174,24 +176,27 @@ def near_duplicate_classes(documents: DataFrame, *, similarity: float = SIMILARI
     places, first = places.select("band", "id"), True
     while not nodes.isEmpty():
         known = places.join(nodes, "id")
-        # The best connected of each class, and of the smallest class but at first.
-        members = known.groupBy("band", "class").agg(
-            F.count("*").alias("n"), F.max(F.struct("degree", (-F.col("id")).alias("id"))).alias("top"))
-        order = F.struct("top", F.col("class")) if first else F.struct(-F.col("n"), "top", F.col("class"))
         # Bands whose documents are all in one class are done.
-        open_ = members.groupBy("band").agg(F.max(order).alias("lead"), F.count("*").alias("classes")).where(
-            "classes > 1").select("band", (-F.col("lead.top.id")).alias("leader"),
-                                  F.col("lead.class").alias("leading"))
+        members = known.groupBy("band", "class").agg(F.count("*").alias("n"))
+        open_ = members.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1").select("band")
+        known = _stored(known.join(open_, "band").join(members, ["band", "class"]), "open")
+        # At first the best connected, then members of the smallest classes.
+        best = [F.desc("degree"), F.col("id")]
+        order = Window.partitionBy("band").orderBy(*(best if first else [F.col("n"), F.col("class"), *best]))
+        leaders = known.withColumn("place", F.row_number().over(order)).where(
+            F.col("place") <= (1 if first else LEADERS)).select(
+            "band", F.col("id").alias("leader"), F.col("class").alias("leading"))
         first = False
-        known = _stored(known.join(open_, "band"), "open")
-        pairs = known.where("class != leading").select("id", "leader", "class", "leading").distinct()
+        pairs = known.join(leaders, "band").where("class != leading").select(
+            "id", "leader", "class", "leading").distinct()
         common = F.size(F.array_intersect("x", "y"))
         alike = common >= similarity * (F.size("x") + F.size("y") - common)
         links = (pairs.join(parts.select(F.col("doc_id").alias("id"), F.col("elements").alias("x")), "id")
                  .join(parts.select(F.col("doc_id").alias("leader"), F.col("elements").alias("y")), "leader")
                  .where(alike).select(F.col("class").alias("a"), F.col("leading").alias("b")).distinct())
         nodes = components(nodes, _stored(links, "links"))
-        places = _stored(known.where("id != leader").select("band", "id"), "places")
+        places = _stored(known.select("band", "id").join(
+            leaders.select("band", F.col("leader").alias("id")), ["band", "id"], "left_anti"), "places")
         if places.isEmpty():
             break
     classes = texts.select("words", "id").join(nodes.select("id", "class"), "id", "left").select(
