@@ -19,8 +19,9 @@ def col(c: str | Column) -> Column:
 
 
 def norm(c: str | Column) -> Column:
-    """Name matching form: trimmed and lower-cased."""
-    return F.lower(F.trim(col(c)))
+    """Name matching form: without surrounding white space of any kind, as
+    ``str.strip`` removes it, and lower-cased."""
+    return F.lower(F.regexp_replace(col(c), r"(?U)^[\s\x1C-\x1F]+|[\s\x1C-\x1F]+$", ""))
 
 
 def non_empty(c: str | Column) -> Column:

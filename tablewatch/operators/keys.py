@@ -83,6 +83,21 @@ def duplicate_stats(df: DataFrame, column: str, *, prefilter: bool = True) -> Da
     return duplicate_summary(duplicate_census(df, column, prefilter=prefilter))
 
 
+def _family(dtype: T.DataType) -> object:
+    """What a type's values can be compared with: numbers with numbers, times
+    with times, and anything else with its own type."""
+    if isinstance(dtype, T.NumericType):
+        return T.NumericType
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return T.TimestampType
+    return T.StringType if isinstance(dtype, T.StringType) else dtype.simpleString()
+
+
+def comparable_keys(a: T.DataType, b: T.DataType) -> bool:
+    """Whether values of both types can be equal; maps never compare."""
+    return _family(a) == _family(b) and not isinstance(a, T.MapType)
+
+
 def common_key_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
     """A type both key columns cast to exactly enough for equality, or None
     to leave them as they are."""
@@ -91,6 +106,12 @@ def common_key_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     if isinstance(a, integral) and isinstance(b, integral):
         return T.LongType()
+    digits = [(d.precision - d.scale, d.scale) if isinstance(d, T.DecimalType) else (20, 0)
+              for d in (a, b) if isinstance(d, (*integral, T.DecimalType))]
+    if len(digits) == 2:
+        whole, scale = (max(x) for x in zip(*digits))
+        if whole + scale <= 38:
+            return T.DecimalType(whole + scale, scale)
     numeric = integral + (T.FloatType, T.DoubleType, T.DecimalType)
     if isinstance(a, numeric) and isinstance(b, numeric):
         return T.DoubleType()

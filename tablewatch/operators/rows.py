@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from ..functions.expressions import norm
 from ..sources.tables import quote
 from .keys import join_key_stats, key_counts, orphan_keys
-from .rules import MAX_RULES, load_rules
+from .rules import load_rules
 
 
 def required_columns(rules: DataFrame, table: DataFrame, table_name: str) -> list[str]:
     """Stored names of the columns that a non-nullable rule of ``table_name``
-    names (trimmed, ignoring case). A small, bounded collect of rule names."""
+    names (trimmed, ignoring case). Collects at most one name per column."""
+    stored = [c.strip().lower() for c in table.columns]
     names = (load_rules(rules).where((norm("table_name") == table_name.strip().lower())
                                      & (F.col("is_nullable") == 0))
-             .select(norm("column_name").alias("c")).distinct().limit(MAX_RULES).collect())
-    wanted = {r["c"] for r in names if r["c"]}
+             .select(norm("column_name").alias("c")).where(F.col("c").isin(*stored)).distinct().collect())
+    wanted = {r["c"] for r in names}
     return [c for c in table.columns if c.strip().lower() in wanted]
 
 

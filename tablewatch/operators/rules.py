@@ -1,14 +1,14 @@
 """The rule set: loading, validation, and what it defines.
 
 A rule is one row per table and column. Table-level volume bounds repeat on
-each row of a table. The rule table is small by nature (one row per monitored
-column), so the run planner collects it, with a hard size limit, to bind rule
-names to table schemas; every other rule computation here is a DataFrame
-operation.
+each row of a table. To bind rule names to table schemas, a run reads the rules
+of some tables at a time on the driver; every other rule computation here is a
+DataFrame operation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..functions.expressions import non_empty, norm
 
-# A rule set larger than this is refused: rules are bound on the driver.
-MAX_RULES = 200_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -61,11 +58,28 @@ def load_rules(df: DataFrame) -> DataFrame:
 
 def collect_rules(rules: DataFrame) -> list[Rule]:
     """The rules as Python records, ordered by rule_id, for plan binding."""
-    rows = (load_rules(rules).orderBy(F.col("rule_id").asc_nulls_last())
-            .limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise RuleSetError(f"rule set exceeds {MAX_RULES} rules")
-    return [Rule(**{k: r[k] for k in r.asDict()}) for r in rows]
+    rows = load_rules(rules).orderBy(F.col("rule_id").asc_nulls_last()).collect()
+    return [Rule(**r.asDict()) for r in rows]
+
+
+def rule_batches(rules: DataFrame, tables: int) -> Iterator[list[Rule]]:
+    """The rules of ``tables`` table names at a time, so that the driver never
+    holds a whole large rule set. Rules without a table name count as one table.
+    Without any rule there is one empty batch."""
+    first = F.min("rule_id").over(Window.partitionBy("table_name"))
+    rows = (load_rules(rules).withColumn("first", first)
+            .orderBy(F.col("table_name").isNull(), "first", "table_name", F.col("rule_id").asc_nulls_last())
+            .drop("first").toLocalIterator())
+    batch: list[Rule] = []
+    names: set[str | None] = set()
+    for row in rows:
+        rule = Rule(**row.asDict())
+        if rule.table_name not in names and len(names) == tables:
+            yield batch
+            batch, names = [], set()
+        batch.append(rule)
+        names.add(rule.table_name)
+    yield batch
 
 
 def table_groups(rules: list[Rule]) -> dict[str, list[Rule]]:
@@ -94,6 +108,15 @@ def check_bounds(rules: list[Rule]) -> None:
                 f"rule {chosen.rule_id} of table {table!r} has a volume minimum but no maximum")
 
 
+def check_stored_bounds(rules: DataFrame) -> None:
+    """:func:`check_bounds` for rules that aren't collected."""
+    wrong = resolve_volume_bounds(rules).where(
+        "expected_volume_min is not null and expected_volume_max is null").first()
+    if wrong is not None:
+        raise RuleSetError(f"rule {wrong['source_rule_id']} of table {wrong['table_name']!r} "
+                           "has a volume minimum but no maximum")
+
+
 def resolve_volume_bounds(rules: DataFrame) -> DataFrame:
     """Per table name as written, the bounds of its lowest rule_id with a minimum."""
     r = load_rules(rules).where(F.col("table_name").isNotNull())

@@ -42,7 +42,8 @@ def score_trend(results: DataFrame) -> DataFrame:
 
 def metric_anomalies(results: DataFrame, window_runs: int = 10, threshold: float = 3.0) -> DataFrame:
     """Run values more than ``threshold`` sample standard deviations from the
-    mean of the check's previous ``window_runs`` runs."""
+    mean of the check's previous ``window_runs`` runs, or different from the one
+    value that all of these had."""
     per_run = (results.where(F.col("run_id").isNotNull() & F.col("metric_value").isNotNull())
                .groupBy(*KEY, "run_id").agg(F.avg("metric_value").alias("value")))
     w = _check_window()
@@ -50,8 +51,12 @@ def metric_anomalies(results: DataFrame, window_runs: int = 10, threshold: float
     scored = per_run.select(
         *KEY, "run_id", "value",
         F.count("value").over(prev).alias("n_prev"),
-        F.avg("value").over(prev).alias("mean_prev"),
-        F.stddev_samp("value").over(prev).alias("stddev_prev"))
+        # The mean of equal values can differ from them by rounding.
+        F.when(F.min("value").over(prev) == F.max("value").over(prev), F.min("value").over(prev))
+        .alias("constant"),
+        F.avg("value").over(prev).alias("mean"), F.stddev_samp("value").over(prev).alias("stddev"))
+    scored = scored.withColumn("mean_prev", F.coalesce("constant", "mean")).withColumn(
+        "stddev_prev", F.when(F.col("constant").isNotNull(), 0.0).otherwise(F.col("stddev")))
     z = F.when(F.col("stddev_prev") != 0,
                (F.col("value") - F.col("mean_prev")) / F.col("stddev_prev"))
     scored = scored.where(F.col("n_prev") >= window_runs).withColumn("z", z)
@@ -260,7 +265,9 @@ WITH v AS (
   FROM dq_results WHERE run_id IS NOT NULL AND metric_value IS NOT NULL GROUP BY ALL),
 w AS (
   SELECT *,
-    count(value) OVER p AS n_prev, avg(value) OVER p AS mean_prev, stddev_samp(value) OVER p AS stddev_prev
+    count(value) OVER p AS n_prev,
+    CASE WHEN min(value) OVER p = max(value) OVER p THEN min(value) OVER p ELSE avg(value) OVER p END AS mean_prev,
+    CASE WHEN min(value) OVER p = max(value) OVER p THEN 0 ELSE stddev_samp(value) OVER p END AS stddev_prev
   FROM v WINDOW p AS (PARTITION BY table_name, column_name, metric_type ORDER BY run_id
                       ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
 SELECT table_name, column_name, metric_type, run_id, value, mean_prev, stddev_prev,

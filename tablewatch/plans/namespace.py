@@ -30,14 +30,19 @@ def create_namespace(spark: SparkSession, location: str, name: str | None = None
     return name
 
 
-def load_table(spark: SparkSession, namespace: str, table: str, df: DataFrame,
-               held_back: tuple[str, ...] = ()) -> None:
-    """Create ``table`` with the DataFrame's schema (minus ``held_back``
-    columns, added later) and append its rows unchanged."""
-    fields = [f for f in df.schema.fields if f.name not in held_back]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+def create_table(spark: SparkSession, namespace: str, table: str, df: DataFrame,
+                 without: tuple[str, ...] = ()) -> None:
+    """Create ``table`` with the DataFrame's schema, minus the columns ``without``."""
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+                    if f.name not in without)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` ({ddl}) USING parquet")
-    df.select(*[F.col(f"`{f.name}`") for f in fields]).write.insertInto(f"`{namespace}`.`{table}`")
+
+
+def load_table(spark: SparkSession, namespace: str, table: str, df: DataFrame) -> None:
+    """Append the rows of ``df`` to ``table`` unchanged, creating it if needed."""
+    create_table(spark, namespace, table, df)
+    stored = spark.table(f"`{namespace}`.`{table}`").columns
+    df.select(*[F.col(f"`{c}`") for c in stored]).write.insertInto(f"`{namespace}`.`{table}`")
 
 
 def add_column_default(spark: SparkSession, namespace: str, table: str, column: str, dtype: str,
@@ -78,8 +83,10 @@ def setup_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     base = data_dir.rstrip("/")
     ns = create_namespace(spark, new_work_dir(spark, "namespace"))
     table, column, dtype, default = ADDED_COLUMN
-    load_table(spark, ns, table, spark.read.parquet(f"{base}/{table}.parquet"), held_back=(column,))
+    customers = spark.read.parquet(f"{base}/{table}.parquet")
+    create_table(spark, ns, table, customers, without=(column,))
     add_column_default(spark, ns, table, column, dtype, default)
+    load_table(spark, ns, table, customers)
     load_table(spark, ns, "shop_orders", spark.read.parquet(f"{base}/shop_orders.parquet"))
     replace_rules(spark, ns, spark.read.parquet(f"{base}/table_metadata.parquet"))
     return capture_namespace_baseline(spark, ns)

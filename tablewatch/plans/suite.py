@@ -18,7 +18,7 @@ from ..operators.alerts import alerts as make_alerts
 from ..operators.alerts import alerts_tiered
 from ..operators.checks import RulePlan
 from ..operators.history import single_run_summary
-from ..operators.rules import Rule, check_bounds, collect_rules, table_groups
+from ..operators.rules import Rule, check_bounds, check_stored_bounds, rule_batches
 from ..operators.strict import strict_results
 from ..sources.store import ResultStore
 from ..sources.tables import TableSet
@@ -61,19 +61,20 @@ def run_suite(tables: TableSet, rules: DataFrame | list[Rule], baseline: DataFra
 
     ``as_of`` is read once (the clock, when not given); ``run_id`` defaults to
     it and is also the run time. Rerunning a run id replaces its rows. Large
-    rule sets run in batches of ``tables_per_batch`` rule tables: the first
-    batch replaces the run's rows, later ones add to them.
+    rule sets run in batches of ``tables_per_batch`` rule tables, rules without a
+    table name as one: the first batch replaces the run's rows, later ones add
+    to them.
     """
     as_of, run_id = _stamp(as_of, run_id)
-    rule_list = rules if isinstance(rules, list) else collect_rules(rules)
-    check_bounds(rule_list)
-    names = list(table_groups(rule_list))
-    for start in range(0, max(len(names), 1), tables_per_batch):
-        batch = set(names[start:start + tables_per_batch])
-        part = [r for r in rule_list if r.table_name in batch] if len(names) > tables_per_batch \
-            else rule_list
+    if isinstance(rules, list):
+        check_bounds(rules)
+        batches = iter([rules])
+    else:
+        check_stored_bounds(rules)
+        batches = rule_batches(rules, tables_per_batch)
+    for number, part in enumerate(batches):
         results = evaluate(tables, part, baseline, as_of=as_of, run_id=run_id).drop("seq")
-        if start == 0:
+        if number == 0:
             store.results.replace_run(results, run_id)
         else:
             store.results.append_runs(results)

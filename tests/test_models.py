@@ -46,18 +46,38 @@ def test_volume_forecast_matches_least_squares(spark, odd):
         assert r.lower <= r.forecast <= r.upper
 
 
-def test_anomaly_scores_match_leave_one_out(spark):
-    t = [dt.datetime(2026, 11, 1, h) for h in range(6)]
+def scores(spark, values):
+    runs = [dt.datetime(2026, 11, 1) + dt.timedelta(hours=h) for h in range(len(values))]
+    rows = [(run, run, "t", "c", "null_pct", v, None, "PASS", None) for run, v in zip(runs, values)]
+    found = {r.run_id: r for r in anomaly_scores(spark.createDataFrame(rows, SCHEMA)).collect()}
+    return [found[run] for run in runs]
+
+
+def test_anomaly_scores_learn_from_earlier_runs(spark):
     values = [10.0, 11.0, 9.0, 10.0, 30.0, 10.5]
-    rows = [(run, run, "t", "c", "null_pct", v, None, "PASS", None) for run, v in zip(t, values)]
-    rows += [(t[0], t[0], "u", None, "volume", 5.0, None, "PASS", None)]
-    got = {(r.table_name, r.run_id): r.score for r in anomaly_scores(spark.createDataFrame(rows, SCHEMA)).collect()}
-    for i, (run, v) in enumerate(zip(t, values)):
-        others = np.array(values[:i] + values[i + 1:])
-        want = abs(v - others.mean()) / others.std(ddof=1)
-        assert math.isclose(got[("t", run)], want, rel_tol=1e-9), i
-    assert got[("u", t[0])] is None
-    assert max(got[("t", run)] for run in t) == got[("t", t[4])]
+    got = scores(spark, values)
+    assert got[0].score is None and got[1].score is None and got[0].rank_in_run is None
+    for i in range(2, len(values)):
+        before = np.array(values[:i])
+        assert math.isclose(got[i].score, abs(values[i] - before.mean()) / before.std(ddof=1), rel_tol=1e-9)
+        assert got[i].rank_in_run == 1
+
+
+def test_anomaly_scores_of_constant_and_large_values(spark):
+    assert scores(spark, [0.1] * 20)[-1].score < 1
+    assert scores(spark, [5.0] * 20 + [6.0])[-1].score > 1000
+    assert scores(spark, [3e9 + i % 3 for i in range(20)] + [3e9 + 50])[-1].score > 10
+
+
+def test_forecast_flags_a_load_far_from_the_line(spark):
+    def last(volumes):
+        rows = [(dt.datetime(2026, 11, 1 + i), dt.datetime(2026, 11, 1 + i), "t", None, "volume", float(v), None,
+                 "PASS", None) for i, v in enumerate(volumes)]
+        return volume_forecast(spark.createDataFrame(rows, SCHEMA)).first().last_in_band
+    assert last([100, 111, 119, 131, 140]) is True
+    assert last([100, 111, 119, 131, 500]) is False
+    assert last([7, 7, 7, 7]) is True
+    assert last([1, 2]) is None
 
 
 def test_type_drift(spark):

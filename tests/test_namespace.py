@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tablewatch import schemas as S
 from tablewatch.plans import jobs, namespace
 
@@ -23,11 +25,16 @@ def test_setup_loads_tables_and_captures_baseline(spark, sf001):
 def test_added_column_takes_its_default(spark, sf001, tmp_path):
     ns = namespace.create_namespace(spark, str(tmp_path / "ns"))
     customers = spark.read.parquet(f"{sf001}/shop_customers.parquet")
-    namespace.load_table(spark, ns, "shop_customers", customers, held_back=("dummy_column_schema_drift",))
-    namespace.add_column_default(spark, ns, "shop_customers", "dummy_column_schema_drift", "TINYINT", "0")
+    column = "dummy_column_schema_drift"
+    namespace.load_table(spark, ns, "shop_customers", customers.drop(column))
+    namespace.add_column_default(spark, ns, "shop_customers", column, "TINYINT", "0")
     stored = spark.table(f"`{ns}`.`shop_customers`")
     assert stored.count() == customers.count()
-    assert {r[0] for r in stored.select("dummy_column_schema_drift").distinct().collect()} == {0}
+    assert {r[0] for r in stored.select(column).distinct().collect()} == {0}
+    # Rows loaded from then on keep their own values, NULL too.
+    late = customers.limit(3).withColumn(column, F.lit(None).cast("tinyint"))
+    namespace.load_table(spark, ns, "shop_customers", late)
+    assert spark.table(f"`{ns}`.`shop_customers`").where(F.col(column).isNull()).count() == 3
     first = namespace.capture_namespace_baseline(spark, ns).collect()
     again = namespace.capture_namespace_baseline(spark, ns).collect()
     assert sorted(first) == sorted(again)
