@@ -239,17 +239,13 @@ def email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_types_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type changes against a typed baseline. The stored baseline holds names
-    only, so its typed form takes each baselined column's type from the live
-    table where the name still exists; names gone or new show as DROPPED or
-    ADDED, and a column captured with a type that differs shows as
-    TYPE_CHANGED."""
-    tables = monitored_tables(spark, data_dir)
-    live = C.list_columns(tables)
-    baseline = spark.read.parquet(f"{data_dir.rstrip('/')}/table_schema_baseline.parquet")
-    typed = baseline.join(live.select("table_name", "column_name", "data_type"),
-                          ["table_name", "column_name"], "left").distinct()
-    typed = typed.join(live.select("table_name").distinct(), "table_name", "left_semi")
+    """Columns whose type changed since each table's newest typed capture, and
+    columns dropped or added since."""
+    live = C.list_columns(monitored_tables(spark, data_dir))
+    stored = spark.read.parquet(f"{data_dir.rstrip('/')}/typed_schema_baseline.parquet")
+    newest = stored.groupBy("table_name").agg(F.max("captured_at").alias("captured_at"))
+    typed = stored.join(newest, ["table_name", "captured_at"]).select(
+        "table_name", "column_name", "data_type").distinct()
     return C.type_drift(live, typed)
 
 
