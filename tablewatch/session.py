@@ -65,7 +65,7 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
-            "set spark.checkpoint.dir (or tablewatch.work.dir) to a shared folder; "
+            "set spark.checkpoint.dir (or spark.tablewatch.work.dir) to a shared folder; "
             "a cluster job must not write to a machine-local temporary folder"
         )
     root = tempfile.mkdtemp(prefix="tablewatch-")
