@@ -1,17 +1,18 @@
 """The result, alert and run-summary stores.
 
-Each store is a Parquet folder partitioned by the day of the run id
-(``run_date=YYYY-MM-DD``). Writing a run rewrites exactly its day: the day's
-other runs are kept, the run's old rows are replaced, so a rerun replaces its
-rows instead of adding to them, and a run that alerts clean after alerting
-dirty leaves no stale alerts. The new day is staged first and then swapped in
-with a dynamic partition overwrite, so the store is never read while it is
-being written. The summary is written last: a run with results but no
-summary did not finish.
+Every write goes to a folder of its own (``rows/write=<id>/run_date=<day>``), so writers
+never touch each other's files and any number of runs can be stored at once. A small
+record under ``commits`` then makes the write visible, whole or not at all, and names the
+runs or earlier writes that it replaces. Readers leave out what is replaced: a rerun
+takes the place of the run's old rows, and a run that alerts clean after alerting dirty
+leaves no stale alerts. No write deletes files. The summary is written last: a run with
+results but no summary did not finish.
 """
 
 from __future__ import annotations
 
+import re
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -23,159 +24,122 @@ from .. import schemas as S
 from ..functions.expressions import to_datetime, ts_literal
 
 RUN_DATE = "run_date"
-
-
-def _with_date(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(RUN_DATE, T.DateType())])
+WRITE = "write"
+COMMIT = "run_id timestamp_ntz, replaced string"
 
 
 class RunStore:
-    """One store (results, alerts or summaries), partitioned by the day of
-    its run ids. A day holds a bounded number of runs (one per schedule
-    slot), so partitions stay few and even however long the history grows,
-    and replacing a run rewrites only its own day."""
+    """One store (results, alerts or summaries). Rows lie by write and by the day of
+    their run ids, so that one run or day is read without the rest of the history.
+    ``compact`` folds many small writes into one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.columns = [f.name for f in schema.fields]
 
-    def _read_all(self) -> DataFrame | None:
+    def _commits(self, kind: str) -> tuple[DataFrame | None, set[str]]:
+        """The records of one kind, and the ids of their writes, from the file listing."""
+        folder = f"{self.path}/commits/{kind}"
         try:
-            df = (self.spark.read.schema(_with_date(self.schema))
-                  .option("basePath", self.path).parquet(self.path))
-            df.schema
-        except AnalysisException:
-            return None
-        return df
+            records = self.spark.read.schema(f"{COMMIT}, {WRITE} string").option(
+                "basePath", folder).parquet(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None, set()
+        return records, {re.search(f"/{WRITE}=([^/]+)/", name)[1] for name in records.inputFiles()}
+
+    def _live(self) -> tuple[set[str], DataFrame | None]:
+        """Ids of the writes that count, and the records of runs they replace."""
+        wholes, folded = self._commits("replace_all")
+        runs, replacing = self._commits("replace_runs")
+        live = self._commits("add")[1] | replacing | folded
+        if wholes is not None:
+            live -= {r[0] for r in wholes.where("replaced is not null").select("replaced").distinct().collect()}
+        replacing &= live
+        return live, runs.where(F.col(WRITE).isin(*replacing)) if replacing else None
+
+    def _visible(self, live: set[str], runs: DataFrame | None) -> DataFrame:
+        """The rows of the live writes that no later write replaced, with their day."""
+        schema = T.StructType([*self.schema.fields, T.StructField(WRITE, T.StringType()),
+                               T.StructField(RUN_DATE, T.DateType())])
+        if not live:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/rows").parquet(
+            *[f"{self.path}/rows/{WRITE}={name}" for name in sorted(live)])
+        if runs is None:
+            return rows
+        last = runs.where("run_id is not null").groupBy("run_id").agg(F.max(WRITE).alias("_last"))
+        return rows.join(last, "run_id", "left").where(F.col("_last").isNull() | (F.col(WRITE) >= F.col("_last")))
 
     def read(self) -> DataFrame:
         """All stored rows with the declared schema (empty if nothing is stored)."""
-        df = self._read_all()
-        if df is None:
-            return self.spark.createDataFrame([], self.schema)
-        return df.select(*self.columns)
+        return self._visible(*self._live()).select(*self.columns)
 
     def read_latest_day(self) -> DataFrame:
-        """The rows of the newest run day, found by listing the store's day
-        folders (no data is read to find it), so the newest run can be read
-        without scanning the whole history. Without a listing, all rows."""
-        days = _list_days(self.spark, self.path)
-        df = self._read_all()
-        if df is None:
-            return self.spark.createDataFrame([], self.schema)
-        if days:
-            df = df.where(F.col(RUN_DATE) == F.lit(max(days)).cast("date"))
-        return df.select(*self.columns)
+        """The rows of the newest day that has any. Days are found by their folders'
+        names, so the newest run is read without scanning the whole history."""
+        rows = self._visible(*self._live())
+        days = {m[1] for m in (re.search(rf"/{RUN_DATE}=(\d[^/]*)/", name) for name in rows.inputFiles()) if m}
+        for day in sorted(days, reverse=True):
+            found = rows.where(F.col(RUN_DATE) == F.lit(day).cast("date")).select(*self.columns)
+            if not found.isEmpty():
+                return found
+        return rows.select(*self.columns)
 
     def read_run(self, run_id) -> DataFrame:
-        """The rows of one run; only its day's folder is read."""
-        df = self._read_all()
-        if df is None:
-            return self.spark.createDataFrame([], self.schema)
+        """The rows of one run; only its day's folders are read."""
         rid = ts_literal(run_id)
-        return df.where((F.col(RUN_DATE) == F.to_date(rid)) & (F.col("run_id") == rid)).select(
-            *self.columns)
+        return self._visible(*self._live()).where(
+            (F.col(RUN_DATE) == F.to_date(rid)) & (F.col("run_id") == rid)).select(*self.columns)
+
+    def _write(self, rows: DataFrame, kind: str, *, run_ids=(), own_runs: bool = False,
+               writes: set[str] = frozenset()) -> None:
+        """Store the rows, then the record that makes them visible. A write that replaces
+        others takes the place of the oldest, so that whatever is stored meanwhile
+        comes after it."""
+        name = f"{min(writes)[:20] if writes else f'{time.time_ns():020d}'}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/rows/{WRITE}={name}"
+        rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        # Days of any size: small ones make one file, large ones are split over tasks.
+        (rows.withColumn(RUN_DATE, F.to_date("run_id")).hint("rebalance", F.col(RUN_DATE))
+         .write.partitionBy(RUN_DATE).parquet(folder))
+        record = self.spark.createDataFrame(
+            [(None, None), *((to_datetime(r), None) for r in run_ids), *((None, w) for w in sorted(writes))], COMMIT)
+        if own_runs:
+            stored = self.spark.read.schema(self.schema).parquet(folder)
+            record = record.union(stored.select("run_id", F.lit(None).cast("string")).distinct())
+        record.coalesce(1).write.parquet(f"{self.path}/commits/{kind}/{WRITE}={name}")
 
-    def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+    def append_runs(self, df: DataFrame) -> None:
+        """Add rows of any runs, keeping what is stored."""
+        self._write(df, "add")
 
     def replace_run(self, df: DataFrame, run_id) -> None:
-        """Write a run's rows, replacing whatever the run had stored (also
-        when it now has none). The run's day is known, so the rows are
-        computed once, straight into the rebuilt day."""
-        new = self._conform(df).where(F.col("run_id") == ts_literal(run_id))
-        ids = self.spark.createDataFrame([(to_datetime(run_id),)], "run_id timestamp_ntz")
-        self._write(new, replace=ids, days=[to_datetime(run_id).date()])
-
-    def append_runs(self, df: DataFrame) -> None:
-        """Add rows of any runs to their days, keeping what is stored."""
-        self._write(self._conform(df), replace=None)
+        """Write a run's rows in place of whatever the run had stored, also when it now
+        has none."""
+        self._write(df.where(F.col("run_id") == ts_literal(run_id)), "replace_runs", run_ids=[run_id])
 
     def replace_runs(self, df: DataFrame, run_ids=None) -> None:
         """Replace the stored rows of every run in ``df`` (and of ``run_ids``)
         with the rows of ``df``."""
-        new = self._conform(df)
-        ids = self.spark.createDataFrame([(to_datetime(r),) for r in (run_ids or [])],
-                                         "run_id timestamp_ntz")
-        self._write(new, replace=ids)
-
-    def _write(self, new: DataFrame, replace: DataFrame | None, days: list | None = None) -> None:
-        """Rebuild every touched day from the stored rows that stay plus the
-        new ones, and swap those days in. When the days are not known up
-        front, the new rows are staged first (the only time their plan runs)
-        and the days read from the staged copy."""
-        stored = self._read_all()
-        if stored is None:
-            # Nothing stored yet: nothing to keep, so the rows go straight in.
-            (new.withColumn(RUN_DATE, F.to_date("run_id")).repartition(RUN_DATE).write
-             .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN_DATE)
-             .parquet(self.path))
-            return
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        schema = _with_date(self.schema)
-        if days is not None:
-            staged_new = new.withColumn(RUN_DATE, F.to_date("run_id"))
-            touched = list(days)
-        else:
-            (new.withColumn(RUN_DATE, F.to_date("run_id")).repartition(RUN_DATE).write
-             .mode("overwrite").partitionBy(RUN_DATE).parquet(staging + "/new"))
-            staged_new = self.spark.read.schema(schema).option("basePath", staging + "/new").parquet(
-                staging + "/new")
-            day_rows = staged_new.select(RUN_DATE)
-            if replace is not None:
-                replace = replace.select("run_id").unionByName(staged_new.select("run_id")).distinct()
-                day_rows = day_rows.unionByName(replace.select(F.to_date("run_id").alias(RUN_DATE)))
-            touched = [r[0] for r in day_rows.distinct().collect()]
-        merged = staged_new
-        if touched:
-            dated = [d for d in touched if d is not None]
-            in_days = F.col(RUN_DATE).isin(*dated) if dated else F.lit(False)
-            if None in touched:
-                in_days = in_days | F.col(RUN_DATE).isNull()
-            kept = stored.where(in_days)
-            if replace is not None:
-                kept = kept.join(replace, "run_id", "left_anti")
-            merged = kept.select(*self.columns, RUN_DATE).unionByName(staged_new)
-        (merged.repartition(RUN_DATE).write.mode("overwrite").partitionBy(RUN_DATE)
-         .parquet(staging + "/merged"))
-        staged = self.spark.read.schema(schema).option("basePath", staging + "/merged").parquet(
-            staging + "/merged")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RUN_DATE).parquet(self.path))
-        present = {r[0] for r in staged.select(RUN_DATE).distinct().collect()}
-        for day in touched:
-            if day not in present and day is not None:
-                (self.spark.createDataFrame([], self.schema).write.mode("overwrite")
-                 .parquet(f"{self.path}/{RUN_DATE}={day.isoformat()}"))
-        _remove_own_folder(self.spark, staging)
-
-
-def _list_days(spark: SparkSession, path: str) -> list[str]:
-    """Names of the day folders under a store path, from a directory listing."""
-    try:
-        jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    except Exception:
-        return []
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(conf)
-    if not fs.exists(folder):
-        return []
-    prefix = RUN_DATE + "="
-    names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
-    return [n[len(prefix):] for n in names
-            if n.startswith(prefix) and n[len(prefix):] != "__HIVE_DEFAULT_PARTITION__"]
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this store created during the current write.
-    Sessions without JVM access (Spark Connect) leave it; readers skip it,
-    as its name starts with an underscore."""
-    try:
-        jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    except Exception:
-        return
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(conf).delete(folder, True)
+        self._write(df, "replace_runs", run_ids=run_ids or (), own_runs=True)
+
+    def replace_all(self, df: DataFrame) -> None:
+        """Make ``df`` the whole store. Runs that others store meanwhile stay."""
+        self._write(df, "replace_all", writes=self._live()[0])
+
+    def trim(self, oldest) -> None:
+        """Keep only runs from ``oldest`` on, and rows without a run."""
+        self._fold(F.col("run_id").isNull() | (F.col("run_id") >= ts_literal(oldest)))
+
+    def compact(self) -> None:
+        """Fold all writes into one, so that a long history stays quick to read."""
+        self._fold(F.lit(True))
+
+    def _fold(self, kept) -> None:
+        live, runs = self._live()
+        self._write(self._visible(live, runs).where(kept), "replace_all", writes=live)
 
 
 class ResultStore:
