@@ -1,6 +1,6 @@
 """Run a ready-made job from the command line.
 
-    python -m tablewatch full_run /data/warehouse --as-of "2027-01-01 00:00:00"
+    python -m tablewatch full_run /data/warehouse --store /data/quality
     python -m tablewatch score_history /data/warehouse --output /data/reports/scores
 
 The job is any function of ``tablewatch.plans.jobs``, ``.analysis`` or
@@ -16,6 +16,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .functions.expressions import utc_now
 from .plans import analysis, jobs, streams
 
 MODULES = (jobs, analysis, streams)
@@ -41,19 +42,19 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tablewatch", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(jobs_by_name))
     parser.add_argument("folder", help="folder holding <table>.parquet files")
-    parser.add_argument("--as-of", help="point in time to judge freshness at (jobs that take it)")
-    parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--as-of", help="point in time to judge freshness at (default: now)")
+    parser.add_argument("--store", help="folder of the stores to add to (default: new ones)")
+    parser.add_argument("--output", help="write the result to this new folder as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tablewatch {args.job}").getOrCreate()
     fn = jobs_by_name[args.job]
-    kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
-        kwargs["as_of"] = args.as_of
+    options = {"as_of": args.as_of or utc_now(), "store": args.store}
+    kwargs = {k: v for k, v in options.items() if k in inspect.signature(fn).parameters}
     result = fn(spark, args.folder, **kwargs)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     elif args.show:
         result.show(args.show, truncate=False)
     return 0

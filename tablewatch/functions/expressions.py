@@ -44,6 +44,11 @@ def to_datetime(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+def utc_now() -> dt.datetime:
+    """The clock in the jobs' zone, UTC, as a naive datetime."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from start to end, truncated toward zero."""
     return F.timestamp_diff("MINUTE", start, end)

@@ -19,9 +19,8 @@ from ..operators import profile as P
 from ..operators import rows as W
 from ..operators import trends as T
 from ..session import ensure_checkpoint_dir, new_work_dir, prepare
-from ..sources.store import ResultStore
-from ..sources.tables import TableSet, query_table
-from .jobs import DEFAULT_AS_OF, SHOP, alerts_of, monitored_tables, results_of, rules_of
+from ..sources.tables import TableSet, parquet_tables, query_table
+from .jobs import DEFAULT_AS_OF, SHOP, alerts_of, monitored_tables, result_store, results_of, rules_of
 
 REFERENCE_TABLES = ("shop_customers", "shop_orders", "customer", "orders", "lineitem", "supplier",
                     "part", "nation", "region")
@@ -124,19 +123,22 @@ def run_diff(spark: SparkSession, data_dir: str, run_a=None, run_b=None) -> Data
     if run_a is None or run_b is None:
         newest = (results.where(F.col("run_id").isNotNull()).select("run_id").distinct()
                   .orderBy(F.col("run_id").desc()).limit(2).collect())
+        if not newest:  # nothing to compare
+            return H.cross_run_diff(results, DEFAULT_AS_OF, DEFAULT_AS_OF)
         run_b = newest[0]["run_id"]
         run_a = newest[-1]["run_id"]
     return H.cross_run_diff(results, run_a, run_b)
 
 
-def retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+def retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30,
+              store: str | None = None) -> DataFrame:
     """Trim the result and alert stores to ``days`` before ``as_of`` (whole
     runs), rewrite both stores, and report what was kept and dropped."""
     kept_results, kept_alerts, report = H.retention(results_of(spark, data_dir),
                                                     alerts_of(spark, data_dir), as_of, days)
-    store = ResultStore(spark, new_work_dir(spark, "dq-store"))
-    store.results.append_runs(kept_results)
-    store.alerts.append_runs(kept_alerts)
+    store = result_store(spark, store)
+    store.results.replace_all(kept_results)
+    store.alerts.replace_all(kept_alerts)
     return report
 
 
@@ -289,7 +291,7 @@ WHERE order_amount IS NULL OR isnan(order_amount) OR order_amount <= 0
 
 def scan(spark: SparkSession, data_dir: str, name: str = "shop_orders") -> DataFrame:
     """Read a monitored table by name (trimmed, ignoring case), as stored."""
-    return monitored_tables(spark, data_dir).table(name)
+    return monitored_tables(spark, data_dir, parquet_tables(spark, data_dir)).table(name)
 
 
 SUSPICIOUS_AMOUNTS = """

@@ -1,13 +1,16 @@
 """Ready-to-run jobs over a folder of Parquet tables.
 
 Each job takes a SparkSession and the folder holding the tables as
-``<folder>/<name>.parquet`` and returns a DataFrame. Jobs that write (stores,
-sinks, snapshots) do so under a fresh folder inside the session's shared work
-folder (see ``tablewatch.session``) and return what they wrote, read back.
+``<folder>/<name>.parquet`` and returns a DataFrame. Jobs that write return what they
+wrote, read back. Those that take ``store`` add to the stores in that folder, so a
+history builds up over runs; without it, and for sinks and snapshots, they write to a
+fresh folder inside the session's shared work folder (see ``tablewatch.session``).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas as S
@@ -19,13 +22,9 @@ from ..operators import strict as X
 from ..operators.checks import RulePlan
 from ..session import new_work_dir, prepare
 from ..sources.store import ResultStore
-from ..sources.tables import TableSet
+from ..sources.tables import TableSet, normalize_name, parquet_tables
 from . import suite
 
-# The tables a monitoring namespace watches: the shop tables and the shared
-# warehouse tables that rules also name.
-MONITORED = ("shop_customers", "shop_orders", "customer", "orders", "lineitem", "events",
-             "documents", "labels", "supplier", "part", "nation", "region", "conversations")
 SHOP = ("shop_customers", "shop_orders")
 
 # Alerts as reported: run first, then the alert's number within the run.
@@ -41,11 +40,20 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def monitored_tables(spark: SparkSession, data_dir: str, names=MONITORED) -> TableSet:
-    """The monitored tables of the folder, looked up by name."""
+def monitored_tables(spark: SparkSession, data_dir: str, names=None) -> TableSet:
+    """The named tables of the folder; by default those that its rules name."""
+    if names is None:
+        ruled = {normalize_name(r[0]) for r in
+                 rules_of(spark, data_dir).select("table_name").distinct().collect()}
+        names = [n for n in parquet_tables(spark, data_dir) if normalize_name(n) in ruled]
     return TableSet.from_parquet_dir(prepare(spark), data_dir, names)
 
 
+def result_store(spark: SparkSession, path: str | None) -> ResultStore:
+    """The stores in the folder ``path``, or new ones."""
+    return ResultStore(spark, path or new_work_dir(spark, "dq-store"))
+
+
 def rules_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's rule table, cast to the rule schema."""
     return R.load_rules(_read(spark, data_dir, "table_metadata"))
@@ -67,23 +75,25 @@ def _plan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> RulePlan:
 
 
 # ---------------------------------------------------------------- runs
-def full_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def full_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, run_id=None,
+             store: str | None = None) -> DataFrame:
     """Evaluate every rule-defined check, store results, alerts and summary,
     and return the run's stored results."""
     tables = monitored_tables(spark, data_dir)
     rules = rules_of(spark, data_dir)
     problems = R.validate_rules(rules, C.list_columns(tables))
-    store = ResultStore(spark, new_work_dir(spark, "dq-store"))
-    problems.write.mode("overwrite").parquet(store.quarantine_path)
+    store = result_store(spark, store)
+    problems.write.parquet(f"{store.quarantine_path}/{uuid.uuid4().hex}")
     baseline = _read(spark, data_dir, "table_schema_baseline")
     outcome = suite.run_suite(tables, rules, baseline, store, as_of=as_of, run_id=run_id)
     return outcome.results
 
 
-def strict_sql_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, run_id=None) -> DataFrame:
+def strict_sql_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, run_id=None,
+                   store: str | None = None) -> DataFrame:
     """The SQL-path run; returns the run's stored results."""
     tables = monitored_tables(spark, data_dir, SHOP)
-    store = ResultStore(spark, new_work_dir(spark, "dq-store"))
+    store = result_store(spark, store)
     results, _ = suite.run_strict_suite(tables, rules_of(spark, data_dir), store,
                                         as_of=as_of, run_id=run_id)
     return results
@@ -203,12 +213,12 @@ def newest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.latest_failures(results_of(spark, data_dir))
 
 
-def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Alerts for every failure of every stored run, written to an alert store
-    run by run (replacing each run's alerts) and read back."""
+    in place of all stored alerts, so that runs now clean have none, and read back."""
     results = results_of(spark, data_dir)
-    store = ResultStore(spark, new_work_dir(spark, "dq-store"))
-    store.alerts.replace_runs(A.alerts(results))
+    store = result_store(spark, store)
+    store.alerts.replace_all(A.alerts(results))
     return store.alerts.read().select(*ALERT_ORDER)
 
 
@@ -237,11 +247,11 @@ def alert_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.alert_latency(alerts_of(spark, data_dir), results_of(spark, data_dir))
 
 
-def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the result history and write it back as the (new) results store."""
+def merged_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the result history and make it the whole results store."""
     merged = H.merge_runs(results_of(spark, data_dir))
-    store = ResultStore(spark, new_work_dir(spark, "dq-store"))
-    store.results.append_runs(merged)
+    store = result_store(spark, store)
+    store.results.replace_all(merged)
     return store.results.read()
 
 

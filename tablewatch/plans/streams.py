@@ -11,7 +11,7 @@ from ..operators.rules import load_rules
 from ..session import ensure_checkpoint_dir, new_work_dir, prepare
 from ..sources.store import ResultStore
 from ..streaming import orders as O
-from .jobs import DEFAULT_AS_OF, MONITORED, monitored_tables, rules_of
+from .jobs import DEFAULT_AS_OF, monitored_tables, rules_of
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
@@ -54,18 +54,19 @@ def streamed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.run_results_to_alerts(_stream(spark, data_dir, "dq_results"), sink, cp)
 
 
-def suite_per_batch(spark: SparkSession, data_dir: str, first_run_id=DEFAULT_AS_OF) -> DataFrame:
+def suite_per_batch(spark: SparkSession, data_dir: str, first_run_id=DEFAULT_AS_OF,
+                    as_of=DEFAULT_AS_OF) -> DataFrame:
     """The rule-driven suite over each micro-batch of the order stream, one
     stored run per batch; returns the stored run summaries."""
     ensure_checkpoint_dir(prepare(spark))
-    tables = monitored_tables(spark, data_dir, MONITORED)
+    tables = monitored_tables(spark, data_dir)
     baseline = spark.read.schema(S.BASELINE).parquet(
         f"{data_dir.rstrip('/')}/table_schema_baseline.parquet")
     root = new_work_dir(spark, "suite-stream")
     store = ResultStore(spark, root + "/store")
     return O.run_suite_per_batch(_stream(spark, data_dir, "shop_orders"), "shop_orders", tables,
                                  rules_of(spark, data_dir), baseline, store,
-                                 first_run_id=first_run_id, checkpoint=root + "/checkpoint")
+                                 first_run_id=first_run_id, as_of=as_of, checkpoint=root + "/checkpoint")
 
 
 def late_orders(spark: SparkSession, stream_dir: str, delay_minutes: int = 60) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ..functions.expressions import to_datetime
+from ..functions.expressions import to_datetime, utc_now
 from ..operators.alerts import alerts as make_alerts
 from ..operators.alerts import alerts_tiered
 from ..operators.checks import RulePlan
@@ -33,7 +33,7 @@ class RunOutcome:
 
 
 def _stamp(as_of, run_id):
-    as_of = to_datetime(as_of) if as_of is not None else dt.datetime.now()
+    as_of = to_datetime(as_of) if as_of is not None else utc_now()
     run_id = to_datetime(run_id) if run_id is not None else as_of
     return as_of, run_id
 
@@ -84,7 +84,7 @@ def run_suite(tables: TableSet, rules: DataFrame | list[Rule], baseline: DataFra
 def finish_run(store: ResultStore, run_id, alert_time=None) -> RunOutcome:
     """Alert and summarize a run from its stored results."""
     stored = store.results.read_run(run_id)
-    alert_time = alert_time or dt.datetime.now()
+    alert_time = alert_time or utc_now()
     store.alerts.replace_run(make_alerts(stored, alert_time), run_id)
     store.summaries.replace_run(single_run_summary(stored, run_id), run_id)
     return RunOutcome(to_datetime(run_id), store.results.read_run(run_id),
@@ -112,6 +112,6 @@ def run_strict_suite(tables: TableSet, rules: DataFrame, store: ResultStore, *,
                              volume_checks=volume_checks, null_checks=null_checks,
                              freshness_checks=freshness_checks)
     store.results.append_runs(results)
-    tiered = alerts_tiered(store.results.read_latest_day(), dt.datetime.now())
+    tiered = alerts_tiered(store.results.read_latest_day(), utc_now())
     store.alerts.append_runs(tiered)
     return store.results.read_run(run_id), tiered

@@ -26,6 +26,14 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def parquet_tables(spark: SparkSession, path: str) -> list[str]:
+    """Names of the tables stored as ``<path>/<name>.parquet``, in order."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [file.getPath().getName() for file in files]
+    return sorted(name.removesuffix(".parquet") for name in names if name.endswith(".parquet"))
+
+
 class TableSet:
     """A mapping from table names to DataFrames with forgiving name lookup."""
 

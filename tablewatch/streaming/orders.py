@@ -209,13 +209,14 @@ def run_results_to_alerts(stream: DataFrame, sink: str, checkpoint: str, *,
 
 # ------------------------------------------------------------- suite per batch
 def run_suite_per_batch(stream: DataFrame, table_name: str, tables, rules, baseline, store, *,
-                        first_run_id, checkpoint: str, available_now: bool = True) -> DataFrame:
+                        first_run_id, checkpoint: str, as_of=None, available_now: bool = True) -> DataFrame:
     """Run the rule-driven suite on each micro-batch, the batch standing in
     for ``table_name``, and store one run per batch. Only the rules of the
     streamed table run (other tables do not change with the stream; the
     parents its references name are still read). A batch's run id is
     ``first_run_id`` plus its batch id in seconds, so a replayed batch
-    replaces its own run."""
+    replaces its own run. Freshness is judged at ``as_of``, by
+    default the clock at each batch."""
     from ..plans.suite import run_suite
     from ..sources.tables import TableSet, normalize_name
     from ..operators.rules import collect_rules
@@ -229,7 +230,7 @@ def run_suite_per_batch(stream: DataFrame, table_name: str, tables, rules, basel
         members = {n: tables.table(n) for n in tables.names() if n != tables.resolve(table_name)}
         members[table_name] = batch
         run_suite(TableSet(members, batch.sparkSession), rule_list, baseline, store,
-                  as_of=run_id, run_id=run_id)
+                  as_of=as_of, run_id=run_id)
 
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
     return store.summaries.read()

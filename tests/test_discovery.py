@@ -15,6 +15,9 @@ from tablewatch.plans import analysis, jobs
 
 INTEGRAL = ("TINYINT", "SMALLINT", "INTEGER", "BIGINT")
 
+MONITORED = ("shop_customers", "shop_orders", "customer", "orders", "lineitem", "events",
+             "documents", "labels", "supplier", "part", "nation", "region", "conversations")
+
 
 @pytest.fixture(scope="module")
 def con(odd):
@@ -49,7 +52,7 @@ def test_discover_references(spark, odd, con):
 
 
 def test_rule_validation(spark, odd, con):
-    live = {t: [c for c, _ in _columns(con, t)] for t in jobs.MONITORED}
+    live = {t: [c for c, _ in _columns(con, t)] for t in MONITORED}
 
     def table(name):
         return next((t for t in live if name is not None and t == name.strip().lower()), None)
@@ -92,7 +95,7 @@ def test_unmonitored_columns(spark, odd, con):
     rules = con.execute("SELECT table_name, column_name FROM table_metadata").fetchall()
     named_tables = {t.strip().lower() for t, _ in rules if t is not None}
     named = {(t.strip().lower(), c.strip().lower()) for t, c in rules if t is not None and c is not None}
-    want = {(t, c) for t in jobs.MONITORED if t in named_tables for c, _ in _columns(con, t)
+    want = {(t, c) for t in MONITORED if t in named_tables for c, _ in _columns(con, t)
             if (t, c.lower()) not in named}
     got = {(r.table_name, r.column_name) for r in jobs.unmonitored(spark, odd).collect()}
     assert got == want
