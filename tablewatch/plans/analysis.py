@@ -20,7 +20,8 @@ from ..operators import rows as W
 from ..operators import trends as T
 from ..session import ensure_checkpoint_dir, new_work_dir, prepare
 from ..sources.tables import TableSet, parquet_tables, query_table
-from .jobs import DEFAULT_AS_OF, SHOP, alerts_of, monitored_tables, result_store, results_of, rules_of
+from .jobs import (DEFAULT_AS_OF, SHOP, alerts_of, monitored_tables, result_store, results_of, rules_of,
+                   tables_named)
 
 REFERENCE_TABLES = ("shop_customers", "shop_orders", "customer", "orders", "lineitem", "supplier",
                     "part", "nation", "region")
@@ -243,8 +244,9 @@ def email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_types_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns whose type changed since each table's newest typed capture, and
     columns dropped or added since."""
-    live = C.list_columns(monitored_tables(spark, data_dir))
     stored = spark.read.parquet(f"{data_dir.rstrip('/')}/typed_schema_baseline.parquet")
+    captured = tables_named(spark, data_dir, stored.select("table_name"))
+    live = C.list_columns(monitored_tables(spark, data_dir, captured))
     newest = stored.groupBy("table_name").agg(F.max("captured_at").alias("captured_at"))
     typed = stored.join(newest, ["table_name", "captured_at"]).select(
         "table_name", "column_name", "data_type").distinct()

@@ -40,12 +40,16 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tables_named(spark: SparkSession, data_dir: str, names: DataFrame) -> list[str]:
+    """The folder's tables that ``names``, a DataFrame of one column, lists."""
+    listed = {normalize_name(r[0]) for r in names.distinct().collect()}
+    return [n for n in parquet_tables(spark, data_dir) if normalize_name(n) in listed]
+
+
 def monitored_tables(spark: SparkSession, data_dir: str, names=None) -> TableSet:
     """The named tables of the folder; by default those that its rules name."""
     if names is None:
-        ruled = {normalize_name(r[0]) for r in
-                 rules_of(spark, data_dir).select("table_name").distinct().collect()}
-        names = [n for n in parquet_tables(spark, data_dir) if normalize_name(n) in ruled]
+        names = tables_named(spark, data_dir, rules_of(spark, data_dir).select("table_name"))
     return TableSet.from_parquet_dir(prepare(spark), data_dir, names)
 
 

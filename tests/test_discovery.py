@@ -10,6 +10,7 @@ import os
 import duckdb
 import pytest
 
+from tablewatch import schemas as S
 from tablewatch.operators.history import incomplete_runs
 from tablewatch.plans import analysis, jobs
 
@@ -115,3 +116,15 @@ def test_incomplete_runs(spark):
     got = [(r.run_id, r.written_checks, r.missing_checks, r.missing)
            for r in incomplete_runs(spark.createDataFrame(rows, schema)).collect()]
     assert got == [(t[2], 1, 2, [":volume", "b:null_pct"])]
+
+
+def test_type_drift_covers_tables_without_rules(spark, tmp_path):
+    write = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(
+        f"{tmp_path}/{name}.parquet")
+    write("vectors", [(1, [0.5])], "id long, embedding array<float>")
+    write("table_metadata", [], S.RULES)
+    write("typed_schema_baseline", [("Vectors ", "id", "bigint", 1), ("Vectors ", "embedding", "array<double>", 1),
+                                    ("gone", "id", "bigint", 1)],
+          "table_name string, column_name string, data_type string, captured_at int")
+    got = [tuple(r) for r in analysis.column_types_drift(spark, str(tmp_path)).collect()]
+    assert got == [("vectors", "embedding", "array<double>", "array<float>", "TYPE_CHANGED")]
