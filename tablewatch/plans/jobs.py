@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators import alerts as A
@@ -47,9 +48,12 @@ def tables_named(spark: SparkSession, data_dir: str, names: DataFrame) -> list[s
 
 
 def monitored_tables(spark: SparkSession, data_dir: str, names=None) -> TableSet:
-    """The named tables of the folder; by default those that its rules name."""
+    """The named tables of the folder; by default those that its rules name, parent
+    tables of references included."""
     if names is None:
-        names = tables_named(spark, data_dir, rules_of(spark, data_dir).select("table_name"))
+        rules = rules_of(spark, data_dir)
+        names = tables_named(spark, data_dir, rules.select(
+            F.explode(F.array("table_name", "reference_table"))))
     return TableSet.from_parquet_dir(prepare(spark), data_dir, names)
 
 

@@ -128,3 +128,14 @@ def test_type_drift_covers_tables_without_rules(spark, tmp_path):
           "table_name string, column_name string, data_type string, captured_at int")
     got = [tuple(r) for r in analysis.column_types_drift(spark, str(tmp_path)).collect()]
     assert got == [("vectors", "embedding", "array<double>", "array<float>", "TYPE_CHANGED")]
+
+
+def test_parents_without_rules_are_loaded(spark, tmp_path):
+    write = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(
+        f"{tmp_path}/{name}.parquet")
+    write("parent", [(1,), (2,)], "id long")
+    write("child", [(1,), (2,), (3,)], "parent_id long")
+    write("table_metadata", [(1, "child", "parent_id", 1, None, None, None, 0, "Parent ", "id")], S.RULES)
+    orphans = jobs.references(spark, str(tmp_path)).collect()
+    assert [(r.orphan_records, r.status) for r in orphans] == [(1, "FAIL")]
+    assert jobs.rule_problems(spark, str(tmp_path)).count() == 0
