@@ -1,10 +1,10 @@
 """Find personal data in texts: patterns propose spans, checks confirm them, and the
-words before a span adjust its score.
+words around a span adjust its score.
 
 Every kind is matched from left to right without overlaps. Card numbers must pass
 the Luhn check and account numbers the mod-97 check; a match that fails its check
 is dropped and not tried again in part. Kinds whose form alone says little (a
-national identity number) count only if a fitting word stands shortly before. All
+national identity number) count only if a fitting word stands near. All
 steps are DataFrame expressions, and patterns take time in proportion to the text.
 
 Odd input: a null text is empty and has no spans; equal rows give equal results.
@@ -18,8 +18,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count. A span of the same
+#: kind that has context counts as such itself, so a heading serves a whole list.
 CONTEXT_CHARS = 40
+#: The shortest match of any kind has more characters.
+NEAR_CHARS = 4
+#: Farther than any place in a text is from context.
+FAR = 1 << 30
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
 
@@ -83,25 +88,55 @@ ADDED_KINDS = [
 ]
 
 
-def _spans(kind: Kind, text: Column, found: Column, parts: Column) -> Column:
+def _around(found: Column, parts: Column, i: Column) -> tuple[Column, Column]:
+    """The CONTEXT_CHARS characters before and after match ``i`` (from 0), other matches
+    included, pieced together from its nearest neighbours."""
+    # A match and what parts it from the next have NEAR_CHARS characters at least.
+    near = CONTEXT_CHARS // NEAR_CHARS + 1
+    first = F.greatest(i - near, F.lit(0))
+    join = lambda pairs: F.array_join(F.flatten(pairs), "")
+    before = F.concat(join(F.zip_with(
+        F.slice(parts, first + 1, i - first), F.slice(found, first + 1, i - first),
+        lambda part, match: F.array(F.right(part, F.lit(CONTEXT_CHARS)), F.right(match, F.lit(CONTEXT_CHARS))))),
+        F.right(F.get(parts, i), F.lit(CONTEXT_CHARS)))
+    after = join(F.zip_with(
+        F.slice(parts, i + 2, near), F.slice(F.concat(found, F.array(F.lit(""))), i + 2, near),
+        lambda part, match: F.array(F.left(part, F.lit(CONTEXT_CHARS)), F.left(match, F.lit(CONTEXT_CHARS)))))
+    return F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))
+
+
+def _spans(kind: Kind, found: Column, parts: Column) -> Column:
     """The confirmed spans among ``found``, whose places follow from the lengths of the
     ``parts`` between them, counted in code points."""
-    pairs = F.zip_with(F.slice(parts, 1, F.size(found)), found, lambda part, match: F.struct(
-        F.length(part).alias("skip"), F.length(match).alias("size"), (kind.valid(match)).alias("valid"),
-        F.when(F.regexp_like(F.right(part, F.lit(CONTEXT_CHARS)), F.lit(f"(?i){kind.context}")),
-               CONTEXT_BONUS).otherwise(0.0).alias("bonus")))
-
-    def add(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + pair["skip"]
-        end = start + pair["size"]
-        score = F.least(F.lit(1.0), F.lit(kind.score) + pair["bonus"])
-        span = F.array(F.struct(F.lit(kind.name).alias("kind"), start.alias("start"),
-                                end.alias("end"), score.alias("score")))
-        return F.struct(end.alias("at"), F.when(pair["valid"] & (score >= MIN_SCORE), F.concat(
-            so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, nothing, add, lambda x: x["spans"])
+    def look(match: Column, i: Column) -> Column:
+        fits = [F.regexp_like(side, F.lit(f"(?i){kind.context}")) for side in _around(found, parts, i)]
+        return F.struct(F.length(F.get(parts, i)).alias("skip"), F.length(match).alias("size"),
+                        kind.valid(match).alias("valid"), (fits[0] | fits[1]).alias("fits"))
+
+    def add(so_far: Column, match: Column) -> Column:
+        start = so_far["at"] + match["skip"]
+        end = start + match["size"]
+        fits = match["fits"] | (start - so_far["fit"] <= CONTEXT_CHARS)
+        span = F.array(F.struct(start.alias("start"), end.alias("end"), fits.alias("fits")))
+        return F.struct(
+            end.alias("at"), F.when(match["valid"] & fits, end).otherwise(so_far["fit"]).alias("fit"),
+            F.when(match["valid"], F.concat(span, so_far["spans"])).otherwise(so_far["spans"]).alias("spans"))
+
+    def add_back(so_far: Column, span: Column) -> Column:
+        """The same from the last span to the first, for context that follows a list."""
+        fits = span["fits"] | (so_far["fit"] - span["end"] <= CONTEXT_CHARS)
+        score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(fits, CONTEXT_BONUS).otherwise(0.0))
+        scored = F.array(F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"),
+                                  span["end"].alias("end"), score.alias("score")))
+        return F.struct(F.when(fits, span["start"]).otherwise(so_far["fit"]).alias("fit"), F.when(
+            score >= MIN_SCORE, F.concat(scored, so_far["spans"])).otherwise(so_far["spans"]).alias("spans"))
+
+    none = lambda spans: F.array().cast(spans).alias("spans")
+    valid = F.aggregate(
+        F.transform(found, look), F.struct(F.lit(0).alias("at"), F.lit(-FAR).alias("fit"), none(
+            "array<struct<start:int,end:int,fits:boolean>>")), add, lambda x: x["spans"])
+    return F.when(F.size(found) > 0, F.aggregate(
+        valid, F.struct(F.lit(FAR).alias("fit"), none(SPANS)), add_back, lambda x: x["spans"])
                   ).otherwise(F.array().cast(SPANS))
 
 
@@ -119,7 +154,7 @@ def find_personal_data(documents: DataFrame, kinds: list[Kind] | None = None) ->
         F.when(F.size(f"{k.name}_found") > 0, F.split(text, k.pattern, -1)).alias(f"{k.name}_parts")
         for k in kinds])
     return rows.select("doc_id", *[
-        _spans(k, text, F.col(f"{k.name}_found"), F.col(f"{k.name}_parts")).alias(k.name)
+        _spans(k, F.col(f"{k.name}_found"), F.col(f"{k.name}_parts")).alias(k.name)
         for k in kinds])
 
 
