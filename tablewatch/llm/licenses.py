@@ -1,11 +1,10 @@
 """Find licence notices: lines that contain most words of a known notice.
 
-This is an exact set-similarity join between the lines of all documents and the
-notices. Words are ordered by how many lines hold them, rarest first. A line that
-contains at least the share ``threshold`` of a notice's words must hold one of its
-few rarest ones (prefix filter), have enough words (length filter), and have enough
-of them left from its first common word on (positional filter). Only the pairs left
-are compared in full. All steps are DataFrame operations.
+This is an exact set-similarity join between documents and notices. Words are ordered
+by how many documents hold them, rarest first. A text that contains at least the share
+``threshold`` of a notice's words must hold one of its few rarest ones (prefix filter).
+In the pairs left, those words must stand close together. Every notice found counts,
+unless a better one matches the same words. All steps are DataFrame operations.
 
 Named phrases are looked for besides, word by word, wherever they stand.
 
@@ -17,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Everything but digits, letters and what lies beyond ASCII parts words.
@@ -46,6 +45,8 @@ NOTICES = [
     ("proprietary", "all rights reserved no part may be reproduced without permission"),
 ]
 THRESHOLD = 0.8
+#: Words of a long line that stand farther apart don't make a notice.
+LINE_WORDS = 60
 
 
 def _split(text: Column) -> Column:
@@ -95,9 +96,13 @@ def phrase_places(documents: DataFrame, phrases: dict[str, str] | None = None) -
 
 
 def notice_matches(documents: DataFrame, notices: list[tuple[str, str]] | None = None,
-                   threshold: float = THRESHOLD) -> DataFrame:
-    """Every line (doc_id, line from 0) that contains at least ``threshold`` of a
-    notice's distinct words, with the notice's label and that share."""
+                   threshold: float = THRESHOLD, stretch: int = 0) -> DataFrame:
+    """Every passage that contains at least ``threshold`` of a notice's distinct words:
+    doc_id, the line it begins in (from 0), the notice's number and label, that share, and
+    the places of those words in the document.
+
+    The words stand in one line, at most LINE_WORDS apart, or on any lines within
+    ``stretch`` times the notice's length."""
     notices = NOTICES if notices is None else notices
     spark = documents.sparkSession
     known = sorted({word for _, notice in notices for word in notice.split()})
@@ -107,37 +112,59 @@ def notice_matches(documents: DataFrame, notices: list[tuple[str, str]] | None =
               .groupBy("word").agg(F.count("*").alias("n")).collect()}
     order = sorted(known, key=lambda word: (counts.get(word, 0), word))
     rank = {word: i for i, word in enumerate(order)}
-    ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
     rows = []
     for number, (label, notice) in enumerate(notices):
-        tokens = sorted({rank[word] for word in notice.split()})
-        least = math.ceil(threshold * len(tokens))
-        rows += [(number, label, tokens, least, at, token)
-                 for at, token in enumerate(tokens[:len(tokens) - least + 1])]
+        words = sorted(set(notice.split()), key=rank.get)
+        least = math.ceil(threshold * len(words))
+        rows += [(number, label, words, least, stretch * len(notice.split()), word)
+                 for word in words[:len(words) - least + 1]]
     prefixes = spark.createDataFrame(
-        rows, "notice int, label string, tokens array<int>, least int, at int, token int")
-    rare = F.lit(sorted({order[row[5]] for row in rows}))
-    lines = (documents.where(F.arrays_overlap(_split(F.col("text")), rare))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select("doc_id", "line", F.array_sort(F.transform(held, lambda w: ranks[w])).alias("held")))
-    pairs = (lines.select("doc_id", "line", "held", F.posexplode("held").alias("held_at", "token"))
-             .join(F.broadcast(prefixes), "token")  # a few rows for each notice
-             .where(F.size("held") >= F.col("least"))
-             .where(F.least(F.size("tokens") - F.col("at"), F.size("held") - F.col("held_at"))
-                    + F.least("at", "held_at") >= F.col("least")))
-    common = F.size(F.array_intersect("tokens", "held"))
-    return (pairs.where(common >= F.col("least"))
-            .groupBy("doc_id", "line", "notice", "label")
-            .agg(F.max(common / F.size("tokens")).alias("share"))
-            .drop("notice"))
+        rows, "notice int, label string, words array<string>, least int, reach int, word string")
+    rare = F.lit(sorted({row[5] for row in rows}))
+    some = (documents.where(F.arrays_overlap(_split(F.col("text")), rare))
+            .select("doc_id", "text", held.alias("held")))
+    common = F.array_intersect("words", "held")
+    pairs = (some.select("*", F.explode(F.array_intersect("held", rare)).alias("word"))
+             .join(F.broadcast(prefixes), "word")  # a few rows for each notice
+             .where((F.size(common) >= F.col("least")) & (common[0] == F.col("word"))))
+
+    lines = F.transform(F.split("text", "\n"), lambda line, number: F.transform(
+        F.filter(_split(line), lambda word: word != ""),
+        lambda word: F.struct(number.alias("line"), word.alias("word"))))
+    places = F.transform(F.flatten(lines), lambda x, at: F.struct(
+        at.alias("at"), x["line"].alias("line"), x["word"].alias("word")))
+    pairs = pairs.select("doc_id", "notice", "label", "words", "least", "reach", F.filter(
+        places, lambda x: F.array_contains("words", x["word"])).alias("places"))
+    passages = F.transform("places", lambda first, i: F.filter(
+        F.slice("places", i + 1, F.greatest(F.lit(LINE_WORDS), "reach")),
+        lambda x: (x["at"] - first["at"] < F.col("reach")) | (
+            (x["line"] == first["line"]) & (x["at"] - first["at"] < LINE_WORDS))))
+    found = pairs.select("doc_id", "notice", "label", "words", "least", F.explode(passages).alias("passage"))
+    distinct, first = F.array_distinct("passage.word"), F.col("passage")[0]
+    # If its first word comes again, the passage from the next word on holds as many.
+    found = found.where((F.size(distinct) >= F.col("least")) & (
+        F.size(F.filter("passage.word", lambda word: word == first["word"])) == 1))
+    return found.select(
+        "doc_id", first["line"].alias("line"), "notice", "label", (F.size(distinct) / F.size("words")).alias("share"),
+        F.transform(distinct, lambda word: F.get(
+            "passage.at", F.array_position("passage.word", word).cast("int") - 1)).alias("places"))
+
+
+def best_matches(matches: DataFrame) -> DataFrame:
+    """The matches (doc_id, label, share) without those most of whose words belong to a
+    better one: one with a larger share or, at the same share, more words."""
+    words = matches.select("doc_id", "notice", "label", "share", F.col("places")[0].alias("start"), F.struct(
+        "share", F.size("places").alias("n")).alias("rank"), F.explode("places").alias("place"))
+    best = F.max("rank").over(Window.partitionBy("doc_id", "place"))
+    return (words.withColumn("lost", (best > F.col("rank")).cast("int"))
+            .groupBy("doc_id", "notice", "label", "share", "start").agg(F.avg("lost").alias("lost"))
+            .where("lost <= 0.5").select("doc_id", "label", "share"))
 
 
 def license_scan(documents: DataFrame) -> DataFrame:
-    """Per document: the columns of :func:`phrase_places`, labels (those and the
-    best notice's of each line) and score (1 for a phrase, else the best notice's share of words)."""
-    best = notice_matches(documents).groupBy("doc_id", "line").agg(
-        F.max("share").alias("share"), F.max_by("label", "share").alias("label"))
-    notices = best.groupBy("doc_id").agg(
+    """Per document: the columns of :func:`phrase_places`, labels (those and the notices'
+    of :func:`best_matches`) and score (1 for a phrase, else the best notice's share of words)."""
+    notices = best_matches(notice_matches(documents)).groupBy("doc_id").agg(
         F.collect_set("label").alias("notice_labels"), F.max("share").alias("share"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return phrase_places(documents).join(notices, "doc_id", "left").select(
