@@ -1,4 +1,4 @@
-"""Find licence notices: lines that contain most words of a known notice.
+"""Find licence notices: passages that contain most words of a known notice.
 
 This is an exact set-similarity join between documents and notices. Words are ordered
 by how many documents hold them, rarest first. A text that contains at least the share
@@ -8,8 +8,8 @@ unless a better one matches the same words. All steps are DataFrame operations.
 
 Named phrases are looked for besides, word by word, wherever they stand.
 
-Odd input: a null text has no words; a notice that spans several lines is found by
-its phrase only; equal rows give equal results; an empty table gives no rows.
+Odd input: a null text has no words; notices may run over several lines; equal rows
+give equal results; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ NOTICES = [
 THRESHOLD = 0.8
 #: Words of a long line that stand farther apart don't make a notice.
 LINE_WORDS = 60
+#: Over line breaks, a notice may take up this many times its own words.
+STRETCH = 2
 
 
 def _split(text: Column) -> Column:
@@ -164,7 +166,7 @@ def best_matches(matches: DataFrame) -> DataFrame:
 def license_scan(documents: DataFrame) -> DataFrame:
     """Per document: the columns of :func:`phrase_places`, labels (those and the notices'
     of :func:`best_matches`) and score (1 for a phrase, else the best notice's share of words)."""
-    notices = best_matches(notice_matches(documents)).groupBy("doc_id").agg(
+    notices = best_matches(notice_matches(documents, stretch=STRETCH)).groupBy("doc_id").agg(
         F.collect_set("label").alias("notice_labels"), F.max("share").alias("share"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return phrase_places(documents).join(notices, "doc_id", "left").select(
