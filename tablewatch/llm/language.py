@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tablewatch.llm.batches import add_columns
 
-#: Documents of the sample on which the probabilities are fitted.
-SAMPLE = 1000
+#: Documents of the sample on which the probabilities are fitted, and how many of them
+#: a language has at least (all it has, if fewer).
+SAMPLE, LEAST = 1000, 100
 #: Longer pieces are left out, longer words are read in parts.
 PIECE, WORD = 8, 24
 ROUNDS = 2
@@ -110,10 +111,17 @@ def fit(words: dict[str, np.ndarray], pieces: list[str], n_languages: int) -> np
 
 def train(documents: DataFrame, pieces: list[str], sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and piece probabilities from about ``sample`` of ``documents`` (text,
-    lang), chosen by a hash of the text."""
-    known = documents.where("lang is not null and text is not null")
-    share = min(1.0, sample / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    lang), chosen by a hash of the text. Rare languages get more than their share, so
+    that every language with a word is learnt."""
+    known = documents.where(F.col("lang").isNotNull() & F.regexp_like("text", F.lit(r"\p{L}"))).select(
+        "lang", "text", (F.xxhash64("text") / 2.0 ** 64 + 0.5).alias("place"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()
+    total = sum(r["n"] for r in sizes)
+    # At least the first text: copies of a few texts may all lie beyond the share.
+    limits = documents.sparkSession.createDataFrame(
+        [(r["lang"], max(sample / total, LEAST / r["n"], r["first"])) for r in sizes],
+        "lang string, last double")
+    chosen = known.join(F.broadcast(limits), "lang").where("place <= last")  # a row for each language
     rows = (chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
             .where("word != ''").groupBy("lang", "word").count().collect())
     languages = sorted({r["lang"] for r in rows})
