@@ -34,8 +34,8 @@ LEAKS = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
 
 
 def _plain(text: str) -> str:
-    lower = text.lower()
-    return (lower if len(lower) == len(text) else text).replace("\n", " ")
+    # The only letter whose lower case is longer; places must stay the same.
+    return text.replace("\u0130", "i").lower().replace("\n", " ")
 
 
 def _codes(text: str) -> np.ndarray:
