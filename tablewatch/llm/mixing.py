@@ -174,12 +174,14 @@ def mixed_documents(documents: DataFrame, targets: Callable[[dict], dict], *,
                     shard_words: int = 50_000_000, seed: int = 1) -> DataFrame:
     """The mix itself: rows of ``documents``, as often as they are taken, by shard and in
     random order there. Rows with the same doc_id and source share a decision."""
-    sized = [F.col(c).alias(f"{c}_") for c in ("doc_id", "source", "repeats", "shard", "place")]
     chosen = mix(word_counts(documents), targets, shard_words=shard_words, seed=seed).where(
-        "repeats > 0").select(*sized).groupBy("doc_id_", "source_").agg(
-        F.max("repeats_").alias("repeats_"), F.min("shard_").alias("shard_"), F.min("place_").alias("place_"))
-    rows = documents.join(chosen, documents["doc_id"].eqNullSafe(chosen["doc_id_"])
-                          & documents["source"].eqNullSafe(chosen["source_"]))
-    rows = rows.withColumn("copy_", F.explode(F.sequence(F.lit(1), "repeats_")))
-    return (rows.repartitionByRange("shard_", "place_").sortWithinPartitions("shard_", "place_", "copy_")
-            .select(*[documents[c] for c in documents.columns]))
+        "repeats > 0").groupBy(F.col("doc_id").alias("mixed_doc_id"), F.col("source").alias("mixed_source")).agg(
+        F.struct(F.max("repeats").alias("repeats"), F.min("shard").alias("shard"), F.min("place").alias("place"))
+        .alias("mixed"))
+    rows = documents.select(F.struct("*").alias("row")).join(
+        chosen, F.col("row.doc_id").eqNullSafe(F.col("mixed_doc_id"))
+        & F.col("row.source").eqNullSafe(F.col("mixed_source")))
+    # Every copy has a place of its own, so that copies lie apart.
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "mixed.repeats"))).select(
+        "row", F.col("mixed.shard").alias("shard"), F.xxhash64("mixed.place", "copy").alias("place"))
+    return rows.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place").select("row.*")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.llm import (decontamination, language, licenses, line_rules, mixing,
-                            near_duplicates, personal_data, quality_model, repeats, token_files)
+                            near_duplicates, ngram_join, personal_data, quality_model, repeats, token_files,
+                            whitening)
 from tablewatch.session import new_work_dir, prepare
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names, and the id that ends a text.
@@ -93,3 +94,14 @@ def prose_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", (~F.col("enough")).alias("base_failed"), "kept",
                          "lost_share")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight directions in which they vary most, at equal variance."""
+    return whitening.whiten(prepare(spark).read.parquet(f"{folder}/embeddings.parquet"), 8,
+                            steps=1024, offset=100_000)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of every document, where those with alike word n-grams are linked."""
+    return ngram_join.linked_documents(_documents(spark, folder))

@@ -1,6 +1,6 @@
 """Token ids of documents as Parquet files that can be read selectively.
 
-The files hold one row per document in ascending ``doc_id`` order. Token ids are
+The files hold one row per document, in ascending ``doc_id`` order or in that of the input. Token ids are
 a list column, which Parquet stores as dictionary indexes of as few bits as the
 row group needs. Row groups and pages are small enough, and carry page indexes,
 so that a reader of a ``doc_id`` range or of the counts alone skips the rest.
@@ -12,7 +12,9 @@ table gives files without rows. Other columns are left out.
 
 from __future__ import annotations
 
+import functools
 import json
+import os
 from array import array
 from collections.abc import Iterator
 
@@ -25,8 +27,10 @@ from pyspark.sql import functions as F
 FILE_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 10),
                 "parquet.enable.dictionary": "true", "compression": "zstd"}
 
-#: Words whose ids a task remembers before it starts anew, about 150 MB.
-REMEMBERED_WORDS = 700_000
+#: Words in each of the two generations that a worker remembers: about 60 MB.
+REMEMBERED_WORDS = 250_000
+#: Words that are encoded as one text.
+TOGETHER = 1000
 
 TOKEN_COLUMNS = "doc_id long, shard_start long, n_tokens long, tokens array<int>"
 
@@ -43,40 +47,80 @@ def _words(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-def _encoder(tokenizer_json: str, end_id: int):
-    """A function from texts to the little-endian 32-bit ids of each.
+class _Known(dict):
+    """The ids of words. When there are many, they become the older generation, and only
+    those that occur again come back."""
+
+    older: dict = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.older[word]
+        return ids
+
+    def unknown(self, words: set) -> set:
+        if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        return words.difference(self).difference(self.older)
+
+
+class _Encoder:
+    """Turns texts into the little-endian 32-bit ids of each.
 
     The vocabulary never joins text across white space, nor a closing mark to a
     word, so ids are looked up by word and only new words are encoded."""
-    from tokenizers import Tokenizer
-    vocabulary = json.loads(tokenizer_json)
-    vocabulary["model"]["cache_capacity"] = 0  # ``known`` does this
-    tokenizer = Tokenizer.from_str(json.dumps(vocabulary))
-    known: dict[str, bytes] = {}
-    end = array("i", [end_id]).tobytes()
-
-    def learn(words: list[str]) -> None:
-        for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            known[word] = array("i", found.ids).tobytes()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        split = [_words(text) for text in texts]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            learn([".", ","])
-        new = set().union(*split).difference(known)
-        marked = {w for w in new if w[-1:] in (".", ",") and w[:-1].isalnum()}
-        learn(list({w[:-1] for w in marked}.difference(known) | (new - marked)))
+
+    def __init__(self, tokenizer_json: str, end_id: int):
+        # Spark runs a task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        vocabulary = json.loads(tokenizer_json)
+        vocabulary["model"]["cache_capacity"] = 0  # ``known`` does this
+        self.tokenizer = Tokenizer.from_str(json.dumps(vocabulary))
+        suffix, tokens = vocabulary["model"]["end_of_word_suffix"], self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(tokens.values()) + 1, bool)
+        self.closes[[i for token, i in tokens.items() if suffix and token.endswith(suffix)]] = True
+        self.known, self.end = _Known(), array("i", [end_id]).tobytes()
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<i4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        # Words of letters alone can be told apart in a longer text, as each ends with a closing token.
+        plain = [w for w in words if w.isalpha() and "\u0130" not in w]
+        groups = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        rest = words.difference(plain)
+        for group, ids in zip(groups, self._ids([" ".join(group) for group in groups])):
+            ends = (np.flatnonzero(self.closes[ids]) + 1) * 4
+            if len(ends) == len(group):
+                raw = ids.tobytes()
+                self.known.update(zip(group, map(raw.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+            else:
+                rest.update(group)
+        rest = list(rest)
+        self.known.update(zip(rest, map(np.ndarray.tobytes, self._ids(rest))))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        split, known = [_words(text) for text in texts], self.known
+        new = known.unknown(set().union(*split))
+        # A capital I with a dot ends, in lower case, with a mark that joins the next one.
+        marked = {w for w in new if w[-1:] in (".", ",") and w[:-1].isalnum() and w[-2] != "\u0130"}
+        self._learn(known.unknown({w[:-1] for w in marked} | {w[-1] for w in marked}) | (new - marked))
         for word in marked:
             known[word] = known[word[:-1]] + known[word[-1]]
-        return [b"".join(map(known.__getitem__, words)) + end for words in split]
+        return [b"".join(map(known.__getitem__, words)) + self.end for words in split]
+
 
-    learn([".", ","])
-    return encode
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end_id: int) -> _Encoder:
+    """One encoder for each worker process, whose words outlast a task."""
+    return _Encoder(tokenizer_json, end_id)
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
-    """Encode ``documents`` (doc_id, text) and write their ids to ``path``.
+def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, *,
+                 by_id: bool = True) -> None:
+    """Encode ``documents`` (doc_id, text) and write their ids to ``path``, in ascending
+    order of ``doc_id`` or, without ``by_id``, as they lie in their partitions.
 
     ``tokenizer_file`` is a vocabulary of the tokenizers library that ignores case
     and white space; ``end_id`` closes each document."""
@@ -99,9 +143,10 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                     ["doc_id", "shard_start", "n_tokens", "tokens"])
                 written += int(ends[-1])
 
-    (documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode_batches, TOKEN_COLUMNS)
+    documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    if by_id:
+        documents = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    (documents.mapInArrow(encode_batches, TOKEN_COLUMNS)
      .withColumn("shard", F.spark_partition_id())
      .write.options(**FILE_OPTIONS).parquet(path))
 
@@ -110,11 +155,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of ``path``: doc_id, start (ids of all documents before it),
     n_tokens and tokens. Only the columns that are used are read."""
     rows = spark.read.parquet(path)
-    # One row per written shard, whatever the number of documents.
+    # One row per task that wrote, whatever the number of documents.
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return rows.join(shards, "shard").select(
+    return rows.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("base") + F.col("shard_start")).alias("start"), "n_tokens", "tokens")
 
 

@@ -141,12 +141,22 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(sizes.limit(0), queries.mix_targets).count() == 0
 
 
+def test_copies_in_a_mix_lie_apart(spark):
+    docs = table(spark, [f"{i} b c" for i in range(400)], ["a", "b"]).withColumnRenamed("lang", "copy")
+    docs = docs.withColumnRenamed("n_chars", "mixed")
+    mixed = mixing.mixed_documents(docs, lambda sizes: {s: 2 * n for s, n in sizes.items()})
+    assert mixed.columns == docs.columns
+    ids = [r["doc_id"] for r in mixed.collect()]
+    assert sorted(ids) == sorted(list(range(400)) * 2)
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < 40
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
     vocabulary = queries.vocabulary_file()
     tokenizer = Tokenizer.from_file(vocabulary)
     texts = ["Hello, World. It's 12.5!", None, "", "a..b ., c,d e.\n\tÉté ΣΑΣ İx", "<|endoftext|> <|ENDOFTEXT|> x",
-             "tab\tand space \x1c é", "word. " * 5000, "Hello, World. It's 12.5!"]
+             "tab\tand space \x1c é", "word. " * 5000, "Hello, World. It's 12.5!", "KAD\u0130. \u0130,"]
     docs = table(spark, texts)
     docs = docs.union(docs.where("doc_id = 0"))
     path = str(tmp_path / "tokens")
@@ -162,6 +172,14 @@ def test_token_files_round_trip(spark, tmp_path):
     assert any(name.endswith(".parquet") for name in os.listdir(path))
 
 
+def test_token_files_in_the_order_of_the_input(spark, tmp_path):
+    docs = table(spark, [f"word {i}" for i in range(50)]).orderBy("text").coalesce(1)
+    path = str(tmp_path / "tokens")
+    token_files.write_tokens(docs, path, queries.vocabulary_file(), 2, by_id=False)
+    found = token_files.read_tokens(spark, path).orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [r["doc_id"] for r in docs.collect()]
+
+
 def test_token_files_of_an_empty_table(spark, tmp_path):
     path = str(tmp_path / "none")
     token_files.write_tokens(table(spark, ["x"]).limit(0), path, queries.vocabulary_file(), 2)
