@@ -34,9 +34,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, written to files; place, length and checksum of each."""
+    """Token ids of all documents, written to files in the order of the mix; place, length and
+    checksum of each."""
     path = new_work_dir(spark, "corpus-tokens")
-    token_files.write_tokens(docs, path, queries.vocabulary_file(), queries.END_ID)
+    token_files.write_tokens(docs, path, queries.vocabulary_file(), queries.END_ID, by_id=False)
     return token_files.token_checksums(token_files.read_tokens(spark, path))
 
 
