@@ -241,17 +241,18 @@ def linked_documents(documents: DataFrame, *, similarity: int = SIMILARITY) -> D
     counts = documents.sparkSession.sparkContext.broadcast(frequencies(documents))
     sketches = _stored(add_columns(documents, "n_shingles long, digest binary, prefix array<bigint>",
                                    _sketch(counts, similarity), keep=["doc_id"]), "sketches")
-    texts = sketches.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
+    texts = _stored(sketches.where("digest is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")), "texts")
 
     # Of two linked sets, the smaller one shares more of its elements, so its prefix is shorter.
     short = F.col("n") - F.ceil(F.col("n") * F.lit(2 * similarity) / F.lit(100 + similarity) - 1e-9) + 1
     postings = texts.select("id", "n", short.alias("short"), F.posexplode("prefix").alias("pos", "element")).select(
         "element", "id", "n", (F.col("pos") < F.col("short")).alias("in_short"))
-    postings = _stored(postings, "postings")
-    hubs = postings.groupBy("element").agg(
-        F.count("*").alias("members"), F.max("in_short").alias("met"),
-        F.max(F.struct(F.xxhash64("id"), "id"))["id"].alias("hub")).where("members > 1 AND met")
+    # Most elements occur once; they go before anything else is known of them.
+    shared = postings.groupBy("element").agg(F.count("*").alias("members"), F.max("in_short").alias("met")).where(
+        "members > 1 AND met").select("element")
+    postings = _stored(postings.select("element", "id", "n").join(shared, "element"), "postings")
+    hubs = postings.groupBy("element").agg(F.max(F.struct(F.xxhash64("id"), "id"))["id"].alias("hub"))
     members = _stored(postings.join(hubs, "element").select("hub", "id", "n").distinct(), "members")
     some = members.select(F.col("id").alias("doc_id")).distinct()
     sets = _stored(add_columns(documents.join(some, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]),
