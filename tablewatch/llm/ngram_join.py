@@ -1,10 +1,10 @@
 """Join documents whose sets of word n-grams are alike, and follow the links.
 
 Two sets that overlap enough share one of their rarest elements: order all elements by how
-many documents hold them, and the first few of each set, its prefix, must meet. Sets
-whose prefixes share an element come together in groups. Within a group, prefixes adapt:
-one with ``m - 1`` more elements must share ``m`` of them. Each document takes the ``m``
-whose estimated cost, of looking up its prefix and verifying the candidates, is least.
+many documents hold them, and the first few of each set, its prefix, must meet. A prefix
+with ``m - 1`` more elements must share ``m`` of them. Sets whose prefixes share enough come
+together in groups. There, each takes the ``m`` whose estimated cost, of looking up its
+prefix and verifying the candidates, is least.
 
 Frequencies come from a table of counters of a fixed size over all documents; elements that
 share a counter are merely ordered less well. Equal sets are one from the start. Every
@@ -39,7 +39,10 @@ SIMILARITY = 80
 COUNTERS, PIECE = 1 << 20, 1 << 12
 #: Members that a whole group is compared with first.
 FIRST = 16
-#: Most prefix elements that two sets may be asked to share.
+#: Prefixes are longer by one element for every so many of a set. Two sets must then share as
+#: many more, which leaves out documents that have only a passage in common.
+LONGER = 20
+#: Most prefix elements that two sets of a group may be asked to share.
 MATCHES = 6
 #: Elements on either side of a block of comparisons, but for longer single documents.
 BLOCK = 1_000_000
@@ -132,7 +135,7 @@ def _sketch(counts, similarity: int) -> Callable:
                 sizes.append(n)
                 digests.append(np.array([found.sum(), _mix(found ^ _M3).sum()], "u8").tobytes() if n else None)
                 order = np.lexsort((found, frequency[found % np.uint64(COUNTERS)]))
-                prefixes.append(found[order[:n - _share(n, similarity, 100) + 1]])
+                prefixes.append(found[order[:n - _share(n, similarity, 100) + max(1, n // LONGER)]])
             return [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _lists(prefixes)]
         return compute
     return start
@@ -245,14 +248,20 @@ def linked_documents(documents: DataFrame, *, similarity: int = SIMILARITY) -> D
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")), "texts")
 
     # Of two linked sets, the smaller one shares more of its elements, so its prefix is shorter.
-    short = F.col("n") - F.ceil(F.col("n") * F.lit(2 * similarity) / F.lit(100 + similarity) - 1e-9) + 1
+    shares = lambda n: F.greatest(F.lit(1), F.floor(n / LONGER))
+    short = F.col("n") - F.ceil(F.col("n") * F.lit(2 * similarity) / F.lit(100 + similarity) - 1e-9) + shares(F.col("n"))
     postings = texts.select("id", "n", short.alias("short"), F.posexplode("prefix").alias("pos", "element")).select(
         "element", "id", "n", (F.col("pos") < F.col("short")).alias("in_short"))
     # Most elements occur once; they go before anything else is known of them.
     shared = postings.groupBy("element").agg(F.count("*").alias("members"), F.max("in_short").alias("met")).where(
         "members > 1 AND met").select("element")
     postings = _stored(postings.select("element", "id", "n").join(shared, "element"), "postings")
-    hubs = postings.groupBy("element").agg(F.max(F.struct(F.xxhash64("id"), "id"))["id"].alias("hub"))
+    # The smallest set that could be linked has a prefix that must share at least as many.
+    least = shares(F.ceil(F.col("n") * F.lit(similarity) / F.lit(100) - 1e-9))
+    enough = postings.groupBy("id", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= least)
+    postings = postings.join(enough.select("id"), "id")
+    hubs = postings.groupBy("element").agg(F.count("*").alias("members"), F.max(F.struct(
+        F.xxhash64("id"), "id"))["id"].alias("hub")).where("members > 1")
     members = _stored(postings.join(hubs, "element").select("hub", "id", "n").distinct(), "members")
     some = members.select(F.col("id").alias("doc_id")).distinct()
     sets = _stored(add_columns(documents.join(some, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]),
