@@ -260,9 +260,20 @@ def linked_documents(documents: DataFrame, *, similarity: int = SIMILARITY) -> D
     least = shares(F.ceil(F.col("n") * F.lit(similarity) / F.lit(100) - 1e-9))
     enough = postings.groupBy("id", "n").agg(F.count("*").alias("shared")).where(F.col("shared") >= least)
     postings = postings.join(enough.select("id"), "id")
-    hubs = postings.groupBy("element").agg(F.count("*").alias("members"), F.max(F.struct(
-        F.xxhash64("id"), "id"))["id"].alias("hub")).where("members > 1")
-    members = _stored(postings.join(hubs, "element").select("hub", "id", "n").distinct(), "members")
+    sized = _stored(postings.join(postings.groupBy("element").agg(F.count("*").alias("members")), "element").where(
+        "members > 1"), "shared")
+    # Elements of few documents: count what each two of them share.
+    few = sized.where(F.col("members") <= FIRST).select("element", "id", "n")
+    pairs = few.join(few.select("element", F.col("id").alias("other"), F.col("n").alias("m")), "element").where(
+        "id < other").groupBy("id", "n", "other", "m").agg(F.count("*").alias("shared")).where(
+        (F.col("shared") >= F.least(shares(F.col("n")), shares(F.col("m"))))
+        & (100 * F.least("n", "m") >= similarity * F.greatest("n", "m")))
+    pairs = pairs.select(F.explode(F.array(F.struct(F.col("id").alias("hub"), "id", "n"), F.struct(
+        F.col("id").alias("hub"), F.col("other").alias("id"), F.col("m").alias("n")))).alias("member")).select("member.*")
+    # Documents with less in common share an element of many, and meet there.
+    many = sized.where(F.col("members") > FIRST)
+    hubs = many.groupBy("element").agg(F.max(F.struct(F.xxhash64("id"), "id"))["id"].alias("hub"))
+    members = _stored(many.join(hubs, "element").select("hub", "id", "n").union(pairs).distinct(), "members")
     some = members.select(F.col("id").alias("doc_id")).distinct()
     sets = _stored(add_columns(documents.join(some, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]),
                                "elements array<bigint>", lambda: lambda batch: [_lists(
