@@ -72,6 +72,9 @@ def run_suite(tables: TableSet, rules: DataFrame | list[Rule], baseline: DataFra
     else:
         check_stored_bounds(rules)
         batches = rule_batches(rules, tables_per_batch)
+    if store.is_complete(run_id):
+        # If this run stops midway, it must not pass for the complete one.
+        store.summaries.withdraw_run(run_id)
     for number, part in enumerate(batches):
         results = evaluate(tables, part, baseline, as_of=as_of, run_id=run_id).drop("seq")
         if number == 0:

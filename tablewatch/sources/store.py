@@ -50,12 +50,24 @@ class RunStore:
         return records, {re.search(f"/{WRITE}=([^/]+)/", name)[1] for name in records.inputFiles()}
 
     def _live(self) -> tuple[set[str], DataFrame | None]:
-        """Ids of the writes that count, and the records of runs they replace."""
+        """Ids of the writes that count, and the records of runs they replace.
+
+        Of the writes that took the place of the whole store, the newest counts. Others that
+        it doesn't name were made at the same time; what only they replaced counts again."""
         wholes, folded = self._commits("replace_all")
         runs, replacing = self._commits("replace_runs")
-        live = self._commits("add")[1] | replacing | folded
+        live = self._commits("add")[1] | replacing
         if wholes is not None:
-            live -= {r[0] for r in wholes.where("replaced is not null").select("replaced").distinct().collect()}
+            replaced = {name: [] for name in folded}
+            for row in wholes.where("replaced is not null").select(WRITE, "replaced").distinct().collect():
+                replaced[row[WRITE]].append(row["replaced"])
+            newest = max(folded, key=lambda name: name.split("-")[1:])
+            gone, found = set(), [newest]
+            while found:
+                earlier = set(replaced.get(found.pop(), ())) - gone
+                gone |= earlier
+                found += earlier
+            live = (live | {newest}) - gone
         replacing &= live
         return live, runs.where(F.col(WRITE).isin(*replacing)) if replacing else None
 
@@ -98,7 +110,8 @@ class RunStore:
         """Store the rows, then the record that makes them visible. A write that replaces
         others takes the place of the oldest, so that whatever is stored meanwhile
         comes after it."""
-        name = f"{min(writes)[:20] if writes else f'{time.time_ns():020d}'}-{uuid.uuid4().hex}"
+        now = f"{time.time_ns():020d}"
+        name = f"{min(writes)[:20] if writes else now}-{now}-{uuid.uuid4().hex}"
         folder = f"{self.path}/rows/{WRITE}={name}"
         rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         # Days of any size: small ones make one file, large ones are split over tasks.
@@ -120,6 +133,10 @@ class RunStore:
         has none."""
         self._write(df.where(F.col("run_id") == ts_literal(run_id)), "replace_runs", run_ids=[run_id])
 
+    def withdraw_run(self, run_id) -> None:
+        """Leave the run without stored rows."""
+        self.replace_run(self.spark.createDataFrame([], self.schema), run_id)
+
     def replace_runs(self, df: DataFrame, run_ids=None) -> None:
         """Replace the stored rows of every run in ``df`` (and of ``run_ids``)
         with the rows of ``df``."""

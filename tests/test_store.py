@@ -23,6 +23,9 @@ def values(df):
     return sorted(r["value"] for r in df.collect())
 
 
+RULES = ("rule_id long, table_name string, column_name string, is_nullable int, expected_volume_min long, "
+         "expected_volume_max long, freshness_sla_minutes int, is_primary_key int, reference_table string, "
+         "reference_column string")
 DAY = "2026-03-01 0{}:00:00"
 
 
@@ -60,3 +63,39 @@ def test_replacing_and_trimming_keep_runs_stored_meanwhile(spark, store):
     assert len(store._live()[0]) == 1 and values(store.read()) == ["a2", "b2", "c"]
     store.replace_all(rows(spark, (DAY.format(4), "only")))
     assert values(store.read()) == ["only"]
+
+
+def test_whole_store_writes_at_once_leave_every_row_once(spark, store):
+    store.append_runs(rows(spark, (DAY.format(1), "a")))
+    store.append_runs(rows(spark, (DAY.format(2), "b")))
+    seen = store._live()
+    store.append_runs(rows(spark, (DAY.format(3), "c")))
+    store.compact()  # folds all three
+    with_two = RunStore(spark, store.path, store.schema)
+    with_two._live = lambda: seen  # began before the third write and ends after the first fold
+    with_two.compact()
+    assert values(store.read()) == ["a", "b", "c"]
+    store.compact()
+    assert values(store.read()) == ["a", "b", "c"]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda v: store.replace_all(rows(spark, (DAY.format(1), v))), "xy"))
+    assert len(values(store.read())) == 1
+
+
+def test_a_rerun_stopped_midway_is_incomplete(spark, tmp_path):
+    from tablewatch.plans import suite
+    from tablewatch.sources.store import ResultStore
+    from tablewatch.sources.tables import TableSet
+    tables = TableSet({"t": spark.range(3)})
+    rule = spark.createDataFrame([(1, "t", "id", 0, 1, 5, None, 1, None, None)], RULES)
+    baseline = spark.createDataFrame([("t", "id")], "table_name string, column_name string")
+    store, run = ResultStore(spark, str(tmp_path / "dq")), "2026-03-01 00:00:00"
+    suite.run_suite(tables, rule, baseline, store, as_of=run)
+    assert store.is_complete(run)
+
+    def stop(*_):
+        raise InterruptedError
+    store.results.replace_run = stop
+    with pytest.raises(InterruptedError):
+        suite.run_suite(tables, rule, baseline, store, as_of=run)
+    assert not store.is_complete(run)
