@@ -3,8 +3,8 @@
     python -m tablewatch full_run /data/warehouse --store /data/quality
     python -m tablewatch score_history /data/warehouse --output /data/reports/scores
 
-The job is any function of ``tablewatch.plans.jobs``, ``.analysis`` or
-``.streams`` that takes (spark, folder); its result is shown, or written as
+The job is any function of ``tablewatch.plans.jobs``, ``.analysis``,
+``.operations`` or ``.streams`` that takes (spark, folder); its result is shown, or written as
 Parquet to ``--output``.
 """
 
@@ -17,9 +17,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.expressions import utc_now
-from .plans import analysis, jobs, streams
+from .plans import analysis, jobs, operations, streams
 
-MODULES = (jobs, analysis, streams)
+MODULES = (jobs, analysis, operations, streams)
 
 
 def available() -> dict:

@@ -53,6 +53,33 @@ def alerts_tiered(results: DataFrame, alert_time=None) -> DataFrame:
     return _number(out).select(*S.ALERT_COLUMNS)
 
 
+def alert_incidents(alerts_df: DataFrame, gap_minutes: int = 360) -> DataFrame:
+    """Alerts of one table raised at most ``gap_minutes`` after each other, as one incident:
+    table_name, started, last_alert, alerts, runs, checks and severity (the highest).
+
+    Alerts within one stretch of ``gap_minutes`` always belong together. So incidents are
+    chained from one small row for each table and stretch, however many alerts it has."""
+    width = max(1, gap_minutes * 60_000_000)
+    time = F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), F.col("alert_time"))
+    rows = alerts_df.withColumn("stretch", (time - F.pmod(time, F.lit(width))) / width)
+    spans = rows.groupBy("table_name", "stretch").agg(
+        F.min("alert_time").alias("first"), F.max("alert_time").alias("last"))
+    order = Window.partitionBy("table_name").orderBy("stretch")
+    since = F.timestamp_diff("MICROSECOND", F.lag("last").over(order), F.col("first"))
+    begins = F.when(since.isNull() | (since > gap_minutes * 60_000_000), F.col("first"))
+    spans = spans.withColumn("begins", begins).select(
+        F.col("table_name").alias("table"), F.col("stretch").alias("part"),
+        F.max("begins").over(order).alias("started"))
+    rank = F.coalesce(F.array_position(F.array(*map(F.lit, (S.INFO, S.WARNING, S.CRITICAL))), F.col("severity")),
+                      F.lit(0))
+    return (rows.join(spans, rows["table_name"].eqNullSafe(spans["table"]) & (F.col("stretch") == F.col("part")))
+            .groupBy("table_name", "started").agg(
+                F.max("alert_time").alias("last_alert"), F.count("*").alias("alerts"),
+                F.count_distinct("run_id").alias("runs"),
+                F.count_distinct(F.struct("column_name", "metric_type")).alias("checks"),
+                F.max(F.struct(rank.alias("rank"), "severity"))["severity"].alias("severity")))
+
+
 def alert_history(alerts_df: DataFrame) -> DataFrame:
     """All stored alerts, newest first."""
     return alerts_df.select(*S.ALERT_COLUMNS).orderBy(
@@ -180,3 +207,15 @@ SELECT CAST(a.alert_time AS DATE) AS day, a.severity, count(*) AS alerts,
        max(epoch_us(a.alert_time) - epoch_us(s.start)) / 1e6 AS max_latency_s
 FROM dq_alerts a JOIN s ON a.run_id = s.run_id GROUP BY ALL
 """
+
+ALERT_INCIDENTS_SQL = """
+WITH marked AS (SELECT *, coalesce(alert_time > lag(alert_time) OVER w + INTERVAL 360 MINUTE, true) AS begins
+                FROM dq_alerts WINDOW w AS (PARTITION BY table_name ORDER BY alert_time)),
+     numbered AS (SELECT *, count(*) FILTER (WHERE begins) OVER (
+                    PARTITION BY table_name ORDER BY alert_time ROWS UNBOUNDED PRECEDING) AS incident FROM marked)
+SELECT table_name, min(alert_time) AS started, max(alert_time) AS last_alert, count(*) AS alerts,
+       count(DISTINCT run_id) AS runs, count(DISTINCT (column_name, metric_type)) AS checks,
+       CASE WHEN bool_or(severity = 'CRITICAL') THEN 'CRITICAL' WHEN bool_or(severity = 'WARNING') THEN 'WARNING'
+            ELSE 'INFO' END AS severity
+FROM numbered GROUP BY table_name, incident
+"""

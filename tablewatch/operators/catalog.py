@@ -96,6 +96,25 @@ def type_drift(catalog: DataFrame, typed_baseline: DataFrame) -> DataFrame:
         .when(F.col("live_type").isNull(), "DROPPED").otherwise("TYPE_CHANGED").alias("change"))
 
 
+def typed_drift(catalog: DataFrame, captures: DataFrame) -> DataFrame:
+    """Differences between each table's newest typed capture and its live columns:
+    table_name, column_name, change (TYPE_CHANGED, MISSING or EXTRA), baseline_type and
+    live_type. ``captures`` holds table_name, column_name, data_type and captured_at.
+
+    Names match exactly. Every captured table counts; one that isn't in ``catalog`` has no
+    columns left."""
+    newest = captures.groupBy("table_name").agg(F.max("captured_at").alias("captured_at"))
+    base = captures.join(newest, ["table_name", "captured_at"]).select(
+        "table_name", "column_name", F.col("data_type").alias("baseline_type")).distinct()
+    live = catalog.join(newest.select("table_name"), "table_name", "left_semi").select(
+        "table_name", "column_name", F.col("data_type").alias("live_type"))
+    return base.join(live, ["table_name", "column_name"], "full").where(
+        ~F.col("baseline_type").eqNullSafe(F.col("live_type"))).select(
+        "table_name", "column_name", F.when(F.col("baseline_type").isNull(), "EXTRA").when(
+            F.col("live_type").isNull(), "MISSING").otherwise("TYPE_CHANGED").alias("change"),
+        "baseline_type", "live_type")
+
+
 def unmonitored_columns(rules: DataFrame, catalog: DataFrame) -> DataFrame:
     """Live columns of rule-named tables that no rule of that table names as
     its column (reference targets do not count). Names match trimmed and

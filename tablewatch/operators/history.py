@@ -50,15 +50,23 @@ def rule_coverage(results: DataFrame) -> DataFrame:
 def single_run_summary(results: DataFrame, run_id, run_time=None) -> DataFrame:
     """The summary of one run as exactly one row, all zeros when the run has
     no results (a global aggregate, unlike a grouping, always yields a row)."""
-    agg = results.agg(*_counts())
-    return agg.select(
+    return results.agg(*_counts()).select(
         ts_literal(run_id).alias("run_id"),
-        ts_literal(run_time if run_time is not None else run_id).alias("run_time"),
-        F.col("evaluated_checks").alias("total_checks"), "passed_checks", "failed_checks",
-        score(F.col("passed_checks"), F.col("evaluated_checks")).alias("dq_score"),
-        "defined_checks", "skipped_checks",
-        F.coalesce(round2(percent(F.col("evaluated_checks"), F.col("defined_checks"))), F.lit(0.0))
-        .alias("coverage"))
+        ts_literal(run_time if run_time is not None else run_id).alias("run_time"), *_summary())
+
+
+def run_summaries(results: DataFrame) -> DataFrame:
+    """The summary of every run, as its own run writes it."""
+    agg = _with_run(results).groupBy("run_id").agg(F.min("run_time").alias("run_time"), *_counts())
+    return agg.select("run_id", "run_time", *_summary())
+
+
+def _summary() -> list:
+    return [F.col("evaluated_checks").alias("total_checks"), "passed_checks", "failed_checks",
+            score(F.col("passed_checks"), F.col("evaluated_checks")).alias("dq_score"),
+            "defined_checks", "skipped_checks",
+            F.coalesce(round2(percent(F.col("evaluated_checks"), F.col("defined_checks"))), F.lit(0.0))
+            .alias("coverage")]
 
 
 def run_report(results: DataFrame) -> DataFrame:

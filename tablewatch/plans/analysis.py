@@ -11,16 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import alerts as A
 from ..operators import catalog as C
+from ..operators import conditions as Q
+from ..operators import distributions as D
 from ..operators import history as H
 from ..operators import lineage as L
 from ..operators import models as M
 from ..operators import profile as P
 from ..operators import rows as W
+from ..operators import rule_changes as G
 from ..operators import trends as T
+from ..functions.expressions import norm
 from ..session import ensure_checkpoint_dir, new_work_dir, prepare
 from ..sources.tables import TableSet, parquet_tables, query_table
-from .jobs import (DEFAULT_AS_OF, SHOP, alerts_of, monitored_tables, result_store, results_of, rules_of,
+from .jobs import (DEFAULT_AS_OF, SHOP, alerts_of, freshness, monitored_tables, result_store, results_of, rules_of,
                    tables_named)
 
 REFERENCE_TABLES = ("shop_customers", "shop_orders", "customer", "orders", "lineitem", "supplier",
@@ -253,7 +258,46 @@ def column_types_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.type_drift(live, typed)
 
 
+def typed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns changed, dropped or added since each table's newest typed capture, by exact names."""
+    stored = spark.read.parquet(f"{data_dir.rstrip('/')}/typed_schema_baseline.parquet")
+    captured = tables_named(spark, data_dir, stored.select("table_name"))
+    return C.typed_drift(C.list_columns(monitored_tables(spark, data_dir, captured)), stored)
+
+
+def rule_set_changes(spark: SparkSession, data_dir: str, run_id=None, previous_run_id=None) -> DataFrame:
+    """Rules added, removed or changed from one captured rule set to the next."""
+    captures = prepare(spark).read.parquet(f"{data_dir.rstrip('/')}/rule_set_captures.parquet")
+    return G.rule_changes(captures, run_id, previous_run_id)
+
+
+CONDITIONS = (Q.AMOUNT_NOT_NEGATIVE, Q.EMAIL_FORM, Q.DISCOUNT_RANGE, Q.LENGTH_MATCHES)
+
+
+def row_conditions(spark: SparkSession, data_dir: str, conditions=CONDITIONS) -> DataFrame:
+    """How many rows break the given conditions on their values."""
+    names = spark.createDataFrame([(c.table,) for c in conditions], "name string")
+    return Q.check_conditions(monitored_tables(spark, data_dir, tables_named(spark, data_dir, names)), conditions)
+
+
+def weekly_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks whose order amounts are distributed differently from the week before."""
+    return D.weekly_drift(_shop(spark, data_dir).table("shop_orders"), "updated_at", "order_amount")
+
+
+def incidents(spark: SparkSession, data_dir: str, gap_minutes: int = 360) -> DataFrame:
+    """Each table's alerts grouped into incidents."""
+    return A.alert_incidents(alerts_of(spark, data_dir), gap_minutes)
+
+
 # ---------------------------------------------------------------- lineage
+def dependent_freshness(spark: SparkSession, data_dir: str, as_of="2026-12-31 00:00:00") -> DataFrame:
+    """Freshness of each table and of all tables that it refers to."""
+    ensure_checkpoint_dir(prepare(spark))
+    checks = freshness(spark, data_dir, as_of).select(norm("table_name").alias("table_name"), "status")
+    return L.upstream_status(checks.where("table_name IS NOT NULL"), L.reference_closure(rules_of(spark, data_dir)))
+
+
 def reference_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's direct and indirect reference parents with distances."""
     ensure_checkpoint_dir(prepare(spark))

@@ -6,10 +6,13 @@ from __future__ import annotations
 import pytest
 
 from tablewatch.operators import alerts as A
+from tablewatch.operators import conditions as Q
+from tablewatch.operators import distributions as D
 from tablewatch.operators import history as H
 from tablewatch.operators import lineage as L
 from tablewatch.operators import profile as P
 from tablewatch.operators import rows as W
+from tablewatch.operators import rule_changes as G
 from tablewatch.operators import rules as R
 from tablewatch.operators import strict as X
 from tablewatch.operators import trends as T
@@ -65,6 +68,10 @@ CASES = {
     "collated_duplicates": (analysis.email_duplicates, P.COLLATED_EMAIL_DUPLICATES_SQL),
     "reference_closure": (analysis.reference_ancestors, L.REFERENCE_CLOSURE_SQL),
     "orphan_cascade": (analysis.cut_off_rows, L.ORPHAN_CASCADE_SQL),
+    "alert_incidents": (analysis.incidents, A.ALERT_INCIDENTS_SQL),
+    "check_conditions": (analysis.row_conditions, Q.CONDITIONS_SQL),
+    "rule_changes": (analysis.rule_set_changes, G.RULE_CHANGES_SQL),
+    "weekly_drift": (analysis.weekly_amounts, D.WEEKLY_AMOUNT_DRIFT_SQL),
     "quarantine": (analysis.quarantine, W.QUARANTINED_ORDERS_SQL),
 }
 
@@ -77,7 +84,8 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, name):
     compare(job(spark, odd), odd, sql, ignore=IGNORED.get(name, ()))
 
 
-@pytest.mark.parametrize("name", ["score_run", "current_check_status", "failure_streaks",
+@pytest.mark.parametrize("name", ["score_run", "current_check_status", "failure_streaks", "alert_incidents",
+                                  "check_conditions", "rule_changes", "weekly_drift",
                                   "orphan_rows", "daily_order_checks", "strict_run"])
 def test_matches_reference_sql_on_sf001(spark, sf01, name):
     job, sql = CASES[name]
