@@ -60,7 +60,7 @@ class DailyPlan(RulePlan):
         daily = rows.groupBy(*by, "run_id").agg(*[c.alias(n) for n, c in totals.items()])
         groups = daily.select(*by).distinct() if by else super()._one()
         order = Window.partitionBy(*by).orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
-        carry = lambda n: (F.max(n) if n.startswith("max_") else F.coalesce(F.sum(n), F.lit(0))).over(order)
+        carry = lambda n: (F.max(n).over(order) if n.startswith("max_") else F.coalesce(F.sum(n).over(order), F.lit(0)))
         return self._each_run(groups).join(daily, [*by, "run_id"], "left").select(
             *by, "run_id", *[carry(n).alias(n) for n in totals])
 

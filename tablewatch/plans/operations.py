@@ -18,7 +18,7 @@ from ..operators import rules as R
 from ..session import new_work_dir, prepare
 from ..sources.public import PublicTables
 from ..sources.store import ResultStore
-from ..sources.tables import TableSet, parquet_tables
+from ..sources.tables import TableSet, normalize_name, parquet_tables
 from . import suite
 from .backfill import backfill
 from .jobs import monitored_tables, result_store, rules_of
@@ -79,11 +79,11 @@ def backfill_shop(spark: SparkSession, data_dir: str, first="2026-10-01", last="
                   store: str | None = None) -> DataFrame:
     """A run for every day from ``first`` to ``last`` over the shop tables as they stood at its
     end, all in one store; returns the runs' results."""
-    own = {R.normalize_name(name) for name in SHOP_TIMES}
+    own = {normalize_name(name) for name in SHOP_TIMES}
     rules = [r for r in R.collect_rules(rules_of(prepare(spark), data_dir))
-             if r.table_name is not None and R.normalize_name(r.table_name) in own]
-    parents = {R.normalize_name(r.reference_table) for r in rules if r.has_reference}
-    names = [n for n in parquet_tables(spark, data_dir) if R.normalize_name(n) in own | parents]
+             if r.table_name is not None and normalize_name(r.table_name) in own]
+    parents = {normalize_name(r.reference_table) for r in rules if r.has_reference}
+    names = [n for n in parquet_tables(spark, data_dir) if normalize_name(n) in own | parents]
     tables = monitored_tables(spark, data_dir, names)
     return backfill(tables, rules, _baseline(spark, data_dir), result_store(spark, store),
                     times=SHOP_TIMES, first=first, last=last)
