@@ -44,6 +44,8 @@ FIRST = 16
 LONGER = 20
 #: Most prefix elements that two sets of a group may be asked to share.
 MATCHES = 6
+#: Most document ids that are sent to every task.
+MOST_SENT = 2_000_000
 #: Elements on either side of a block of comparisons, but for longer single documents.
 BLOCK = 1_000_000
 
@@ -274,8 +276,10 @@ def linked_documents(documents: DataFrame, *, similarity: int = SIMILARITY) -> D
     many = sized.where(F.col("members") > FIRST)
     hubs = many.groupBy("element").agg(F.max(F.struct(F.xxhash64("id"), "id"))["id"].alias("hub"))
     members = _stored(many.join(hubs, "element").select("hub", "id", "n").union(pairs).distinct(), "members")
-    some = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = _stored(add_columns(documents.join(some, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]),
+    some = _stored(members.select(F.col("id").alias("doc_id")).distinct(), "compared")
+    # So many ids take 16 MB at most; with more, the texts are shuffled instead.
+    chosen = F.broadcast(some) if some.count() <= MOST_SENT else some
+    sets = _stored(add_columns(documents.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]),
                                "elements array<bigint>", lambda: lambda batch: [_lists(
                                    [shingles(text.as_py()) for text in batch["text"]])], keep=["doc_id"]), "sets")
     sets = sets.where(F.size("elements") > 0).withColumnRenamed("doc_id", "id")

@@ -51,6 +51,7 @@ def found(df):
 def test_components_match_brute_force(spark, monkeypatch, first, block):
     monkeypatch.setattr(ngram_join, "FIRST", first)
     monkeypatch.setattr(ngram_join, "BLOCK", block)
+    monkeypatch.setattr(ngram_join, "MOST_SENT", block // 1000)
     rng = random.Random(11)
     originals = [words(rng, n) for n in (6, 9, 25, 60, 150, 400)]
     texts = [edited(rng, o, rng.choice([0, 1, 1, 2, 3, 5])) for o in originals for _ in range(12)]
