@@ -33,6 +33,14 @@ UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def letter_runs(token: str) -> list[str]:
+    """The runs of letters in ``token``. Signs such as one half or a raised two are no letters."""
+    found = LETTERS.findall(token)
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in token).split()
+
+
 def vocabulary(model_file: str) -> list[str]:
     """Letter pieces of a sentencepiece model, in lower case."""
     from sentencepiece import SentencePieceProcessor
@@ -141,7 +149,7 @@ def predict(documents: DataFrame, languages: list[str], pieces: list[str],
 
         def learn(tokens: list[str]) -> None:
             """Log probabilities of tokens' words; tokens without a letter get NaN."""
-            parts = [[p for word in LETTERS.findall(t) for p in _parts(word)] for t in tokens]
+            parts = [[p for word in letter_runs(t) for p in _parts(word)] for t in tokens]
             words = [p for some in parts for p in some]
             table, lengths = finder.table(words), np.array([len(w) for w in words], int)
             logs = np.log(np.maximum(forward(table, chances)[np.arange(len(words)), lengths], 1e-300))
