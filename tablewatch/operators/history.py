@@ -171,37 +171,32 @@ def cross_run_diff(results: DataFrame, run_a, run_b) -> DataFrame:
     return per.where(~F.col("status_a").eqNullSafe(F.col("status_b")))
 
 
-def incomplete_runs(results: DataFrame) -> DataFrame:
+def incomplete_runs(results: DataFrame, removed_after: int = 5) -> DataFrame:
     """Runs that stopped before writing all their checks.
 
-    A table's run is incomplete when it lacks a check that the table's
-    previous run wrote (so rule changes between runs are not mistaken for a
-    stop, except for checks removed since). Per run and table: the checks
-    written, how many are missing and which, as ``column:metric`` names.
-    Windows sort a table's runs only, one row per run.
+    A run lacks a check that was written before it, unless the check stayed away for
+    more than ``removed_after`` runs in a row: such checks were removed on purpose. So
+    several stops at the same place are all found, and so are tables that a stopped run
+    never reached. Per run and table: the checks written, how many are missing and which,
+    as ``column:metric`` names. Runs are numbered in one small sort, a row for each.
     """
     checks = results.where(F.col("run_id").isNotNull() & F.col("table_name").isNotNull()).select(
-        "run_id", "table_name", "column_name", "metric_type").distinct()
-    runs = checks.select("run_id", "table_name").distinct().withColumn(
-        "prev_run", F.lag("run_id").over(Window.partitionBy("table_name").orderBy("run_id")))
-    prev_checks = checks.select(F.col("run_id").alias("prev_run"), "table_name",
-                                F.col("column_name").alias("p_column"),
-                                F.col("metric_type").alias("p_metric"))
-    wanted = runs.where(F.col("prev_run").isNotNull()).join(prev_checks, ["prev_run", "table_name"])
-    have = checks.select(F.col("run_id").alias("h_run"), F.col("table_name").alias("h_table"),
-                         F.col("column_name").alias("h_column"), F.col("metric_type").alias("h_metric"))
-    missing = wanted.join(
-        have,
-        (F.col("run_id") == F.col("h_run")) & (F.col("table_name") == F.col("h_table"))
-        & F.col("p_column").eqNullSafe(F.col("h_column")) & (F.col("p_metric") == F.col("h_metric")),
-        "left_anti")
-    per = missing.groupBy("run_id", "table_name").agg(
+        "run_id", *S.CHECK_KEY).distinct()
+    runs = checks.select("run_id").distinct().withColumn("run", F.row_number().over(Window.orderBy("run_id")))
+    newest = runs.agg(F.max("run").alias("newest"))  # one row
+    nexts = F.lead("run").over(Window.partitionBy(*S.CHECK_KEY).orderBy("run"))
+    gaps = (checks.join(runs, "run_id").withColumn("back", nexts).join(F.broadcast(newest))
+            .withColumn("back", F.coalesce("back", F.col("newest") + 1))
+            .where((F.col("back") - F.col("run")).between(2, removed_after + 1)))
+    missing = gaps.select(*S.CHECK_KEY, F.explode(F.sequence(F.col("run") + 1, F.col("back") - 1)).alias("run"))
+    per = missing.groupBy("run", "table_name").agg(
         F.count(F.lit(1)).alias("missing_checks"),
-        F.array_sort(F.collect_list(F.concat_ws(":", F.coalesce("p_column", F.lit("")), "p_metric")))
+        F.array_sort(F.collect_list(F.concat_ws(":", F.coalesce("column_name", F.lit("")), "metric_type")))
         .alias("missing"))
     written = checks.groupBy("run_id", "table_name").agg(F.count(F.lit(1)).alias("written_checks"))
-    return per.join(written, ["run_id", "table_name"]).select(
-        "run_id", "table_name", "written_checks", "missing_checks", "missing")
+    return per.join(runs, "run").join(written, ["run_id", "table_name"], "left").select(
+        "run_id", "table_name", F.coalesce("written_checks", F.lit(0)).alias("written_checks"),
+        "missing_checks", "missing")
 
 
 # Reference SQL (DuckDB, over tables registered under their names) for what

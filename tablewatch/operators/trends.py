@@ -89,6 +89,7 @@ def _evaluated_runs(results: DataFrame) -> DataFrame:
         F.row_number().over(w).alias("pos"),
         F.lag("status").over(w).alias("prev_status"),
         F.lag("run_id").over(w).alias("prev_run_id"),
+        F.lead("run_id").over(w).alias("next_run"),
         F.max("run_id").over(Window.partitionBy(*KEY)).alias("last_run"))
 
 
@@ -100,18 +101,11 @@ def _streaks(results: DataFrame) -> DataFrame:
         "island", F.col("pos") - F.row_number().over(_check_window()))
     streaks = fails.groupBy(*KEY, "island").agg(
         F.min("run_id").alias("start_run"), F.max("run_id").alias("end_run"),
-        F.count(F.lit(1)).alias("runs"), F.max("pos").alias("end_pos"),
-        F.first("last_run").alias("last_run"))
-    # The run after a streak ends it; it is a PASS run when one exists.
-    nexts = runs.select(*[F.col(k).alias(f"n_{k}") for k in KEY],
-                        (F.col("pos") - 1).alias("n_end_pos"), F.col("run_id").alias("next_run"))
-    cond = None
-    for k in KEY:
-        c = F.col(k).eqNullSafe(F.col(f"n_{k}"))
-        cond = c if cond is None else cond & c
-    joined = streaks.join(nexts, cond & (F.col("end_pos") == F.col("n_end_pos")), "left")
-    return joined.select(*KEY, "start_run", "end_run", "runs",
-                         (F.col("end_run") == F.col("last_run")).alias("open"), "next_run")
+        F.count(F.lit(1)).alias("runs"), F.first("last_run").alias("last_run"),
+        # The run after a streak ends it; it is a PASS run when one exists.
+        F.max_by("next_run", "run_id").alias("next_run"))
+    return streaks.select(*KEY, "start_run", "end_run", "runs",
+                          (F.col("end_run") == F.col("last_run")).alias("open"), "next_run")
 
 
 def failure_streaks(results: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by day, replacing the days it recomputes."""
     rollup = T.metric_daily_rollup(results_of(spark, data_dir))
     path = new_work_dir(spark, "rollup") + "/metric_daily_rollup"
-    (rollup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A day makes one file, or more where it is large.
+    (rollup.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     stored = spark.read.parquet(path)
     return stored.select(*rollup.columns)
@@ -119,7 +120,7 @@ def metric_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that lack checks their table's previous run wrote."""
+    """Runs that stopped before writing all their checks."""
     return H.incomplete_runs(results_of(spark, data_dir))
 
 

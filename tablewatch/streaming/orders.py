@@ -20,6 +20,8 @@ from .. import schemas as S
 from ..functions.expressions import alert_message, minutes_between, percent, severity, ts_literal
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Partition column of sinks that lie by day.
+DAY = "sink_day"
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -111,26 +113,52 @@ def _row_key(df: DataFrame) -> F.Column:
     return F.struct(*parts)
 
 
-def run_dedupe(stream: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True,
-               forget_after: tuple[str, str] | None = None) -> DataFrame:
+def _stored_rows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows of a sink that lies by day, none before its first write."""
+    schema = T.StructType([*schema.fields, T.StructField(DAY, T.DateType())])
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def append_new_rows(sink: str, time_column: str):
+    """A batch writer that appends the rows which the sink doesn't hold yet, each once.
+    Equal rows have equal days, so only the days of the batch are read. A batch that is
+    written again after a stop finds its own rows and adds only what is missing."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.to_date(time_column)
+        days = [r[0] for r in batch.select(day).distinct().collect()]  # calendar days
+        stored = _stored_rows(batch.sparkSession, sink, batch.schema)
+        stored = stored.where(F.col(DAY).isin([d for d in days if d]) | (F.col(DAY).isNull() & F.lit(None in days)))
+        seen = stored.drop(DAY).select(_row_key(batch).alias("__seen"))
+        rows = batch.withColumn("__row", _row_key(batch)).dropDuplicates(["__row"])
+        (rows.join(seen, F.col("__row").eqNullSafe(F.col("__seen")), "left_anti").drop("__row")
+         .withColumn(DAY, day).hint("rebalance", F.col(DAY)).write.mode("append").partitionBy(DAY).parquet(sink))
+    return write
+
+
+def run_dedupe(stream: DataFrame, sink: str, checkpoint: str, *, time_column: str = "updated_at",
+               available_now: bool = True, forget_after: tuple[str, str] | None = None) -> DataFrame:
     """Append each distinct full row once to the sink.
 
-    Exactness across the whole stream needs every seen row in the state, so
-    the state lives in RocksDB (on disk, spilling beyond memory) and the file
-    sink commits each batch exactly once. ``forget_after`` = (time column,
-    delay such as "2 days") bounds the state instead: a repeat is then only
-    dropped while its first copy is within the delay of the watermark."""
+    The sink lies by the day of ``time_column`` and serves as the memory of what was seen:
+    each batch is compared with the days that it touches, so nothing grows but the
+    sink itself. ``forget_after`` = (time column, delay such as "2 days") keeps a bounded
+    state instead and reads no sink: a repeat is then only dropped while its first copy
+    is within the delay of the watermark."""
     spark = stream.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    columns = stream.columns
-    keyed = stream.withColumn("__row", _row_key(stream))
     if forget_after is None:
-        distinct = keyed.dropDuplicates(["__row"]).select(*columns)
-    else:
-        time_column, delay = forget_after
-        distinct = (keyed.withColumn("__event_time", F.col(time_column).cast("timestamp"))
-                    .withWatermark("__event_time", delay)
-                    .dropDuplicatesWithinWatermark(["__row"]).select(*columns))
+        _run(stream.writeStream.foreachBatch(append_new_rows(sink, time_column)), checkpoint, available_now)
+        return _stored_rows(spark, sink, stream.schema).select(*stream.columns)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    event_time, delay = forget_after
+    distinct = (stream.withColumn("__row", _row_key(stream))
+                .withColumn("__event_time", F.col(event_time).cast("timestamp"))
+                .withWatermark("__event_time", delay)
+                .dropDuplicatesWithinWatermark(["__row"]).select(*stream.columns))
     _run(distinct.writeStream.outputMode("append").format("parquet").option("path", sink),
          checkpoint, available_now)
     return spark.read.schema(stream.schema).parquet(sink)

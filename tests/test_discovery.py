@@ -118,6 +118,20 @@ def test_incomplete_runs(spark):
     assert got == [(t[2], 1, 2, [":volume", "b:null_pct"])]
 
 
+def test_repeated_stops_and_unreached_tables(spark):
+    both, one = [("t1", "a"), ("t1", "b"), ("t2", "a")], [("t1", "a")]
+    plan = [both + [("t2", "old")], both, one, one, both, both, both, both, one]
+    rows = [(dt.datetime(2026, 11, 1, i), table, column, "null_pct") for i, checks in enumerate(plan)
+            for table, column in checks]
+    results = spark.createDataFrame(rows, "run_id timestamp_ntz, table_name string, column_name string, "
+                                          "metric_type string")
+    got = {(r.run_id.hour, r.table_name): (r.written_checks, r.missing)
+           for r in incomplete_runs(results).collect()}
+    # The check "old" stays away for eight runs: it was removed.
+    assert got == {(i, t): (n, [missing]) for i in (2, 3, 8)
+                   for t, n, missing in [("t1", 1, "b:null_pct"), ("t2", 0, "a:null_pct")]}
+
+
 def test_type_drift_covers_tables_without_rules(spark, tmp_path):
     write = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(
         f"{tmp_path}/{name}.parquet")

@@ -8,6 +8,8 @@ import re
 
 from tablewatch.operators.checks import RulePlan
 from tablewatch.operators.rules import collect_rules
+from tablewatch.operators.strict import strict_results
+from tablewatch.operators.trends import failure_streaks
 from tablewatch.plans import jobs
 from tablewatch.sources.tables import TableSet
 
@@ -57,3 +59,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     second = RulePlan(reshuffled, plan.rules, as_of=jobs.DEFAULT_AS_OF).results(
         baseline, jobs.DEFAULT_AS_OF).drop("seq")
     assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
+
+
+def test_strict_checks_scan_each_table_once(spark, sf001):
+    text = _plan_text(strict_results(
+        jobs.monitored_tables(spark, sf001), jobs.rules_of(spark, sf001), as_of=jobs.DEFAULT_AS_OF,
+        run_id=jobs.DEFAULT_AS_OF))
+    for name in ("shop_orders", "shop_customers"):
+        assert len(re.findall(rf"FileScan parquet [^\n]*/{name}\.parquet", text)) == 1, name
+
+
+def test_streaks_need_no_join(spark, sf001):
+    text = _plan_text(failure_streaks(spark.read.parquet(f"{sf001}/dq_results.parquet")))
+    assert "Join" not in text

@@ -52,6 +52,16 @@ def test_dedupe_resumes_without_writing_twice(spark):
     assert out.where(F.col("order_id") == 1).count() == 2
 
 
+def test_a_batch_written_again_adds_only_what_is_missing(spark, tmp_path):
+    schema = "order_id long, order_amount double, updated_at timestamp_ntz"
+    batch = spark.createDataFrame([(1, 0.0, T0), (1, -0.0, T0), (2, None, None), (3, 1.0, T0)], schema)
+    write = O.append_new_rows(str(tmp_path / "sink"), "updated_at")
+    write(batch.where("order_id < 3"), 0)  # as if stopped midway
+    write(batch, 0)
+    write(batch, 0)
+    assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "sink")).collect()) == [1, 2, 3]
+
+
 def test_alert_stream_resumes_without_repeats(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     src, sink, cp = root + "/src", root + "/sink", root + "/cp"
