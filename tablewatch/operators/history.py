@@ -175,8 +175,8 @@ def incomplete_runs(results: DataFrame, removed_after: int = 5) -> DataFrame:
     """Runs that stopped before writing all their checks.
 
     A run lacks a check that was written before it, unless the check stayed away for
-    more than ``removed_after`` runs in a row: such checks were removed on purpose. So
-    several stops at the same place are all found, and so are tables that a stopped run
+    more than ``removed_after`` runs in a row: such checks were removed on purpose. Runs
+    without a table in common belong to different suites and aren't compared. So several stops at the same place are all found, and so are tables that a stopped run
     never reached. Per run and table: the checks written, how many are missing and which,
     as ``column:metric`` names. Runs are numbered in one small sort, a row for each.
     """
@@ -188,7 +188,12 @@ def incomplete_runs(results: DataFrame, removed_after: int = 5) -> DataFrame:
     gaps = (checks.join(runs, "run_id").withColumn("back", nexts).join(F.broadcast(newest))
             .withColumn("back", F.coalesce("back", F.col("newest") + 1))
             .where((F.col("back") - F.col("run")).between(2, removed_after + 1)))
-    missing = gaps.select(*S.CHECK_KEY, F.explode(F.sequence(F.col("run") + 1, F.col("back") - 1)).alias("run"))
+    missing = gaps.select(*S.CHECK_KEY, F.col("run").alias("before"),
+                          F.explode(F.sequence(F.col("run") + 1, F.col("back") - 1)).alias("run"))
+    covered = checks.select("run_id", F.col("table_name").alias("covered")).distinct().join(runs, "run_id").drop("run_id")
+    same_suite = (missing.select("before", "run").distinct()
+                  .join(covered.withColumnRenamed("run", "before"), "before").join(covered, ["run", "covered"]))
+    missing = missing.join(same_suite, ["before", "run"], "left_semi")
     per = missing.groupBy("run", "table_name").agg(
         F.count(F.lit(1)).alias("missing_checks"),
         F.array_sort(F.collect_list(F.concat_ws(":", F.coalesce("column_name", F.lit("")), "metric_type")))

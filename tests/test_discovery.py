@@ -120,7 +120,7 @@ def test_incomplete_runs(spark):
 
 def test_repeated_stops_and_unreached_tables(spark):
     both, one = [("t1", "a"), ("t1", "b"), ("t2", "a")], [("t1", "a")]
-    plan = [both + [("t2", "old")], both, one, one, both, both, both, both, one]
+    plan = [both + [("t2", "old")], both, one, one, both, [("other", "a")], both, both, one]
     rows = [(dt.datetime(2026, 11, 1, i), table, column, "null_pct") for i, checks in enumerate(plan)
             for table, column in checks]
     results = spark.createDataFrame(rows, "run_id timestamp_ntz, table_name string, column_name string, "
