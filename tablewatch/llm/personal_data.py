@@ -4,8 +4,9 @@ words around a span adjust its score.
 Every kind is matched from left to right without overlaps. Card numbers must pass
 the Luhn check and account numbers the mod-97 check; a match that fails its check
 is dropped and not tried again in part. Kinds whose form alone says little (a
-national identity number) count only if a fitting word stands near. All
-steps are DataFrame expressions, and patterns take time in proportion to the text.
+national identity number, a password) count only if a fitting word stands near. Besides
+personal data, secrets are found: private keys, and access keys and tokens by the marks
+that their issuers give them. All steps are DataFrame expressions.
 
 Odd input: a null text is empty and has no spans; equal rows give equal results.
 """
@@ -28,6 +29,9 @@ FAR = 1 << 30
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
 
+#: Matches that are handled as one piece of a text's list of matches.
+PIECE = 128
+STATES = "array<struct<start:int,end:int,valid:boolean,fits:boolean,fit:int>>"
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -85,6 +89,16 @@ ADDED_KINDS = [
     Kind("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda found: ~F.regexp_like(found, F.lit("^(?:000|666|9..)|-00-|-0000$")),
          "ssn|social security", 0.3),
+    Kind("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "-----BEGIN (?:[A-Z]++ )*?PRIVATE KEY(?: BLOCK)?-----"
+         "(?:[^-]*+-----END (?:[A-Z]++ )*?PRIVATE KEY(?: BLOCK)?-----)?", lambda found: F.lit(True), "key|secret", 0.9),
+    Kind("access_key", "AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|sk_live_|sk-", r"(?<![A-Za-z0-9_-])(?:"
+         "A[KS]IA[A-Z0-9]{16}|AIza[A-Za-z0-9_-]{35}|gh[opsur]_[A-Za-z0-9]{36,}+|github_pat_[A-Za-z0-9_]{22,}+|"
+         "glpat-[A-Za-z0-9_-]{20,}+|xox[abprs]-[A-Za-z0-9-]{10,}+|sk_live_[A-Za-z0-9]{16,}+|sk-[A-Za-z0-9_-]{20,}+)"
+         "(?![A-Za-z0-9_-])", lambda found: F.regexp_like(found, F.lit("[0-9]")), "key|token|secret", 0.8),
+    # Long runs of letters and digits that name themselves a secret, as in settings.
+    Kind("secret", "(?i)passw|secret|token|api.?key", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}+", lambda found: (
+        F.regexp_like(found, F.lit("[0-9]")) & F.regexp_like(found, F.lit("[A-Za-z]"))),
+        r"(?:passw(?:or)?d|secret|token|api[_ -]?key)[\"']?\s*[:=]", 0.3),
 ]
 
 
@@ -99,45 +113,68 @@ def _around(found: Column, parts: Column, i: Column) -> tuple[Column, Column]:
         F.slice(parts, first + 1, i - first), F.slice(found, first + 1, i - first),
         lambda part, match: F.array(F.right(part, F.lit(CONTEXT_CHARS)), F.right(match, F.lit(CONTEXT_CHARS))))),
         F.right(F.get(parts, i), F.lit(CONTEXT_CHARS)))
+    # The last part has no match behind it.
     after = join(F.zip_with(
-        F.slice(parts, i + 2, near), F.slice(F.concat(found, F.array(F.lit(""))), i + 2, near),
-        lambda part, match: F.array(F.left(part, F.lit(CONTEXT_CHARS)), F.left(match, F.lit(CONTEXT_CHARS)))))
+        F.slice(parts, i + 2, near), F.slice(found, i + 2, near),
+        lambda part, match: F.array(F.left(part, F.lit(CONTEXT_CHARS)),
+                                    F.coalesce(F.left(match, F.lit(CONTEXT_CHARS)), F.lit("")))))
     return F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))
 
 
-def _spans(kind: Kind, found: Column, parts: Column) -> Column:
-    """The confirmed spans among ``found``, whose places follow from the lengths of the
-    ``parts`` between them, counted in code points."""
+def _pieces(items: Column) -> Column:
+    """``items`` cut into arrays of up to PIECE. Growing an array copies it, so states are
+    gathered for a piece at a time."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / PIECE).cast("int")),
+                       lambda i: F.slice(items, i * PIECE + 1, F.lit(PIECE)))
+
+
+def _states(pieces: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after every item of ``pieces``, from the one before it and the item."""
+    last = lambda states: F.element_at(states, -1)
+    begins = F.aggregate(pieces, F.array(first).cast(STATES), lambda states, piece: F.concat(
+        states, F.array(F.aggregate(piece, last(states), step))))
+    # There is one beginning more than pieces; it has no items.
+    return F.flatten(F.zip_with(pieces, begins, lambda piece, begin: F.coalesce(F.slice(F.aggregate(
+        piece, F.array(begin), lambda states, item: F.concat(states, F.array(step(last(states), item)))),
+        2, PIECE), F.array().cast(STATES))))
+
+
+def _state(start: Column, end: Column, valid: Column, fits: Column, fit: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), valid.alias("valid"), fits.alias("fits"), fit.alias("fit"))
+
+
+def _looks(kind: Kind, found: Column, parts: Column) -> Column:
+    """In pieces, for each match: its distance from the one before, its size, whether it
+    passes its check and whether context words stand near."""
     def look(match: Column, i: Column) -> Column:
         fits = [F.regexp_like(side, F.lit(f"(?i){kind.context}")) for side in _around(found, parts, i)]
         return F.struct(F.length(F.get(parts, i)).alias("skip"), F.length(match).alias("size"),
                         kind.valid(match).alias("valid"), (fits[0] | fits[1]).alias("fits"))
+    return F.transform(found, look)
+
 
-    def add(so_far: Column, match: Column) -> Column:
-        start = so_far["at"] + match["skip"]
+def _ahead(looks: Column) -> Column:
+    """The confirmed spans, last one first. ``fit`` is the end of the last span with context."""
+    def step(before: Column, match: Column) -> Column:
+        start = before["end"] + match["skip"]
         end = start + match["size"]
-        fits = match["fits"] | (start - so_far["fit"] <= CONTEXT_CHARS)
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), fits.alias("fits")))
-        return F.struct(
-            end.alias("at"), F.when(match["valid"] & fits, end).otherwise(so_far["fit"]).alias("fit"),
-            F.when(match["valid"], F.concat(span, so_far["spans"])).otherwise(so_far["spans"]).alias("spans"))
-
-    def add_back(so_far: Column, span: Column) -> Column:
-        """The same from the last span to the first, for context that follows a list."""
-        fits = span["fits"] | (so_far["fit"] - span["end"] <= CONTEXT_CHARS)
-        score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(fits, CONTEXT_BONUS).otherwise(0.0))
-        scored = F.array(F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"),
-                                  span["end"].alias("end"), score.alias("score")))
-        return F.struct(F.when(fits, span["start"]).otherwise(so_far["fit"]).alias("fit"), F.when(
-            score >= MIN_SCORE, F.concat(scored, so_far["spans"])).otherwise(so_far["spans"]).alias("spans"))
-
-    none = lambda spans: F.array().cast(spans).alias("spans")
-    valid = F.aggregate(
-        F.transform(found, look), F.struct(F.lit(0).alias("at"), F.lit(-FAR).alias("fit"), none(
-            "array<struct<start:int,end:int,fits:boolean>>")), add, lambda x: x["spans"])
-    return F.when(F.size(found) > 0, F.aggregate(
-        valid, F.struct(F.lit(FAR).alias("fit"), none(SPANS)), add_back, lambda x: x["spans"])
-                  ).otherwise(F.array().cast(SPANS))
+        fits = match["valid"] & (match["fits"] | (start - before["fit"] <= CONTEXT_CHARS))
+        return _state(start, end, match["valid"], fits, F.when(fits, end).otherwise(before["fit"]))
+    zero = _state(F.lit(0), F.lit(0), F.lit(False), F.lit(False), F.lit(-FAR))
+    return F.reverse(F.filter(_states(looks, zero, step), lambda state: state["valid"]))
+
+
+def _scored(kind: Kind, spans: Column) -> Column:
+    """The spans of enough score, from those of ``_ahead``; context may also follow a list."""
+    def step(behind: Column, span: Column) -> Column:
+        fits = span["fits"] | (behind["fit"] - span["end"] <= CONTEXT_CHARS)
+        return _state(span["start"], span["end"], span["valid"], fits,
+                      F.when(fits, span["start"]).otherwise(behind["fit"]))
+    zero = _state(F.lit(0), F.lit(0), F.lit(False), F.lit(False), F.lit(FAR))
+    scored = F.transform(F.reverse(_states(spans, zero, step)), lambda span: F.struct(
+        F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), F.least(
+            F.lit(1.0), F.lit(kind.score) + F.when(span["fits"], CONTEXT_BONUS).otherwise(0.0)).alias("score")))
+    return F.filter(scored, lambda span: span["score"] >= MIN_SCORE)
 
 
 def find_personal_data(documents: DataFrame, kinds: list[Kind] | None = None) -> DataFrame:
@@ -153,9 +190,13 @@ def find_personal_data(documents: DataFrame, kinds: list[Kind] | None = None) ->
     rows = rows.select("doc_id", "text", *[f"{k.name}_found" for k in kinds], *[
         F.when(F.size(f"{k.name}_found") > 0, F.split(text, k.pattern, -1)).alias(f"{k.name}_parts")
         for k in kinds])
-    return rows.select("doc_id", *[
-        _spans(k, F.col(f"{k.name}_found"), F.col(f"{k.name}_parts")).alias(k.name)
-        for k in kinds])
+    steps = [lambda k: _looks(k, F.col(f"{k.name}_found"), F.col(f"{k.name}_parts")),
+             lambda k: _pieces(F.col(k.name)), lambda k: _ahead(F.col(k.name)),
+             lambda k: _pieces(F.col(k.name)), lambda k: _scored(k, F.col(k.name))]
+    rows = rows.select("doc_id", *[F.when(F.size(f"{k.name}_found") > 0, steps[0](k)).alias(k.name) for k in kinds])
+    for step in steps[1:]:
+        rows = rows.select("doc_id", *[F.when(F.size(k.name) > 0, step(k)).alias(k.name) for k in kinds])
+    return rows.select("doc_id", *[F.coalesce(k.name, F.array().cast(SPANS)).alias(k.name) for k in kinds])
 
 
 def span_digest(found: DataFrame) -> DataFrame:
