@@ -7,7 +7,8 @@ never met before count too, and of a mark for words that repeat the one before.
 two-layer network maps this to a probability, calibrated by a temperature on documents
 kept from its training.
 
-It is fitted on a bounded sample of labelled documents. Empty and null texts score as a
+It is fitted on a bounded sample of labelled documents, drawn for each label so that a rare
+one is learnt too; scores then allow for how often each label really occurs. Empty and null texts score as a
 document without words; equal texts score alike; very long texts are read whole. Without
 labels of both kinds every text scores the mean label (0.5 without any).
 """
@@ -59,6 +60,8 @@ class Model(NamedTuple):
     vectors: np.ndarray
     layers: list[np.ndarray]
     temperature: float
+    #: Log odds of label 1 among all labels, less those in the sample.
+    shift: float
 
 
 def word_vectors(texts: list[list[str]]) -> tuple[dict[str, int], np.ndarray]:
@@ -123,21 +126,27 @@ def _repeats(words: list[str]) -> int:
 
 
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | float:
-    """A model from about ``sample`` of the ``labels`` (doc_id, quality), chosen by a hash,
-    or the mean label if they are all alike."""
-    known = labels.where("quality is not null").select("doc_id", "quality")
-    share = min(1.0, sample / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    """A model from about ``sample`` of the ``labels`` (doc_id, quality 0 or 1), chosen by a
+    hash, or the mean label if they are all alike. Each label may fill half the sample,
+    and more where the other one can't."""
+    known = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    counts = known.agg(F.expr("count_if(quality = 0)"), F.expr("count_if(quality = 1)")).first()
+    if min(counts) == 0:
+        return counts[1] / sum(counts) if sum(counts) else 0.5
+    wanted = [max(sample / 2, sample - other) for other in reversed(counts)]
+    share = F.when(F.col("quality") == 1, min(1.0, wanted[1] / counts[1])).otherwise(min(1.0, wanted[0] / counts[0]))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * (1 << 40))
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``sample`` rows
             .toPandas().sort_values("doc_id"))
     y = rows["quality"].to_numpy(float)
     if len(set(y)) < 2:
-        return float(y.mean()) if len(y) else 0.5
+        return counts[1] / sum(counts)
+    shift = np.log(counts[1] / counts[0]) - np.log(y.sum() / (1 - y).sum())
     texts = [(text or "").split() for text in rows["text"]]
     names, vectors = word_vectors(texts)
     x = np.array([pooled(np.array([names.get(w, 0) for w in t], int), np.array([names[shape(w)] for w in t], int),
                          _repeats(t), vectors) for t in texts])
-    return Model(names, vectors, *fit_network(x, y))
+    return Model(names, vectors, *fit_network(x, y), float(shift))
 
 
 def score(documents: DataFrame, model: Model | float) -> DataFrame:
@@ -158,7 +167,8 @@ def score(documents: DataFrame, model: Model | float) -> DataFrame:
             for words in texts:
                 ids = np.fromiter(map(known.__getitem__, words), "i8", len(words))
                 x.append(pooled(ids // size, ids % size, _repeats(words), model.vectors))
-            return [pa.array(1 / (1 + np.exp(-network(np.array(x), model.layers) / model.temperature)))]
+            odds = network(np.array(x), model.layers) / model.temperature + model.shift
+            return [pa.array(1 / (1 + np.exp(-odds)))]
         return compute
 
     return add_columns(documents.select("doc_id", "text"), "score double", start, keep=["doc_id"])
