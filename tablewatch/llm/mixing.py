@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from tablewatch.llm.batches import add_columns
 from tablewatch.session import new_work_dir
 
-#: Random parts of a source; the running sums of one part lie in one task.
+#: Random parts of a source, at least; the running sums of one part lie in one task.
 BLOCKS = 1024
+#: Every shard can get as many blocks of each source.
+BLOCKS_PER_SHARD = 4
 #: A document over this share of its source's quota is large.
 LARGE = 1 / 256
 #: No document is taken more often.
@@ -111,29 +113,31 @@ def mix(sizes: DataFrame, targets: Callable[[dict], dict], *, shard_words: int =
     spark = sizes.sparkSession
     key = F.xxhash64(F.lit(seed), "doc_id", "size")
     path = new_work_dir(spark, "mix-sizes")
-    (sizes.withColumn("key", key).withColumn("block", F.pmod(F.shiftright("key", 20), F.lit(BLOCKS)))
-     .write.parquet(path))
+    sizes.withColumn("key", key).write.parquet(path)
     rows = spark.read.parquet(path)
     sizes = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     wanted = targets(sizes) if sizes else {}
     shards = max(16, int(sum(wanted.values()) // shard_words))
+    blocks = max(BLOCKS, BLOCKS_PER_SHARD * shards)
+    rows = rows.withColumn("block", F.pmod(F.shiftright("key", 20), F.lit(blocks)))
+    # Tables of a row for each source are broadcast, so that no task gets a whole source.
     quotas = spark.createDataFrame(
         [(s, n, float(wanted[s]), int(wanted[s] // n) if n else 0) for s, n in sizes.items()],
         "source_ string, source_size long, target double, all_times int")
-    rows = rows.join(quotas, rows["source"].eqNullSafe(quotas["source_"])).drop("source_").withColumn(
+    rows = rows.join(F.broadcast(quotas), rows["source"].eqNullSafe(quotas["source_"])).drop("source_").withColumn(
         "large", F.col("size") > F.col("target") * LARGE)
 
     # Of large documents, the part that the quota is of the source, as near as they come.
     part = F.col("target") / F.col("source_size") - F.col("all_times")
     large = rows.where("large")
     of_large = large.groupBy("source").agg(F.sum("size").alias("n"))
-    large = large.join(of_large.withColumnRenamed("source", "source_"),
+    large = large.join(F.broadcast(of_large.withColumnRenamed("source", "source_")),
                        F.col("source").eqNullSafe(F.col("source_"))).withColumn("goal", part * F.col("n"))
     large = _running(large.drop("source_", "n"), ["source"]).withColumn("again", _more())
     # Small ones then take what is left of the quota.
     taken = large.groupBy(F.col("source").alias("source_")).agg(F.sum(F.col("size") * F.col("again")).alias("got"))
     small = rows.where("not large or large is null").join(
-        taken, F.col("source").eqNullSafe(F.col("source_")), "left").withColumn(
+        F.broadcast(taken), F.col("source").eqNullSafe(F.col("source_")), "left").withColumn(
         "goal", part * F.col("source_size") - F.coalesce("got", F.lit(0))).drop("source_", "got")
     small = _running(small, ["source"]).withColumn("again", _more())
     chosen = large.unionByName(small).withColumn(
