@@ -6,8 +6,9 @@ one diagonal (place in the document less place in the item). Shared substrings a
 counted in overlapping bands of diagonals; only bands that reach the bound are
 aligned, within the band.
 
-Line breaks and case don't count. Items under ``MIN_CHARS`` can't be told from
-chance and are left out, as are null ones; a null text holds nothing. Repeated rows
+Line breaks and case don't count. Items under ``MIN_CHARS`` must stand there without an
+edit, and those under ``Q``, which are hardly more than a word, as a line of their own.
+Null and blank items are left out; a null text holds nothing. Repeated rows
 give repeated results. Benchmarks of any size are searched for in blocks.
 """
 
@@ -25,6 +26,7 @@ from tablewatch.llm.batches import add_columns
 Q = 10
 #: Edits allowed, as a share of the item's characters.
 MAX_EDITS = 0.05
+#: Shorter items allow no edits.
 MIN_CHARS = 30
 #: Characters of items that a task holds at once (about 30 bytes each).
 BLOCK_CHARS = 2_000_000
@@ -70,15 +72,21 @@ def align(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int
 
 def _search(items: list[tuple[int, str]], max_edits: float) -> Callable:
     """What a task does with the texts of a batch, for one block of items."""
+    lines: dict[str, list[int]] = {}
+    for item_id, text in items:
+        if len(text) < Q:
+            lines.setdefault(_plain(text).strip(), []).append(item_id)
+    items = [item for item in items if len(item[1]) >= Q]
+
     def start() -> Callable:
         codes = [_codes(_plain(text)) for _, text in items]
-        sizes = np.array([len(c) for c in codes])
-        budgets = (max_edits * sizes).astype(int)
+        sizes = np.array([len(c) for c in codes], int)
+        budgets = np.where(sizes < MIN_CHARS, 0, max_edits * sizes).astype(int)
         bounds = np.maximum(1, sizes - Q + 1 - budgets * Q)
-        width = int(budgets.max()) + 1
-        grams = np.concatenate([_grams(c) for c in codes])
+        width = int(budgets.max(initial=0)) + 1
+        grams = np.concatenate([np.empty(0, "u4"), *map(_grams, codes)])
         owners = np.repeat(np.arange(len(items)), sizes - Q + 1)
-        places = np.concatenate([np.arange(n - Q + 1) for n in sizes])
+        places = np.concatenate([np.empty(0, int), *[np.arange(n - Q + 1) for n in sizes]])
         order = np.argsort(grams, kind="stable")
         grams, owners, places = grams[order], owners[order], places[order]
         known = np.zeros(1 << TABLE_BITS, bool)
@@ -105,8 +113,23 @@ def _search(items: list[tuple[int, str]], max_edits: float) -> Callable:
             good = shared >= bounds[item]
             return np.stack([item[good], (keys[good] & (1 << 40) - 1) - (1 << 39)], 1)
 
+        def whole_lines(text: str) -> list[dict]:
+            """The items that are a line of ``text``, each where it comes first."""
+            found, at = {}, 0
+            for line in text.split("\n"):
+                plain = _plain(line).strip()
+                for item_id in lines.get(plain, ()):
+                    start = at + len(line) - len(line.lstrip())
+                    found.setdefault(item_id, {"item_id": item_id, "start": start, "end": start + len(plain), "edits": 0})
+                at += len(line) + 1
+            return list(found.values())
+
         def leaks(text: str | None) -> list[dict]:
-            text = _codes(_plain(text or ""))
+            short = whole_lines(text or "") if lines else []
+            return short + (passages(text or "") if items else [])
+
+        def passages(text: str) -> list[dict]:
+            text = _codes(_plain(text))
             best: dict[int, tuple] = {}
             for item, band in candidates(text):
                 edits, end = align(codes[item], text, int(band) * width, 2 * width)
@@ -124,7 +147,7 @@ def _search(items: list[tuple[int, str]], max_edits: float) -> Callable:
 
 def _blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
     """The items to look for, in blocks of about BLOCK_CHARS characters."""
-    items = benchmark.where(F.length("text") >= MIN_CHARS).select(
+    items = benchmark.where(F.regexp_like("text", F.lit(r"\S"))).select(
         F.col("item_id").cast("long"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS)
