@@ -143,7 +143,10 @@ def mix(sizes: DataFrame, targets: Callable[[dict], dict], *, shard_words: int =
     chosen = large.unionByName(small).withColumn(
         "repeats", F.when(F.col("size") > 0, F.least(F.lit(MAX_REPEATS), F.col("all_times") + F.col("again"))
                           ).otherwise(0))
-    return _deal(chosen, sorted(sizes, key=str), shards, seed).select(
+    # Read more than once from here on; a few numbers for each document.
+    path = new_work_dir(spark, "mix-chosen")
+    chosen.write.parquet(path)
+    return _deal(spark.read.parquet(path), sorted(sizes, key=str), shards, seed).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"),
         "source", "repeats", "shard", F.col("key").alias("place"))
 
