@@ -27,12 +27,15 @@ DAY = "sink_day"
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                       *, file_pattern: str | None = None, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
-    """Read the files of one table as a stream: ``<folder>/<name>.parquet`` or
-    the files of ``folder`` matching ``file_pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern or f"{name}.parquet")
+    """Read one table as a stream: ``<folder>/<name>.parquet``, a file or a folder of files,
+    or the files of ``folder`` matching ``file_pattern``."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_pattern:
+        return reader.option("pathGlobFilter", file_pattern).parquet(folder)
+    # Only a path with a pattern may name a single file.
+    return reader.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True):

@@ -40,6 +40,24 @@ def test_window_checks_resume_without_double_counting(spark):
     assert second == {T0: (3, 2), T0 + dt.timedelta(hours=2): (2, 0)}
 
 
+def test_a_table_streams_from_a_file_or_a_folder_of_files(spark, tmp_path):
+    from tablewatch.plans import streams
+
+    rows = spark.createDataFrame([(i, None, 1.0, T0 + dt.timedelta(hours=i % 3)) for i in range(12)], SCHEMA)
+    rules = "rule_id bigint, table_name string, column_name string, freshness_sla_minutes int"
+    folders = [tmp_path / "file", tmp_path / "parts", tmp_path / "days"]
+    rows.repartition(3).write.parquet(f"{folders[1]}/shop_orders.parquet")
+    rows.withColumn("day", F.to_date("updated_at")).write.partitionBy("day").parquet(f"{folders[2]}/shop_orders.parquet")
+    folders[0].mkdir()
+    rows.toPandas().to_parquet(folders[0] / "shop_orders.parquet", coerce_timestamps="us")
+    for folder in folders:
+        spark.createDataFrame([(1, "shop_orders", "updated_at", 60)], rules).write.parquet(f"{folder}/table_metadata.parquet")
+        assert streams.order_freshness(spark, str(folder)).first().rows == 12
+        distinct = streams.distinct_orders(spark, str(folder))
+        assert distinct.count() == 12
+    assert {r.day for r in distinct.collect()} == {T0.date()}
+
+
 def test_dedupe_resumes_without_writing_twice(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     src, sink, cp = root + "/src", root + "/sink", root + "/cp"
