@@ -52,6 +52,7 @@ def test_a_table_streams_from_a_file_or_a_folder_of_files(spark, tmp_path):
     rows.toPandas().to_parquet(folders[0] / "shop_orders.parquet", coerce_timestamps="us")
     for folder in folders:
         spark.createDataFrame([(1, "shop_orders", "updated_at", 60)], rules).write.parquet(f"{folder}/table_metadata.parquet")
+        assert sorted(r.rows for r in streams.order_windows(spark, str(folder)).collect()) == [4, 4, 4]
         assert streams.order_freshness(spark, str(folder)).first().rows == 12
         distinct = streams.distinct_orders(spark, str(folder))
         assert distinct.count() == 12
