@@ -69,12 +69,14 @@ def suite_per_batch(spark: SparkSession, data_dir: str, first_run_id=DEFAULT_AS_
                                  first_run_id=first_run_id, as_of=as_of, checkpoint=root + "/checkpoint")
 
 
-def late_orders(spark: SparkSession, stream_dir: str, delay_minutes: int = 60) -> DataFrame:
-    """Late rows of an order stream arriving as files in ``stream_dir``, one
-    file per micro-batch in arrival order."""
+def late_orders(spark: SparkSession, stream_dir: str, delay_minutes: int = 60, *,
+                work_dir: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+    """Late rows of an order stream arriving as files in ``stream_dir``, ``files_per_batch``
+    files per micro-batch in arrival order (None: all that are new). With ``work_dir`` a
+    call goes on where the last one with that folder ended."""
     schema = spark.read.parquet(stream_dir).schema
     stream = O.read_table_stream(prepare(spark), stream_dir, "shop_orders", schema,
-                                 file_pattern="*.parquet", max_files_per_trigger=1)
-    sink, cp = _dirs(spark, "late-orders")
-    return O.run_late_rows(stream, sink, cp, delay_minutes=delay_minutes).select(
+                                 file_pattern="*.parquet", max_files_per_trigger=files_per_batch)
+    root = work_dir or new_work_dir(spark, "late-orders")
+    return O.run_late_rows(stream, root + "/sink", root + "/checkpoint", delay_minutes=delay_minutes).select(
         *schema.fieldNames(), "watermark", "batch_id")

@@ -127,6 +127,17 @@ def test_late_rows_are_found_after_the_watermark(spark):
     assert [r.order_id for r in late.collect()] == [3]
 
 
+def test_late_rows_of_arrivals_in_several_files(spark, tmp_path):
+    from tablewatch.plans import streams
+
+    hours = [[5, 5, 4], [3, 7, 3], [6, 5, 2]]
+    for i, arrived in enumerate(hours):
+        rows = spark.createDataFrame([(h, 10, 5.0, T0 + dt.timedelta(hours=h)) for h in arrived], SCHEMA)
+        rows.repartition(3).write.parquet(f"{tmp_path}/orders/part{i}")
+        late = streams.late_orders(spark, f"{tmp_path}/orders/*", work_dir=str(tmp_path), files_per_batch=None)
+    assert sorted((r.batch_id, r.order_id) for r in late.collect()) == [(1, 3), (1, 3), (2, 2), (2, 5)]
+
+
 def test_bounded_dedupe_drops_repeats_within_the_delay(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     src = root + "/src"
