@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablewatch.operators import keys as K
 from tablewatch.operators import rows as W
@@ -45,3 +47,12 @@ def test_repeated_key_rows_match_python(spark, keys):
     want = sorted((k if k is not None else -1, i % 2, counts[k], versions[k])
                   for i, k in enumerate(keys) if counts[k] > 1)
     assert got == want
+
+
+@pytest.mark.parametrize("key", ["bigint", "string"])
+def test_many_keys_are_shared_among_tasks_whatever_the_session_asks_for(spark, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    rows = session.range(600_000).select(F.xxhash64("id").cast(key).alias("key"))
+    assert K.key_counts(rows, "key").rdd.getNumPartitions() > 1
+    assert tuple(K.duplicate_stats(rows.union(rows.limit(5)), "key").first()) == (5, 5)
