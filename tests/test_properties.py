@@ -56,3 +56,14 @@ def test_many_keys_are_shared_among_tasks_whatever_the_session_asks_for(spark, k
     rows = session.range(600_000).select(F.xxhash64("id").cast(key).alias("key"))
     assert K.key_counts(rows, "key").rdd.getNumPartitions() > 1
     assert tuple(K.duplicate_stats(rows.union(rows.limit(5)), "key").first()) == (5, 5)
+
+
+def test_a_first_run_keeps_the_partitions_that_a_session_asks_for(spark, tmp_path):
+    from tablewatch.plans import operations
+
+    for asked, used in (("3", "200"), ("700", "700")):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", asked)
+        session.range(5).write.parquet(f"{tmp_path}/{asked}/numbers.parquet")
+        assert operations.first_run(session, f"{tmp_path}/{asked}").where("status = 'FAIL'").count() == 0
+        assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == used
