@@ -172,6 +172,20 @@ def test_token_files_round_trip(spark, tmp_path):
     assert any(name.endswith(".parquet") for name in os.listdir(path))
 
 
+def test_a_known_word_is_not_encoded_again_for_its_closing_marks():
+    from tokenizers import Tokenizer
+    path = queries.vocabulary_file()
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files._Encoder(file.read(), 2)
+    encoded, learn = [], encoder._learn
+    encoder._learn = lambda words: (encoded.append(set(words)), learn(words))
+    text = "Déjà?! words!?... words don't"  # made up for the test
+    encoder(["words déjà"])
+    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder([text])[0], "<i4").tolist() == [*whole, 2]
+    assert encoded[1] == {"?!", "!?...", "don't"}
+
+
 def test_token_files_in_the_order_of_the_input(spark, tmp_path):
     docs = table(spark, [f"word {i}" for i in range(50)]).orderBy("text").coalesce(1)
     path = str(tmp_path / "tokens")
