@@ -9,9 +9,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewatch.llm import mixing, near_duplicates, queries, repeats, token_files
+from tablewatch.session import prepare
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -172,6 +174,15 @@ def test_token_files_round_trip(spark, tmp_path):
     assert any(name.endswith(".parquet") for name in os.listdir(path))
 
 
+def test_texts_reach_python_workers_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    found = prepare(spark).range(0, 5000, 1, 1).mapInArrow(sizes, "n long").collect()
+    assert [r.n for r in found] == [2000, 2000, 1000]
+
+
 def test_a_known_word_is_not_encoded_again_for_its_closing_marks():
     from tokenizers import Tokenizer
     path = queries.vocabulary_file()
