@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewatch.llm import mixing, near_duplicates, queries, repeats, token_files
 from tablewatch.session import prepare
@@ -63,6 +64,22 @@ def test_repeated_passages_of_an_empty_table(spark):
     assert repeats.remove_repeats(table(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_a_common_passage_is_not_left_to_one_task(spark):
+    passage = words(random.Random(6), 58)[:400]
+    documents = table(spark, [chr(0x80 + i) + passage for i in range(1_280)])
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1",  # as in a large table
+               "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        found = repeats.repeated_windows(documents)
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+    assert sum(tasks) >= 1_280 and max(tasks) <= sum(tasks) / 2
+
+
 def edited(rng, text, n):
     parts = text.split()
     for at in rng.sample(range(len(parts)), n):
